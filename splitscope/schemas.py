@@ -136,3 +136,27 @@ VARIATION_REPORT = T.StructType(
     [T.StructField("segments", T.MapType(T.StringType(), SEGMENT_REPORT))]
 )
 REPORT_VARIATIONS = T.MapType(T.StringType(), VARIATION_REPORT)
+
+MAU_TABLE = T.StructType(
+    [
+        T.StructField("dayNumber", T.LongType()),
+        T.StructField("projectId", T.StringType()),
+        T.StructField("date", T.StringType()),
+        T.StructField("count", T.LongType()),
+        T.StructField("_id", T.StringType()),
+    ]
+)
+MAU_KEY = ["date", "projectId"]
+
+PERFORMANCE_TABLE = T.StructType(
+    [
+        T.StructField("dayNumber", T.LongType()),
+        T.StructField("projectId", T.StringType()),
+        T.StructField("userAction", T.StringType()),
+        T.StructField("date", T.StringType()),
+        T.StructField("amount", T.DoubleType()),
+        T.StructField("numberOfSessions", T.LongType()),
+        T.StructField("_id", T.StringType()),
+    ]
+)
+PERFORMANCE_KEY = ["date", "userAction", "projectId"]
