@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from collections import Counter
 
@@ -42,6 +43,8 @@ def _norm(v, digits: int):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "asDict"):
         return tuple(_norm(x, digits) for x in v)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None).isoformat()
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v
