@@ -68,7 +68,7 @@ def new_workspace(spark: SparkSession, ds: Dataset, purpose: str) -> Workspace:
 
 
 def read_ledger(spark: SparkSession, ws: Workspace) -> DataFrame:
-    return spark.read.schema(schemas.BATCH_RUNS).parquet(ws.ledger)
+    return store.read(spark, ws.ledger, schemas.BATCH_RUNS)
 
 
 def _pending(spark: SparkSession, ws: Workspace, job: str, now_ms: int) -> list[tuple[int, int]]:
@@ -226,7 +226,7 @@ def rollup_upsert(
         F.col("dayNumber") >= F.lit(from_day)
     )
     store.upsert(spark, fresh, path, SESSION_STATS_KEY, schemas.SESSION_STATS)
-    return spark.read.schema(schemas.SESSION_STATS).parquet(path).select(*[f.name for f in schemas.SESSION_STATS.fields])
+    return store.read(spark, path, schemas.SESSION_STATS).select(*[f.name for f in schemas.SESSION_STATS.fields])
 
 
 def rollup_drift(spark: SparkSession, data_dir: str, lookahead_ms: int = 4 * HOUR_MS) -> DataFrame:

@@ -25,7 +25,7 @@ def upsert_and_read(
 ) -> DataFrame:
     """Upserts ``rows`` into the day-partitioned table at ``path`` and returns the stored rows."""
     store.upsert(spark, rows, path, key, schema)
-    stored = spark.read.schema(schema).parquet(path)
+    stored = store.read(spark, path, schema)
     return stored.select(*(columns or [f.name for f in schema.fields]))
 
 

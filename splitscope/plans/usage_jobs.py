@@ -77,14 +77,14 @@ def _stored_mau(spark: SparkSession, ds: Dataset) -> DataFrame:
     rows = usage.mau_series(ds.sessions, FIRST_MIDNIGHT_DAY, LAST_MIDNIGHT_DAY)
     path = store.new_folder(spark, "project_mau")
     store.upsert(spark, rows, path, schemas.MAU_KEY, schemas.MAU_TABLE)
-    return spark.read.schema(schemas.MAU_TABLE).parquet(path)
+    return store.read(spark, path, schemas.MAU_TABLE)
 
 
 def _stored_performance(spark: SparkSession, ds: Dataset) -> DataFrame:
     rows = usage.performance_series(ds.sessions, ds.activities, FIRST_MIDNIGHT_DAY, LAST_MIDNIGHT_DAY)
     path = store.new_folder(spark, "project_performance")
     store.upsert(spark, rows, path, schemas.PERFORMANCE_KEY, schemas.PERFORMANCE_TABLE)
-    return spark.read.schema(schemas.PERFORMANCE_TABLE).parquet(path)
+    return store.read(spark, path, schemas.PERFORMANCE_TABLE)
 
 
 def mau_of_project(spark: SparkSession, data_dir: str, project_id: str | None = None) -> DataFrame:

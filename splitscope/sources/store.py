@@ -52,9 +52,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Reads a stored table with its columns in the declared order.
+
+    Spark lists partition columns last when reading a partitioned folder; the
+    select restores the table's own column order.
+    """
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
+        return read(spark, path, schema)
     return spark.createDataFrame([], schema)
 
 
@@ -94,7 +103,7 @@ def upsert(
     staging = f"{path.rstrip('/')}-staging-{uuid.uuid4().hex}"
     if exists(spark, path):
         touched = new_rows.select(partition_col).distinct()
-        old = spark.read.schema(schema).parquet(path).join(touched, partition_col, "left_semi")
+        old = read(spark, path, schema).join(touched, partition_col, "left_semi")
         new_keys = new_rows.select(*[F.col(k).alias(f"_new_{k}") for k in key])
         match = [old[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in key]
         kept = old.join(new_keys, match, "left_anti")
@@ -103,7 +112,7 @@ def upsert(
         merged = new_rows
     # Stage first: the merge reads the partitions it is about to replace.
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.schema(schema).parquet(staging)
+    staged = read(spark, staging, schema)
     overwrite_partitions(staged.select(*columns), path, [partition_col])
     _remove(spark, staging)
 
