@@ -141,10 +141,17 @@ Lookup = Callable[[pd.DataFrame], pd.DataFrame]
 
 
 def table_lookup(rows: pd.DataFrame) -> Lookup:
-    """A lookup backed by assignment rows: every matching row is returned, repeats included."""
+    """A lookup backed by assignment rows: every matching row is returned, repeats included.
+
+    ``rows`` may carry a ``copies`` column (identical rows counted once); each
+    answer row is then repeated that many times.
+    """
 
     def lookup(keys: pd.DataFrame) -> pd.DataFrame:
-        return keys.merge(rows, on=ASSIGNMENT_KEY, how="inner")
+        found = keys.merge(rows, on=ASSIGNMENT_KEY, how="inner")
+        if "copies" in found.columns:
+            found = found.loc[found.index.repeat(found["copies"])].drop(columns="copies")
+        return found
 
     return lookup
 
@@ -169,10 +176,11 @@ def batched_assignment_lookup(
     """
     out_schema = schemas.ASSIGNMENTS
     tagged = keys.select(*ASSIGNMENT_KEY).withColumn("variation", F.lit(None).cast("string"))
-    tagged = tagged.withColumn("_is_key", F.lit(True))
+    tagged = tagged.withColumn("copies", F.lit(None).cast("long")).withColumn("_is_key", F.lit(True))
     if reference is not None:
-        ref = reference.select(*ASSIGNMENT_KEY, "variation").withColumn("_is_key", F.lit(False))
-        tagged = tagged.unionByName(ref)
+        # Identical rows travel once with their count, so a group of copies stays one row.
+        ref = reference.groupBy(*ASSIGNMENT_KEY, "variation").agg(F.count("*").alias("copies"))
+        tagged = tagged.unionByName(ref.withColumn("_is_key", F.lit(False)))
     n = partitions or keys.sparkSession.sparkContext.defaultParallelism
     tagged = tagged.repartition(n, *ASSIGNMENT_KEY)
     has_reference = reference is not None
@@ -183,7 +191,7 @@ def batched_assignment_lookup(
             return
         part = pd.concat(frames, ignore_index=True)
         key_rows = part.loc[part["_is_key"], ASSIGNMENT_KEY].reset_index(drop=True)
-        rows = part.loc[~part["_is_key"], ASSIGNMENT_KEY + ["variation"]] if has_reference else None
+        rows = part.loc[~part["_is_key"], ASSIGNMENT_KEY + ["variation", "copies"]] if has_reference else None
         lookup = lookup_factory(rows)
         for start in range(0, len(key_rows), chunk_size):
             answer = lookup(key_rows.iloc[start : start + chunk_size])

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from splitscope.operators import analysis, exposure, rollups
-from splitscope.plans.experiment_jobs import totals_of
+from splitscope.plans.experiment_jobs import stored_totals, totals_of
 from splitscope.plans.inputs import Dataset
 
 DEFAULT_FUNNEL = ("view", "click", "buy")
@@ -25,7 +25,7 @@ def conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def variation_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.variation_chi_square(totals_of(Dataset(spark, data_dir)))
+    return analysis.variation_chi_square(stored_totals(Dataset(spark, data_dir)))
 
 
 def sample_ratio_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Experiment jobs over a dataset folder: exposure, hourly rollups and reports.
 
 Each function takes ``(spark, data_dir)`` plus optional parameters and returns a
-DataFrame; jobs that maintain a stored table also write it (see
-:mod:`splitscope.plans.rollup_jobs`).
+DataFrame. The refresh and backfill jobs that upsert these rollups into stored
+tables live in :mod:`splitscope.plans.refresh_jobs`.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from splitscope.operators import exposure, rollups
 from splitscope.plans.inputs import Dataset
-from splitscope.sources import tables
+from splitscope.sources import store, tables
 
 # Whole span of the stored data: 2 Feb 2026 00:00 to 29 Mar 2026 23:59:59.999 UTC.
 SPAN_START_MS = 1769990400000
@@ -88,6 +88,16 @@ def totals_of(ds: Dataset) -> DataFrame:
     return rollups.experiment_totals(session_stats, activity_stats)
 
 
+def stored_totals(ds: Dataset) -> DataFrame:
+    """The lifetime totals written once to the shared store, for jobs that read them more than once.
+
+    Totals are small (one row per cell and action) next to the rollups that
+    produce them, so writing them costs little and spares every later use the
+    whole exposure and rollup plan.
+    """
+    return store.checkpointed(totals_of(ds), ds.spark, "experiment_totals")
+
+
 def busiest_experiment(totals: DataFrame) -> tuple[str, str, str] | None:
     """(projectId, experimentName, environment) with the most sessions in segment ``all``."""
     row = (
@@ -112,7 +122,7 @@ def experiment_report(
     Without arguments it reports the experiment with the most sessions.
     """
     ds = Dataset(spark, data_dir)
-    totals = totals_of(ds)
+    totals = stored_totals(ds)
     if project_id is None and experiment_name is None and environment is None:
         chosen = busiest_experiment(totals) or ("", "", "")
         project_id, experiment_name, environment = chosen
