@@ -97,15 +97,12 @@ def sessions_by_day(spark: SparkSession, data_dir: str) -> str:
     changed source gets a new layout instead of a stale one.
     """
     src = tables.table_path(data_dir, "user_sessions")
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(src)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(path)
-    version = f"{abs(hash(str(path.toUri()))):x}-{status.getLen()}-{status.getModificationTime()}"
+    version = store.version_tag(spark, src)
     target = f"{store.shared_root(spark)}/splitscope/user_sessions_by_day-{version}"
     if not store.exists(spark, f"{target}/_SUCCESS"):
         sessions = tables.stored_sessions(spark, data_dir)
-        sessions.withColumn("dayNumber", day_number()).write.mode("overwrite").partitionBy("dayNumber").parquet(target)
+        by_day = store.balanced(sessions.withColumn("dayNumber", day_number()), ["dayNumber"])
+        by_day.write.mode("overwrite").partitionBy("dayNumber").parquet(target)
     return target
 
 

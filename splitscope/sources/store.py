@@ -11,7 +11,7 @@ cluster.
 
 from __future__ import annotations
 
-import os
+import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -45,13 +45,25 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed table (a ``_SUCCESS`` marker or partitions)."""
-    if path.startswith("/") and os.path.isdir(path):
-        return bool(os.listdir(path))
+    """True when ``path`` exists on its file system (local, HDFS or an object store)."""
     fs, p = _hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file rather than a folder of files."""
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
+def version_tag(spark: SparkSession, path: str) -> str:
+    """A stable tag of a path's identity, size and modification time."""
+    fs, p = _hadoop_path(spark, path)
+    status = fs.getFileStatus(p)
+    digest = hashlib.sha1(str(p.toUri()).encode("utf-8")).hexdigest()[:16]
+    return f"{digest}-{status.getLen()}-{status.getModificationTime()}"
+
+
 def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads a stored table with its columns in the declared order.
 
@@ -67,15 +79,26 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.createDataFrame([], schema)
 
 
+def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Groups rows of a partition together before a partitioned write.
+
+    The rebalance hint lets adaptive execution size the write tasks and split a
+    skewed day, so each day gets a few well-sized files instead of one small file
+    per task, and a hot day is not written by a single task.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ("dayNumber",)) -> None:
     """Appends rows to a day-partitioned table."""
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+    balanced(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = ("dayNumber",)) -> None:
     """Replaces exactly the partitions present in ``df``; all others stay."""
     (
-        df.write.mode("overwrite")
+        balanced(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -111,7 +134,7 @@ def upsert(
     else:
         merged = new_rows
     # Stage first: the merge reads the partitions it is about to replace.
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    balanced(merged, [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     staged = read(spark, staging, schema)
     overwrite_partitions(staged.select(*columns), path, [partition_col])
     _remove(spark, staging)
