@@ -253,37 +253,72 @@ def top_spenders(sessions: DataFrame, activities: DataFrame, action: str, k: int
     return ranked.select("projectId", F.col("rank").cast("int").alias("rank"), "userId", "total")
 
 
-def _project_amounts(sessions: DataFrame, activities: DataFrame) -> DataFrame:
-    owners = sessions.select(F.col("_id").alias("sessionId"), "projectId")
-    return activities.select("sessionId", "userAction", "amount").join(owners, "sessionId")
+# Level-1 buckets of the exact percentile search: 1/256 of an octave of |amount|.
+BUCKETS_PER_OCTAVE = 256
+PERCENTILES = (50, 90, 99)
+
+
+def _amount_bucket():
+    """Order-preserving bucket of an amount: negatives below zero below positives."""
+    a = F.col("amount")
+
+    def octave(x):
+        return F.floor(F.log2(x) * BUCKETS_PER_OCTAVE)
+
+    return (
+        F.when(a > 0, octave(a) + 1_000_000)
+        .when(a < 0, -octave(-a) - 1_000_000)
+        .when(a == 0, F.lit(0))
+        .otherwise(F.lit(3_000_000))
+        .cast("long")
+    )
 
 
 def amount_percentiles(sessions: DataFrame, activities: DataFrame) -> DataFrame:
     """Exact p50, p90, p99 of amount per project and action.
 
-    pq is the smallest amount v with at least ceil(q * n) amounts <= v. Amounts are
-    first collapsed to a histogram of distinct values (counting actions share
-    one value), then ranked by a running count over each group's distinct
-    amounts.
+    pq is the smallest amount v with at least ceil(q * n) amounts <= v. The search is
+    a two-level radix select, so no task ever ranks a whole group: amounts are
+    counted per distinct value, then per narrow value bucket; a running count over
+    a group's buckets finds the bucket holding each target rank, and only the
+    distinct amounts of that one bucket are ranked.
     """
+    g = ["projectId", "userAction"]
     hist = (
         activities.groupBy("sessionId", "userAction", "amount")
         .agg(F.count("*").alias("c"))
         .join(sessions.select(F.col("_id").alias("sessionId"), "projectId"), "sessionId")
-        .groupBy("projectId", "userAction", "amount")
+        .groupBy(*g, "amount")
         .agg(F.sum("c").alias("c"))
+        .withColumn("bucket", _amount_bucket())
+    )
+    buckets = hist.groupBy(*g, "bucket").agg(F.sum("c").alias("bc"))
+    upto = Window.partitionBy(*g).orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    buckets = buckets.withColumn("cum", F.sum("bc").over(upto)).withColumn("n", F.sum("bc").over(Window.partitionBy(*g)))
+    targets = buckets.select(*g, "n", F.explode(F.array(*[F.lit(p) for p in PERCENTILES])).alias("pct")).distinct()
+    targets = targets.withColumn("need", F.floor((F.col("n") * F.col("pct") + 99) / 100))  # ceil(pct * n / 100)
+    chosen = (
+        targets.join(buckets.select(*g, "bucket", "bc", "cum"), g)
+        .where(F.col("cum") >= F.col("need"))
+        .groupBy(*g, "n", "pct", "need")
+        .agg(F.min(F.struct("bucket", "bc", "cum")).alias("b"))
+        .select(*g, "n", "pct", "need", F.col("b.bucket").alias("bucket"), (F.col("b.cum") - F.col("b.bc")).alias("below"))
+    )
+    inside = hist.join(chosen, g + ["bucket"])
+    within = Window.partitionBy(*g, "pct").orderBy("amount").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = inside.withColumn("rank", F.col("below") + F.sum("c").over(within))
+    values = ranked.where(F.col("rank") >= F.col("need")).groupBy(*g, "n", "pct").agg(F.min("amount").alias("v"))
+    wide = values.groupBy(*g, "n").pivot("pct", list(PERCENTILES)).agg(F.first("v"))
+    return wide.select(
+        *g,
+        F.col("n").cast("long").alias("n"),
+        *[F.col(str(p)).alias(f"p{p}") for p in PERCENTILES],
     )
-    g = ["projectId", "userAction"]
-    running = Window.partitionBy(*g).orderBy("amount").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = hist.withColumn("_cum", F.sum("c").over(running)).withColumn("_n", F.sum("c").over(Window.partitionBy(*g)))
 
-    def at(pct: int):
-        need = F.floor((F.col("_n") * pct + 99) / 100)  # ceil(pct * n / 100) in integers
-        return F.min(F.when(F.col("_cum") >= need, F.col("amount")))
 
-    return ranked.groupBy(*g).agg(
-        F.max("_n").cast("long").alias("n"), at(50).alias("p50"), at(90).alias("p90"), at(99).alias("p99")
-    )
+def _project_amounts(sessions: DataFrame, activities: DataFrame) -> DataFrame:
+    owners = sessions.select(F.col("_id").alias("sessionId"), "projectId")
+    return activities.select("sessionId", "userAction", "amount").join(owners, "sessionId")
 
 
 def approx_amount_quantiles(sessions: DataFrame, activities: DataFrame, accuracy: int = 10_000) -> DataFrame:

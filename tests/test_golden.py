@@ -348,3 +348,23 @@ def test_pending_buckets_resume_after_failures(spark):
     )
     got = [(r.bucketStart, r.bucketEnd) for r in ledger.pending_buckets(runs, now).where(F.col("batchName") == "DailyPerformanceMetrics").orderBy("bucketStart").collect()]
     assert got == [(98 * DAY_MS, 99 * DAY_MS), (99 * DAY_MS, 100 * DAY_MS)]
+
+
+def test_exact_percentiles_match_brute_force(spark):
+    import math
+    import random
+
+    from splitscope.operators import analysis
+
+    rng = random.Random(7)
+    amounts = [rng.choice([1.0, 1.0, 2.5, -3.0, 0.0, 1e-7, 2.5e7, -2.5e7]) for _ in range(40)]
+    amounts += [round(rng.uniform(-50, 50), 2) for _ in range(300)] + [4.0000001, 4.0000002, 4.0000002]
+    sess = sessions_df(spark, [("s1", "p1", "u1", "prod", ["all"], 0, 0), ("s2", "p1", "u2", "prod", ["all"], 0, 0)])
+    acts = activities_df(spark, [(f"a{i}", f"s{1 + i % 2}", "buy", a, 0) for i, a in enumerate(amounts)])
+    (row,) = analysis.amount_percentiles(sess, acts).collect()
+    values = sorted(amounts)
+    n = len(values)
+    for pct, got in ((50, row.p50), (90, row.p90), (99, row.p99)):
+        need = math.ceil(pct * n / 100)
+        assert got == values[need - 1]
+    assert row.n == n
