@@ -328,3 +328,56 @@ def approx_amount_quantiles(sessions: DataFrame, activities: DataFrame, accuracy
     return amounts.groupBy("projectId", "userAction").agg(F.count("*").alias("n"), q.alias("_q")).select(
         "projectId", "userAction", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")
     )
+
+
+# Two-sided 95% quantile of the standard normal distribution.
+Z_95 = 1.959963984540054
+
+
+def variation_lift(totals: DataFrame, baseline: str = "control") -> DataFrame:
+    """Conversion of each variation against a baseline variation, per segment and action.
+
+    For every (project, environment, experiment, segment, action) whose baseline
+    variation has sessions in the segment: each other variation's rate, the
+    baseline rate, relative lift (null when the baseline rate is 0), the rate
+    difference and its 95% normal-approximation interval. A variation without the
+    action converts 0 sessions.
+    """
+    sessions = totals.where(F.col("userAction").isNull()).select(*GROUP, "variation", "sessions")
+    counts = totals.where(F.col("userAction").isNotNull()).select(*GROUP, "variation", "userAction", "count")
+    actions = counts.select(*GROUP, "userAction").distinct()
+    grid = (
+        actions.join(sessions, GROUP)
+        .join(counts, GROUP + ["variation", "userAction"], "left")
+        .withColumn("converting", F.coalesce(F.col("count"), F.lit(0)).cast("long"))
+        .withColumn("rate", (F.col("converting") / F.col("sessions")).cast("double"))
+        .drop("count")
+    )
+    base = grid.where(F.col("variation") == baseline).select(
+        *GROUP,
+        "userAction",
+        F.col("sessions").alias("baselineSessions"),
+        F.col("converting").alias("baselineConverting"),
+        F.col("rate").alias("baselineRate"),
+    )
+    pairs = grid.where(F.col("variation") != baseline).join(base, GROUP + ["userAction"])
+    diff = F.col("rate") - F.col("baselineRate")
+    se = F.sqrt(
+        F.col("rate") * (1 - F.col("rate")) / F.col("sessions")
+        + F.col("baselineRate") * (1 - F.col("baselineRate")) / F.col("baselineSessions")
+    )
+    return pairs.select(
+        *GROUP,
+        "userAction",
+        "variation",
+        "sessions",
+        "converting",
+        "rate",
+        "baselineSessions",
+        "baselineConverting",
+        "baselineRate",
+        (F.try_divide(F.col("rate"), F.col("baselineRate")) - 1).alias("lift"),
+        diff.alias("difference"),
+        (diff - Z_95 * se).alias("ciLow"),
+        (diff + Z_95 * se).alias("ciHigh"),
+    )

@@ -71,3 +71,8 @@ def amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = Dataset(spark, data_dir)
     return analysis.approx_amount_quantiles(ds.sessions, ds.activities)
+
+
+def variation_lift(spark: SparkSession, data_dir: str, baseline: str = "control") -> DataFrame:
+    """Each variation's conversion against the baseline variation, with a 95% interval."""
+    return analysis.variation_lift(totals_of(Dataset(spark, data_dir)), baseline)

@@ -250,3 +250,22 @@ def test_lookups_read_the_stored_series(spark, smoke_dir):
     series = usage.mau_series(ds.sessions, usage_jobs.FIRST_MIDNIGHT_DAY, usage_jobs.LAST_MIDNIGHT_DAY)
     assert got == rows_of(series.where(F.col("projectId") == project).select("projectId", "date", "count"))
     assert usage_jobs.mau_on_date(spark, smoke_dir, "1-3-2026").count() == 0
+
+
+def test_ingest_stream_lands_every_request_once_across_restarts(spark, smoke_dir):
+    from splitscope.operators import ingest
+
+    data = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    requests = tables.session_requests(spark, smoke_dir)
+    requests.where(F.col("requestId") % 2 == 0).write.parquet(f"{data}/session_requests.parquet")
+    out = pipelines.StreamTables(store.new_folder(spark, "test_ingest_stream"))
+    pipelines.ingest_sessions_stream(spark, data, out)
+    requests.where(F.col("requestId") % 2 == 1).write.mode("append").parquet(f"{data}/session_requests.parquet")
+    pipelines.ingest_sessions_stream(spark, data, out)
+    pipelines.ingest_sessions_stream(spark, data, out)
+    accepted = spark.read.parquet(out.user_sessions).select("requestId")
+    quarantined = spark.read.parquet(out.quarantine).select("requestId", "reason")
+    ids = accepted.unionByName(quarantined.select("requestId"))
+    assert ids.count() == ids.distinct().count() == requests.count()
+    _, rejected = ingest.ingest_sessions(requests)
+    assert rows_of(quarantined) == rows_of(rejected)
