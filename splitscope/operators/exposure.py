@@ -100,14 +100,22 @@ def assign(exposed: DataFrame, assignments: DataFrame) -> DataFrame:
     return exposed.join(assignments.select(*ASSIGNMENT_KEY, "variation"), ASSIGNMENT_KEY)
 
 
-def experiment_sessions(sessions: DataFrame, experiments: DataFrame, assignments: DataFrame) -> DataFrame:
+def experiment_sessions(
+    sessions: DataFrame,
+    experiments: DataFrame,
+    assignments: DataFrame | Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     """Every session labelled with each live experiment of its project and the user's variation.
 
     ``sessions`` must already be distinct by ``_id``; ``experiments`` is the flat
     experiment table (repeats are removed here). ``hourNumber`` is carried from
-    the session, never recomputed.
+    the session, never recomputed. ``assignments`` is either the assignment table
+    or a resolver that maps the distinct exposure keys to assignment rows (for
+    example :func:`batched_assignment_lookup` over a remote service).
     """
     exposed = exposures(sessions, distinct_experiments(experiments))
+    if callable(assignments):
+        assignments = assignments(exposed.select(*ASSIGNMENT_KEY).distinct())
     return assign(exposed, assignments).select(*[f.name for f in schemas.EXPERIMENT_SESSIONS.fields])
 
 
@@ -181,7 +189,8 @@ def batched_assignment_lookup(
         # Identical rows travel once with their count, so a group of copies stays one row.
         ref = reference.groupBy(*ASSIGNMENT_KEY, "variation").agg(F.count("*").alias("copies"))
         tagged = tagged.unionByName(ref.withColumn("_is_key", F.lit(False)))
-    n = partitions or keys.sparkSession.sparkContext.defaultParallelism
+    session = keys.sparkSession
+    n = partitions or max(session.sparkContext.defaultParallelism, int(session.conf.get("spark.sql.shuffle.partitions")))
     tagged = tagged.repartition(n, *ASSIGNMENT_KEY)
     has_reference = reference is not None
 

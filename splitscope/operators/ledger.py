@@ -48,8 +48,8 @@ def run_history(runs: DataFrame, batch_name: str, now_ms: int, days: int = STATU
     """
     recent = runs.where((F.col("batchName") == batch_name) & (F.col("startTime") > F.lit(now_ms - days * DAY_MS)))
     w = Window.partitionBy("batchName").orderBy(*_newest_first())
-    ranked = recent.withColumn("position", F.row_number().over(w))
-    return ranked.select("position", "batchName", "startTime", "endTime", "success", "error", "timestamp")
+    ranked = recent.withColumn("position", F.row_number().over(w).cast("int"))
+    return ranked.select("position", "batchName", "startTime", "endTime", "success", "error", "timestamp").orderBy("position")
 
 
 def run_status(runs: DataFrame, now_ms: int, jobs=SCHEDULED_JOBS, days: int = STATUS_DAYS) -> DataFrame:

@@ -18,12 +18,48 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Reads one stored table under a declared schema (Parquet)."""
-    reader = spark.read
+def read_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    schema: T.StructType | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Reads one stored table under a declared schema.
+
+    Parquet by default; any installed source can be named with ``fmt`` and its
+    ``options`` (the path is then ``data_dir/name``).
+    """
+    reader = spark.read.format(fmt).options(**(options or {}))
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name) if fmt == "parquet" else f"{data_dir.rstrip('/')}/{name}"
+    return reader.load(path)
+
+
+def experiments_from_json(spark: SparkSession, path: str) -> DataFrame:
+    """Experiments from the experiment service's JSON export: one array of objects per file.
+
+    Fields are read with their JSON types: the name sits in ``_id.experimentName``,
+    and an ``endTime`` that is not an integer (absent, null, text or fractional)
+    means the experiment is still running. Export files are small; each is parsed
+    by one task.
+    """
+    doc = spark.read.text(path, wholetext=True).select(F.expr("try_parse_json(value)").alias("doc"))
+    items = doc.select(F.explode(F.expr("try_variant_get(doc, '$', 'array<variant>')")).alias("e"))
+
+    def integer(field: str):
+        kind = F.expr(f"schema_of_variant(variant_get(e, '$.{field}'))")
+        value = F.expr(f"try_variant_get(e, '$.{field}', 'bigint')")
+        return F.when(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), value)
+
+    return items.select(
+        F.expr("try_variant_get(e, '$.projectId', 'string')").alias("projectId"),
+        F.expr("try_variant_get(e, '$._id.experimentName', 'string')").alias("experimentName"),
+        integer("startTime").alias("startTime"),
+        integer("endTime").alias("endTime"),
+    ).where(F.col("startTime").isNotNull() & F.col("experimentName").isNotNull())
 
 
 def stored_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -368,3 +368,27 @@ def test_exact_percentiles_match_brute_force(spark):
         need = math.ceil(pct * n / 100)
         assert got == values[need - 1]
     assert row.n == n
+
+
+def test_experiment_json_export_and_resolver(spark, tmp_path):
+    # A made-up export of the experiment service for the test.
+    export = tmp_path / "experiments.json"
+    export.write_text(
+        '[{"projectId": "p1", "_id": {"experimentName": "e1"}, "startTime": 1000, "endTime": 2000},'
+        ' {"projectId": "p1", "_id": {"experimentName": "e2"}, "startTime": 1500, "endTime": "later"},'
+        ' {"projectId": "p1", "_id": {"experimentName": "e3"}, "startTime": 1500, "endTime": 1.5},'
+        ' {"projectId": "p1", "_id": {"experimentName": "e4"}, "startTime": 1500}]'
+    )
+    from splitscope.sources import tables
+
+    exps = tables.experiments_from_json(spark, str(export))
+    got = {(r.experimentName, r.endTime) for r in exps.collect()}
+    assert got == {("e1", 2000), ("e2", None), ("e3", None), ("e4", None)}
+    asg = assignments_df(spark, [("p1", "e1", "u1", "v1"), ("p1", "e2", "u1", "v2")])
+    sess = sessions_df(spark, [("s1", "p1", "u1", "prod", ["all"], 1700, 0)])
+    def resolver(keys):
+        return keys.join(asg, ["projectId", "experimentName", "userId"])
+
+    via_table = {(r.experimentName, r.variation) for r in exposure.experiment_sessions(sess, exps, asg).collect()}
+    via_resolver = {(r.experimentName, r.variation) for r in exposure.experiment_sessions(sess, exps, resolver).collect()}
+    assert via_table == via_resolver == {("e1", "v1"), ("e2", "v2")}
