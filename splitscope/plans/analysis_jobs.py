@@ -75,4 +75,4 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variation_lift(spark: SparkSession, data_dir: str, baseline: str = "control") -> DataFrame:
     """Each variation's conversion against the baseline variation, with a 95% interval."""
-    return analysis.variation_lift(totals_of(Dataset(spark, data_dir)), baseline)
+    return analysis.variation_lift(stored_totals(Dataset(spark, data_dir)), baseline)
