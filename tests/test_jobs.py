@@ -269,3 +269,25 @@ def test_ingest_stream_lands_every_request_once_across_restarts(spark, smoke_dir
     assert ids.count() == ids.distinct().count() == requests.count()
     _, rejected = ingest.ingest_sessions(requests)
     assert rows_of(quarantined) == rows_of(rejected)
+
+
+def test_activity_stream_counts_activity_that_arrives_before_its_session(spark, smoke_dir):
+    ds = Dataset(spark, smoke_dir)
+    data = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("experiments", "assignments"):
+        tables.read_table(spark, smoke_dir, name).write.parquet(f"{data}/{name}.parquet")
+    sessions = tables.stored_sessions(spark, smoke_dir)
+    acts = tables.stored_activities(spark, smoke_dir)
+    late = F.hash("_id") % 3 == 0
+    # First batch: all activities but only part of the sessions; the rest of the sessions arrive later.
+    sessions.where(~late).coalesce(1).write.parquet(f"{data}/user_sessions.parquet")
+    acts.coalesce(1).write.parquet(f"{data}/user_activities.parquet")
+    out = pipelines.StreamTables(store.new_folder(spark, "test_activity_stream"))
+    exps = tables.flatten_experiments(tables.experiments_export(spark, data))
+    asg = tables.assignments(spark, data)
+    pipelines.activity_stats_stream(spark, data, exps, asg, out, max_files=1)
+    sessions.where(late).coalesce(1).write.mode("append").parquet(f"{data}/user_sessions.parquet")
+    pipelines.activity_stats_stream(spark, data, exps, asg, out, max_files=1)
+    streamed = store.read(spark, out.activity_stats, schemas.ACTIVITY_STATS)
+    batch = rollups.hourly_activity_stats(ds.sessions, ds.activities, ds.experiments, ds.assignments)
+    assert rows_of(streamed) == rows_of(batch)
