@@ -120,24 +120,31 @@ def upsert(
     the source keeps its old row). Only partitions holding new rows are read and
     rewritten; the rest of the table is not touched. Upserting the same rows
     again leaves the table unchanged.
+
+    The new rows are staged once, so the plan that produced them runs once even
+    though the merge reads them three times, and a lost executor re-reads the
+    staged rows instead of recomputing them.
     """
     columns = [f.name for f in schema.fields]
-    new_rows = new_rows.select(*columns)
-    staging = f"{path.rstrip('/')}-staging-{uuid.uuid4().hex}"
-    if exists(spark, path):
-        touched = new_rows.select(partition_col).distinct()
-        old = read(spark, path, schema).join(touched, partition_col, "left_semi")
-        new_keys = new_rows.select(*[F.col(k).alias(f"_new_{k}") for k in key])
-        match = [old[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in key]
-        kept = old.join(new_keys, match, "left_anti")
-        merged = kept.unionByName(new_rows)
-    else:
-        merged = new_rows
-    # Stage first: the merge reads the partitions it is about to replace.
+    token = uuid.uuid4().hex
+    fresh_path = f"{path.rstrip('/')}-new-{token}"
+    balanced(new_rows.select(*columns), [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(fresh_path)
+    fresh = read(spark, fresh_path, schema)
+    if not exists(spark, path):
+        overwrite_partitions(fresh, path, [partition_col])
+        _remove(spark, fresh_path)
+        return
+    touched = fresh.select(partition_col).distinct()
+    old = read(spark, path, schema).join(touched, partition_col, "left_semi")
+    new_keys = fresh.select(*[F.col(k).alias(f"_new_{k}") for k in key])
+    match = [old[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in key]
+    merged = old.join(new_keys, match, "left_anti").unionByName(fresh)
+    # Stage the merge: it reads the partitions it is about to replace.
+    staging = f"{path.rstrip('/')}-staging-{token}"
     balanced(merged, [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    staged = read(spark, staging, schema)
-    overwrite_partitions(staged.select(*columns), path, [partition_col])
+    overwrite_partitions(read(spark, staging, schema), path, [partition_col])
     _remove(spark, staging)
+    _remove(spark, fresh_path)
 
 
 def _remove(spark: SparkSession, path: str) -> None:
