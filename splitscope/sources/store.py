@@ -126,14 +126,14 @@ def upsert(
     staged rows instead of recomputing them.
     """
     columns = [f.name for f in schema.fields]
+    if not exists(spark, path):
+        # Nothing stored yet: the new rows are the table.
+        overwrite_partitions(new_rows.select(*columns), path, [partition_col])
+        return
     token = uuid.uuid4().hex
     fresh_path = f"{path.rstrip('/')}-new-{token}"
     balanced(new_rows.select(*columns), [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(fresh_path)
     fresh = read(spark, fresh_path, schema)
-    if not exists(spark, path):
-        overwrite_partitions(fresh, path, [partition_col])
-        _remove(spark, fresh_path)
-        return
     touched = fresh.select(partition_col).distinct()
     old = read(spark, path, schema).join(touched, partition_col, "left_semi")
     new_keys = fresh.select(*[F.col(k).alias(f"_new_{k}") for k in key])
