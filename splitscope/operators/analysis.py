@@ -381,3 +381,21 @@ def variation_lift(totals: DataFrame, baseline: str = "control") -> DataFrame:
         (diff - Z_95 * se).alias("ciLow"),
         (diff + Z_95 * se).alias("ciHigh"),
     )
+
+
+def experiment_daily_conversion(session_stats: DataFrame, activity_stats: DataFrame, action: str) -> DataFrame:
+    """Per variation and day: exposed sessions (segment ``all``), sessions that did ``action`` and the rate.
+
+    Both hourly rollups add up over a day's hours; days without the action convert 0.
+    """
+    keys = ["projectId", "environment", "experimentName", "variation", "dayNumber"]
+    sessions = (
+        session_stats.where(F.col("segment") == "all").groupBy(*keys).agg(F.sum("count").cast("long").alias("sessions"))
+    )
+    converting = (
+        activity_stats.where((F.col("segment") == "all") & (F.col("userAction") == action))
+        .groupBy(*keys)
+        .agg(F.sum("count").cast("long").alias("converting"))
+    )
+    joined = sessions.join(converting, keys, "left").fillna(0, ["converting"])
+    return joined.select(*keys, "sessions", "converting", (F.col("converting") / F.col("sessions")).cast("double").alias("rate"))

@@ -288,3 +288,36 @@ def segment_sizes(sessions: DataFrame) -> DataFrame:
         .groupBy("projectId", "environment", "segment")
         .agg(F.count_distinct("userId").alias("users"), F.count_distinct("_id").alias("sessions"))
     )
+
+
+def revenue_cohorts_weekly(sessions: DataFrame, activities: DataFrame, action: str, week_zero_ms: int) -> DataFrame:
+    """Amount of one action per project, first-seen week cohort and weeks since, with the
+    cohort's cumulative amount per user (a lifetime-value curve).
+
+    Activity counts in the week of its session. Amounts are summed per session
+    before meeting the sessions, and per (user, week) before the cohort join.
+    """
+    week = F.floor((F.col("timestamp") - F.lit(week_zero_ms)) / F.lit(7 * DAY_MS)).cast("long")
+    periods = _active_periods(sessions, week)
+    cohorts = periods.where(F.col("period") == F.col("first")).groupBy("projectId", F.col("first").alias("cohortWeek")).agg(
+        F.count("*").alias("cohort")
+    )
+    first = periods.select("projectId", "userId", "first").distinct()
+    spend = (
+        activities.where(F.col("userAction") == action)
+        .groupBy("sessionId")
+        .agg(F.sum("amount").alias("amount"))
+        .join(sessions.select(F.col("_id").alias("sessionId"), "projectId", "userId", week.alias("week")), "sessionId")
+        .groupBy("projectId", "userId", "week")
+        .agg(F.sum("amount").alias("amount"))
+        .join(first, ["projectId", "userId"])
+    )
+    cells = spend.groupBy("projectId", F.col("first").alias("cohortWeek"), (F.col("week") - F.col("first")).alias("offset")).agg(
+        F.sum("amount").alias("amount"), F.count("*").alias("payers")
+    )
+    running = Window.partitionBy("projectId", "cohortWeek").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
+    out = cells.join(cohorts, ["projectId", "cohortWeek"]).withColumn("_cum", F.sum("amount").over(running))
+    return out.select(
+        "projectId", "cohortWeek", "offset", "cohort", "payers", "amount",
+        (F.col("_cum") / F.col("cohort")).alias("cumulativePerUser"),
+    )

@@ -76,3 +76,11 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def variation_lift(spark: SparkSession, data_dir: str, baseline: str = "control") -> DataFrame:
     """Each variation's conversion against the baseline variation, with a 95% interval."""
     return analysis.variation_lift(stored_totals(Dataset(spark, data_dir)), baseline)
+
+
+def experiment_daily_conversion(spark: SparkSession, data_dir: str, action: str = "buy") -> DataFrame:
+    """Daily exposed and converting sessions per variation, for experiment timeline charts."""
+    ds = Dataset(spark, data_dir)
+    session_stats = rollups.hourly_session_stats(ds.sessions, ds.experiments, ds.assignments)
+    activity_stats = rollups.hourly_activity_stats(ds.sessions, ds.activities, ds.experiments, ds.assignments)
+    return analysis.experiment_daily_conversion(session_stats, activity_stats, action)

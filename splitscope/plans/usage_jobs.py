@@ -154,3 +154,9 @@ def new_vs_returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = Dataset(spark, data_dir)
     return usage.segment_sizes(ds.stored_sessions)
+
+
+def revenue_cohorts_weekly(spark: SparkSession, data_dir: str, action: str = "buy") -> DataFrame:
+    """Weekly cohort revenue of one action and the cumulative amount per cohort user."""
+    ds = Dataset(spark, data_dir)
+    return usage.revenue_cohorts_weekly(ds.sessions, ds.activities, action, WEEK_ZERO_MS)
