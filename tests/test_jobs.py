@@ -291,3 +291,35 @@ def test_activity_stream_counts_activity_that_arrives_before_its_session(spark,
     streamed = store.read(spark, out.activity_stats, schemas.ACTIVITY_STATS)
     batch = rollups.hourly_activity_stats(ds.sessions, ds.activities, ds.experiments, ds.assignments)
     assert rows_of(streamed) == rows_of(batch)
+
+
+def test_performance_series_equals_single_dates(spark, smoke_dir):
+    ds = Dataset(spark, smoke_dir)
+    first, last = 20495, 20505
+    series = usage.performance_series(ds.sessions, ds.activities, first, last).drop("dayNumber")
+    single = None
+    for day in range(first, last + 1):
+        one = usage.daily_performance(ds.sessions, ds.activities, day * DAY_MS)
+        single = one if single is None else single.unionByName(one)
+    assert rows_of(series.select(*single.columns)) == rows_of(single)
+
+
+def test_usage_streams_equal_batch_over_many_batches(spark, smoke_dir):
+    ds = Dataset(spark, smoke_dir)
+    data = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sessions = tables.stored_sessions(spark, smoke_dir)
+    acts = tables.stored_activities(spark, smoke_dir)
+    late = F.hash("_id") % 4 == 0
+    # Later files carry older rows, so every batch touches dates computed before.
+    sessions.where(~late).coalesce(1).write.parquet(f"{data}/user_sessions.parquet")
+    acts.where(~late).coalesce(1).write.parquet(f"{data}/user_activities.parquet")
+    sessions.where(late).coalesce(1).write.mode("append").parquet(f"{data}/user_sessions.parquet")
+    acts.where(late).coalesce(1).write.mode("append").parquet(f"{data}/user_activities.parquet")
+    first, last = usage_jobs.FIRST_MIDNIGHT_DAY, usage_jobs.LAST_MIDNIGHT_DAY
+    mau_out = pipelines.StreamTables(store.new_folder(spark, "test_mau_stream"))
+    pipelines.mau_stream(spark, data, first, last, mau_out, max_files=1)
+    perf_out = pipelines.StreamTables(store.new_folder(spark, "test_perf_stream"))
+    pipelines.performance_stream(spark, data, first, last, perf_out, max_files=1)
+    assert rows_of(store.read(spark, mau_out.mau, schemas.MAU_TABLE)) == rows_of(usage.mau_series(ds.sessions, first, last))
+    perf = store.read(spark, perf_out.performance, schemas.PERFORMANCE_TABLE)
+    assert rows_of(perf) == rows_of(usage.performance_series(ds.sessions, ds.activities, first, last))
