@@ -49,7 +49,8 @@ def attach_experiments(
     the days they cover and joined on (projectId, day), so a hot project spreads
     over its days instead of one task.
     """
-    if experiments.count() <= broadcast_rows:
+    # The check reads at most broadcast_rows + 1 rows, however large the table is.
+    if experiments.limit(broadcast_rows + 1).count() <= broadcast_rows:
         return sessions.join(F.broadcast(experiments), "projectId").where(_live())
     last_day = sessions.agg(F.max(F.floor(F.col("timestamp") / DAY_MS))).first()[0]
     if last_day is None:
