@@ -321,3 +321,22 @@ def revenue_cohorts_weekly(sessions: DataFrame, activities: DataFrame, action: s
         "projectId", "cohortWeek", "offset", "cohort", "payers", "amount",
         (F.col("_cum") / F.col("cohort")).alias("cumulativePerUser"),
     )
+
+
+def active_days_histogram(sessions: DataFrame, as_of_ms: int, days: int = MAU_DAYS) -> DataFrame:
+    """Users per project by number of active UTC days among the ``days`` days before ``T``.
+
+    The engagement histogram behind stickiness: a user seen on k distinct days of
+    the window counts once in bucket k. Distinct (project, user, day) triples are
+    formed first; the per-user count is then a partial aggregate.
+    """
+    last = as_of_ms // DAY_MS - 1
+    active = (
+        sessions.select("projectId", "userId", day_number().alias("day"))
+        .where(F.col("day").between(last - days + 1, last))
+        .distinct()
+    )
+    per_user = active.groupBy("projectId", "userId").agg(F.count("*").alias("activeDays"))
+    return per_user.groupBy("projectId", F.col("activeDays").cast("int").alias("activeDays")).agg(
+        F.count("*").alias("users")
+    )

@@ -160,3 +160,9 @@ def revenue_cohorts_weekly(spark: SparkSession, data_dir: str, action: str = "bu
     """Weekly cohort revenue of one action and the cumulative amount per cohort user."""
     ds = Dataset(spark, data_dir)
     return usage.revenue_cohorts_weekly(ds.sessions, ds.activities, action, WEEK_ZERO_MS)
+
+
+def active_days_histogram(spark: SparkSession, data_dir: str, as_of_ms: int = MAU_AS_OF_MS) -> DataFrame:
+    """Users per project by number of active days in the 30 UTC days before ``as_of_ms``."""
+    ds = Dataset(spark, data_dir)
+    return usage.active_days_histogram(ds.stored_sessions, as_of_ms)
