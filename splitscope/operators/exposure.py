@@ -176,12 +176,13 @@ def batched_assignment_lookup(
 
     The keys are hash-partitioned and each executor task calls the lookup on
     chunks of at most ``chunk_size`` keys, so no key passes through the Spark
-    driver. ``lookup_factory`` builds the lookup once per task; when a
-    ``reference`` table of assignment rows is given it is co-partitioned with the
-    keys and the factory receives that task's rows (use :func:`table_lookup`),
-    otherwise it receives ``None`` and may open a client to a remote service.
-    The result is the union of all chunk answers, so the chunk size never
-    changes it.
+    driver. Without a ``reference`` table the factory receives ``None`` once per
+    task and may open a client to a remote service; keys stream through in
+    chunks. With a ``reference`` table of assignment rows, the rows are
+    co-partitioned with the keys and sorted so that each key follows its rows;
+    the task merges them in one pass, holding only rows of keys not yet passed,
+    and the factory receives those rows (use :func:`table_lookup`). The result is
+    the union of all chunk answers, so the chunk size never changes it.
     """
     out_schema = schemas.ASSIGNMENTS
     tagged = keys.select(*ASSIGNMENT_KEY).withColumn("variation", F.lit(None).cast("string"))
@@ -192,20 +193,53 @@ def batched_assignment_lookup(
         tagged = tagged.unionByName(ref.withColumn("_is_key", F.lit(False)))
     session = keys.sparkSession
     n = partitions or max(session.sparkContext.defaultParallelism, int(session.conf.get("spark.sql.shuffle.partitions")))
-    tagged = tagged.repartition(n, *ASSIGNMENT_KEY)
+    tagged = tagged.repartition(n, *ASSIGNMENT_KEY).sortWithinPartitions(*ASSIGNMENT_KEY, "_is_key")
     has_reference = reference is not None
-
-    def resolve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True)
-        key_rows = part.loc[part["_is_key"], ASSIGNMENT_KEY].reset_index(drop=True)
-        rows = part.loc[~part["_is_key"], ASSIGNMENT_KEY + ["variation", "copies"]] if has_reference else None
-        lookup = lookup_factory(rows)
-        for start in range(0, len(key_rows), chunk_size):
-            answer = lookup(key_rows.iloc[start : start + chunk_size])
-            if len(answer):
-                yield answer[ASSIGNMENT_KEY + ["variation"]]
-
-    return tagged.mapInPandas(resolve, out_schema)
+    columns = ASSIGNMENT_KEY + ["variation"]
+
+    def answer(lookup: Lookup, chunk: pd.DataFrame) -> pd.DataFrame:
+        found = lookup(chunk.reset_index(drop=True))
+        return found[columns]
+
+    def stream_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lookup = lookup_factory(None)
+        pending = pd.DataFrame(columns=ASSIGNMENT_KEY)
+        for batch in batches:
+            pending = pd.concat([pending, batch.loc[batch["_is_key"], ASSIGNMENT_KEY]], ignore_index=True)
+            while len(pending) >= chunk_size:
+                found = answer(lookup, pending.iloc[:chunk_size])
+                pending = pending.iloc[chunk_size:]
+                if len(found):
+                    yield found
+        if len(pending):
+            found = answer(lookup, pending)
+            if len(found):
+                yield found
+
+    def merge_with_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.DataFrame(columns=columns + ["copies"])
+        pending = pd.DataFrame(columns=ASSIGNMENT_KEY)
+
+        def resolve(chunk: pd.DataFrame) -> pd.DataFrame:
+            nonlocal rows
+            found = answer(lookup_factory(rows), chunk)
+            # Keys arrive in order: rows of keys before the chunk's last key are no longer needed.
+            last = tuple(chunk.iloc[-1][ASSIGNMENT_KEY])
+            keep = [tuple(k) >= last for k in rows[ASSIGNMENT_KEY].itertuples(index=False)]
+            rows = rows.loc[keep]
+            return found
+
+        for batch in batches:
+            rows = pd.concat([rows, batch.loc[~batch["_is_key"], columns + ["copies"]]], ignore_index=True)
+            pending = pd.concat([pending, batch.loc[batch["_is_key"], ASSIGNMENT_KEY]], ignore_index=True)
+            while len(pending) >= chunk_size:
+                found = resolve(pending.iloc[:chunk_size])
+                pending = pending.iloc[chunk_size:]
+                if len(found):
+                    yield found
+        if len(pending):
+            found = resolve(pending)
+            if len(found):
+                yield found
+
+    return tagged.mapInPandas(merge_with_rows if has_reference else stream_keys, out_schema)

@@ -323,3 +323,17 @@ def test_usage_streams_equal_batch_over_many_batches(spark, smoke_dir):
     assert rows_of(store.read(spark, mau_out.mau, schemas.MAU_TABLE)) == rows_of(usage.mau_series(ds.sessions, first, last))
     perf = store.read(spark, perf_out.performance, schemas.PERFORMANCE_TABLE)
     assert rows_of(perf) == rows_of(usage.performance_series(ds.sessions, ds.activities, first, last))
+
+
+def test_batched_lookup_through_a_service_style_resolver(spark, smoke_dir):
+    ds = Dataset(spark, smoke_dir)
+    keys = exposure.exposure_keys(ds.sessions, ds.experiments)
+    # A small in-memory answer table stands in for the remote assignment service.
+    service_rows = ds.assignments.toPandas()
+
+    def factory(_rows):
+        return exposure.table_lookup(service_rows)
+
+    joined = keys.join(ds.assignments, exposure.ASSIGNMENT_KEY)
+    for chunk in (1, 13):
+        assert rows_of(exposure.batched_assignment_lookup(keys, factory, chunk, partitions=3)) == rows_of(joined)
