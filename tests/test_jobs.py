@@ -250,6 +250,8 @@ def test_lookups_read_the_stored_series(spark, smoke_dir):
     series = usage.mau_series(ds.sessions, usage_jobs.FIRST_MIDNIGHT_DAY, usage_jobs.LAST_MIDNIGHT_DAY)
     assert got == rows_of(series.where(F.col("projectId") == project).select("projectId", "date", "count"))
     assert usage_jobs.mau_on_date(spark, smoke_dir, "1-3-2026").count() == 0
+    assert usage_jobs.mau_of_project(spark, smoke_dir, "f" * 24).count() == 0
+    assert usage_jobs.performance_of_project(spark, smoke_dir, project.upper()).count() == 0
 
 
 def test_ingest_stream_lands_every_request_once_across_restarts(spark, smoke_dir):
