@@ -399,3 +399,52 @@ def experiment_daily_conversion(session_stats: DataFrame, activity_stats: DataFr
     )
     joined = sessions.join(converting, keys, "left").fillna(0, ["converting"])
     return joined.select(*keys, "sessions", "converting", (F.col("converting") / F.col("sessions")).cast("double").alias("rate"))
+
+
+# Prior standard deviation of the conversion-rate difference in the sequential test.
+SEQUENTIAL_TAU = 0.05
+
+
+def experiment_sequential_test(
+    daily: DataFrame, baseline: str = "control", tau: float = SEQUENTIAL_TAU
+) -> DataFrame:
+    """Always-valid p-value per day for each variation's conversion against the baseline.
+
+    ``daily`` holds exposed and converting sessions per (project, environment,
+    experiment, variation, day). Counts accumulate over the experiment's days;
+    each day the mixture sequential probability ratio of the rate difference
+    (normal approximation, mixing variance ``tau**2``) gives ``1 / ratio``, and the
+    p-value is the running minimum, so it may be read every day without
+    inflating false positives. Windows run over the days of one experiment.
+    """
+    exp_keys = ["projectId", "environment", "experimentName"]
+    days = daily.select(*exp_keys, "dayNumber").distinct()
+    variations = daily.select(*exp_keys, "variation").distinct()
+    grid = days.join(variations, exp_keys).join(daily, exp_keys + ["variation", "dayNumber"], "left").fillna(0, ["sessions", "converting"])
+    upto = Window.partitionBy(*exp_keys, "variation").orderBy("dayNumber").rowsBetween(Window.unboundedPreceding, 0)
+    cum = grid.select(
+        *exp_keys, "variation", "dayNumber",
+        F.sum("sessions").over(upto).cast("long").alias("sessions"),
+        F.sum("converting").over(upto).cast("long").alias("converting"),
+    )
+    base = cum.where(F.col("variation") == baseline).select(
+        *exp_keys, "dayNumber", F.col("sessions").alias("baselineSessions"), F.col("converting").alias("baselineConverting")
+    )
+    pairs = cum.where(F.col("variation") != baseline).join(base, exp_keys + ["dayNumber"])
+    rate = F.try_divide(F.col("converting"), F.col("sessions"))
+    base_rate = F.try_divide(F.col("baselineConverting"), F.col("baselineSessions"))
+    pairs = pairs.withColumn("_r", rate).withColumn("_b", base_rate)
+    variance = F.try_divide(F.col("_r") * (1 - F.col("_r")), F.col("sessions")) + F.try_divide(
+        F.col("_b") * (1 - F.col("_b")), F.col("baselineSessions")
+    )
+    pairs = pairs.withColumn("_v", variance).withColumn("difference", F.col("_r") - F.col("_b"))
+    t2 = F.lit(tau * tau)
+    log_ratio = 0.5 * F.log(F.col("_v") / (F.col("_v") + t2)) + F.col("difference") ** 2 * t2 / (
+        2 * F.col("_v") * (F.col("_v") + t2)
+    )
+    daily_p = F.when(F.col("_v") > 0, F.least(F.lit(1.0), F.exp(-log_ratio))).otherwise(F.lit(1.0))
+    running = Window.partitionBy(*exp_keys, "variation").orderBy("dayNumber").rowsBetween(Window.unboundedPreceding, 0)
+    return pairs.withColumn("_p", daily_p).select(
+        *exp_keys, "variation", "dayNumber", "sessions", "converting", "baselineSessions", "baselineConverting",
+        "difference", F.min("_p").over(running).alias("pValue"),
+    )

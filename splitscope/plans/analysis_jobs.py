@@ -84,3 +84,9 @@ def experiment_daily_conversion(spark: SparkSession, data_dir: str, action: str
     session_stats = rollups.hourly_session_stats(ds.sessions, ds.experiments, ds.assignments)
     activity_stats = rollups.hourly_activity_stats(ds.sessions, ds.activities, ds.experiments, ds.assignments)
     return analysis.experiment_daily_conversion(session_stats, activity_stats, action)
+
+
+def experiment_sequential_test(spark: SparkSession, data_dir: str, action: str = "buy", baseline: str = "control") -> DataFrame:
+    """Daily always-valid p-values of each variation's conversion against the baseline."""
+    daily = experiment_daily_conversion(spark, data_dir, action)
+    return analysis.experiment_sequential_test(daily, baseline)

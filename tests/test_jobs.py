@@ -339,3 +339,17 @@ def test_batched_lookup_through_a_service_style_resolver(spark, smoke_dir):
     joined = keys.join(ds.assignments, exposure.ASSIGNMENT_KEY)
     for chunk in (1, 13):
         assert rows_of(exposure.batched_assignment_lookup(keys, factory, chunk, partitions=3)) == rows_of(joined)
+
+
+def test_sequential_p_values_never_increase(spark, smoke_dir):
+    from pyspark.sql import Window
+
+    from splitscope.plans import analysis_jobs
+
+    out = analysis_jobs.experiment_sequential_test(spark, smoke_dir)
+    w = Window.partitionBy("projectId", "environment", "experimentName", "variation").orderBy("dayNumber")
+    prev = F.lag("pValue").over(w)
+    assert out.count() > 0
+    rising = out.withColumn("_prev", prev).where(F.col("_prev").isNotNull() & (F.col("pValue") > F.col("_prev")))
+    assert rising.count() == 0
+    assert out.where((F.col("pValue") < 0) | (F.col("pValue") > 1)).count() == 0
