@@ -37,12 +37,16 @@ def _with_ids(stats: DataFrame, id_fields: list[str]) -> DataFrame:
     return stats.withColumn("dayNumber", day_of_hour("hourNumber")).withColumn("_id", row_id(*id_fields))
 
 
-def hourly_session_stats(sessions: DataFrame, experiments: DataFrame, assignments: DataFrame) -> DataFrame:
+def hourly_session_stats(
+    sessions: DataFrame, experiments: DataFrame, assignments: DataFrame, exposed: DataFrame | None = None
+) -> DataFrame:
     """Exposure rows per CELL and hour, with ``dayNumber`` and the row ``_id``.
 
-    ``sessions`` must be distinct by ``_id``.
+    ``sessions`` must be distinct by ``_id``. ``exposed`` may pass exposure rows
+    already computed from the same inputs, so that plans sharing them share work.
     """
-    exposed = exposures(sessions, distinct_experiments(experiments))
+    if exposed is None:
+        exposed = exposures(sessions, distinct_experiments(experiments))
     per_user = (
         exposed.select(*ASSIGNMENT_KEY, "environment", "hourNumber", F.explode("segments").alias("segment"))
         .groupBy(*ASSIGNMENT_KEY, "environment", "hourNumber", "segment")
@@ -91,12 +95,15 @@ def activity_stats_from_amounts(
     sessions: DataFrame,
     experiments: DataFrame,
     assignments: DataFrame,
+    exposed: DataFrame | None = None,
 ) -> DataFrame:
     """Joins per-(session, action) amounts to the exposure rows and rolls them up.
 
     ``count`` is the number of exposure rows whose session did the action.
     """
-    exposed = assign(exposures(sessions, distinct_experiments(experiments)), assignments)
+    if exposed is None:
+        exposed = exposures(sessions, distinct_experiments(experiments))
+    exposed = assign(exposed, assignments)
     labelled = exposed.select("sessionId", "projectId", "environment", "experimentName", "variation", "hourNumber", "segments")
     joined = session_amounts.join(labelled, "sessionId")
     stats = (
@@ -109,14 +116,18 @@ def activity_stats_from_amounts(
 
 
 def hourly_activity_stats(
-    sessions: DataFrame, activities: DataFrame, experiments: DataFrame, assignments: DataFrame
+    sessions: DataFrame,
+    activities: DataFrame,
+    experiments: DataFrame,
+    assignments: DataFrame,
+    exposed: DataFrame | None = None,
 ) -> DataFrame:
     """Activity rollup crediting each session's activity in its hour plus three more hours.
 
     ``sessions`` and ``activities`` must each be distinct by ``_id``.
     """
     amounts = session_action_amounts_by_hour(sessions, activities)
-    return activity_stats_from_amounts(amounts, sessions, experiments, assignments)
+    return activity_stats_from_amounts(amounts, sessions, experiments, assignments, exposed)
 
 
 def hourly_activity_stats_range(

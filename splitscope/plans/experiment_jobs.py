@@ -83,8 +83,10 @@ def experiment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def totals_of(ds: Dataset) -> DataFrame:
-    session_stats = rollups.hourly_session_stats(ds.sessions, ds.experiments, ds.assignments)
-    activity_stats = rollups.hourly_activity_stats(ds.sessions, ds.activities, ds.experiments, ds.assignments)
+    """Lifetime totals from both hourly rollups, which share one exposure plan."""
+    exposed = exposure.exposures(ds.sessions, exposure.distinct_experiments(ds.experiments))
+    session_stats = rollups.hourly_session_stats(ds.sessions, ds.experiments, ds.assignments, exposed)
+    activity_stats = rollups.hourly_activity_stats(ds.sessions, ds.activities, ds.experiments, ds.assignments, exposed)
     return rollups.experiment_totals(session_stats, activity_stats)
 
 
