@@ -178,9 +178,14 @@ def variance_reduced_effect(
     """
     exp_rows = distinct_experiments(experiments)
     units = exposed.select("projectId", "experimentName", "startTime", "endTime", "userId", "variation").distinct()
-    user_activity = activities.where(F.col("timestamp").isNotNull()).join(
-        sessions.select(F.col("_id").alias("sessionId"), "projectId", "userId"), "sessionId"
+    # Amounts are summed per (session, instant) first; the windows compare instants, so
+    # this is exact and shrinks the session join for a session with many activities.
+    per_instant = (
+        activities.where(F.col("timestamp").isNotNull())
+        .groupBy("sessionId", "timestamp")
+        .agg(F.sum("amount").alias("amount"))
     )
+    user_activity = per_instant.join(sessions.select(F.col("_id").alias("sessionId"), "projectId", "userId"), "sessionId")
     windowed = attach_experiments(
         user_activity.select("projectId", "userId", "timestamp", "amount"),
         exp_rows.withColumn("_liveStart", F.col("startTime")).withColumn("startTime", F.col("startTime") - PRE_PERIOD_MS),
