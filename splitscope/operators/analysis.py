@@ -321,17 +321,36 @@ def amount_percentiles(sessions: DataFrame, activities: DataFrame) -> DataFrame:
     )
 
 
-def _project_amounts(sessions: DataFrame, activities: DataFrame) -> DataFrame:
+# Accuracy of the quantile sketches: with k = 1000 the rank error stays near 0.3% of n.
+KLL_K = 1000
+
+
+def approx_amount_quantiles(sessions: DataFrame, activities: DataFrame, k: int = KLL_K) -> DataFrame:
+    """Approximate p50, p90, p99 of amount per project and action from mergeable KLL sketches.
+
+    One sketch per (session, action) is built where the activities are, so a session
+    with a tenth of all activity contributes one sketch row to the session join;
+    the sketches are merged per (project, action). Returned values are amounts that
+    occur in the group.
+    """
+    per_session = activities.groupBy("sessionId", "userAction").agg(F.kll_sketch_agg_double("amount", k).alias("sk"))
     owners = sessions.select(F.col("_id").alias("sessionId"), "projectId")
-    return activities.select("sessionId", "userAction", "amount").join(owners, "sessionId")
+    merged = (
+        per_session.join(owners, "sessionId")
+        .groupBy("projectId", "userAction")
+        .agg(F.kll_merge_agg_double("sk", k).alias("sk"))
+    )
 
+    def q(rank: float):
+        return F.kll_sketch_get_quantile_double("sk", F.lit(rank))
 
-def approx_amount_quantiles(sessions: DataFrame, activities: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate p50, p90, p99 of amount per project and action (rank error <= n / accuracy)."""
-    amounts = _project_amounts(sessions, activities)
-    q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
-    return amounts.groupBy("projectId", "userAction").agg(F.count("*").alias("n"), q.alias("_q")).select(
-        "projectId", "userAction", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")
+    return merged.select(
+        "projectId",
+        "userAction",
+        F.kll_sketch_get_n_double("sk").cast("long").alias("n"),
+        q(0.5).alias("p50"),
+        q(0.9).alias("p90"),
+        q(0.99).alias("p99"),
     )
 
 
