@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from splitscope.functions.frames import union_all
 from splitscope.functions.stats import chi2_p_value
 from splitscope.operators.exposure import attach_experiments, distinct_experiments
 from splitscope.schemas import DAY_MS
@@ -232,10 +233,7 @@ def session_funnel(sessions: DataFrame, activities: DataFrame, steps: Sequence[s
         reached = at.groupBy("sessionId").agg(F.min("timestamp").alias("_t"))
         per_project = reached.join(owners, "sessionId").groupBy("projectId").agg(F.count("*").alias("sessions"))
         parts.append(per_project.select("projectId", F.lit(k).alias("step"), F.lit(action).alias("action"), "sessions"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def top_spenders(sessions: DataFrame, activities: DataFrame, action: str, k: int = 10) -> DataFrame:

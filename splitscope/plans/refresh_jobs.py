@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from splitscope import schemas
 from splitscope.functions.columns import storage_time_ms
+from splitscope.functions.frames import union_all
 from splitscope.operators import ledger, rollups, usage
 from splitscope.plans.inputs import Dataset
 from splitscope.plans.tables_io import with_day
@@ -132,10 +133,7 @@ def _by_instants(buckets: list[tuple[int, int]], aligned: Callable[[int, int], D
     for s in starts:
         if s % DAY_MS != 0:
             parts.append(with_day(single(s), s))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def refresh_mau(spark: SparkSession, ds: Dataset, ws: Workspace, now_ms: int, chunk_days: int = 31) -> int:
