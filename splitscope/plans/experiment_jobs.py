@@ -28,7 +28,8 @@ def experiment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def exposure_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (project, experiment, user) keys whose sessions fall in a live experiment."""
     ds = Dataset(spark, data_dir)
-    return exposure.exposure_keys(ds.sessions, ds.experiments)
+    # The keys are distinct, so copied session rows need no deduplication first.
+    return exposure.exposure_keys(ds.stored_sessions, ds.experiments)
 
 
 def running_experiments(
@@ -42,13 +43,14 @@ def running_experiments(
 def unassigned_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposed sessions dropped for lack of an assignment, per experiment and environment."""
     ds = Dataset(spark, data_dir)
-    return exposure.unassigned_exposures(ds.sessions, ds.experiments, ds.assignments)
+    # Exposed sessions are made distinct by id inside, which also absorbs copied rows.
+    return exposure.unassigned_exposures(ds.stored_sessions, ds.experiments, ds.assignments)
 
 
 def assignment_lookup_batched(spark: SparkSession, data_dir: str, chunk_size: int = 100) -> DataFrame:
     """Exposure keys resolved in chunks through a lookup backed by the assignment export."""
     ds = Dataset(spark, data_dir)
-    keys = exposure.exposure_keys(ds.sessions, ds.experiments)
+    keys = exposure.exposure_keys(ds.stored_sessions, ds.experiments)
     return exposure.batched_assignment_lookup(
         keys, exposure.table_lookup, chunk_size=chunk_size, reference=ds.assignments
     )

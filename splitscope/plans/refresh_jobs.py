@@ -142,8 +142,8 @@ def refresh_mau(spark: SparkSession, ds: Dataset, ws: Workspace, now_ms: int, ch
     def compute(buckets: list[tuple[int, int]]) -> None:
         rows = _by_instants(
             buckets,
-            lambda a, b: usage.mau_series(ds.sessions, a, b),
-            lambda t: usage.monthly_active_users(ds.sessions, t),
+            lambda a, b: usage.mau_series(ds.stored_sessions, a, b),
+            lambda t: usage.monthly_active_users(ds.stored_sessions, t),
         )
         store.upsert(spark, rows, ws.mau, schemas.MAU_KEY, schemas.MAU_TABLE)
 

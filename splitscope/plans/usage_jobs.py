@@ -28,7 +28,8 @@ DAY_AS_OF_MS = 1771200000000
 def monthly_active_users(spark: SparkSession, data_dir: str, as_of_ms: int = MAU_AS_OF_MS) -> DataFrame:
     """Exact MAU per project for the 30 days up to ``as_of_ms``, upserted into the MAU table."""
     ds = Dataset(spark, data_dir)
-    rows = with_day(usage.monthly_active_users(ds.sessions, as_of_ms), as_of_ms)
+    # Distinct (project, user) pairs absorb copied rows; no deduplication shuffle is needed.
+    rows = with_day(usage.monthly_active_users(ds.stored_sessions, as_of_ms), as_of_ms)
     path = store.new_folder(spark, "project_mau")
     return upsert_and_read(spark, rows, path, schemas.MAU_KEY, schemas.MAU_TABLE, ["projectId", "date", "count", "_id"])
 
@@ -38,7 +39,7 @@ def mau_series(
 ) -> DataFrame:
     """MAU for every midnight of the span in one job, upserted date by date into the MAU table."""
     ds = Dataset(spark, data_dir)
-    rows = usage.mau_series(ds.sessions, first_day, last_day)
+    rows = usage.mau_series(ds.stored_sessions, first_day, last_day)
     path = store.new_folder(spark, "project_mau")
     return upsert_and_read(spark, rows, path, schemas.MAU_KEY, schemas.MAU_TABLE)
 
@@ -74,7 +75,7 @@ def busiest_project(sessions: DataFrame) -> str | None:
 
 
 def _stored_mau(spark: SparkSession, ds: Dataset) -> DataFrame:
-    rows = usage.mau_series(ds.sessions, FIRST_MIDNIGHT_DAY, LAST_MIDNIGHT_DAY)
+    rows = usage.mau_series(ds.stored_sessions, FIRST_MIDNIGHT_DAY, LAST_MIDNIGHT_DAY)
     path = store.new_folder(spark, "project_mau")
     store.upsert(spark, rows, path, schemas.MAU_KEY, schemas.MAU_TABLE)
     return store.read(spark, path, schemas.MAU_TABLE)
@@ -121,7 +122,7 @@ def stickiness(
     spark: SparkSession, data_dir: str, first_day: int = FIRST_MIDNIGHT_DAY, last_day: int = LAST_MIDNIGHT_DAY
 ) -> DataFrame:
     ds = Dataset(spark, data_dir)
-    return usage.stickiness(ds.sessions, first_day, last_day)
+    return usage.stickiness(ds.stored_sessions, first_day, last_day)
 
 
 def approx_mau(
