@@ -13,11 +13,10 @@ from splitscope.plans.inputs import Dataset
 DEFAULT_FUNNEL = ("view", "click", "buy")
 
 
-def _exposed(ds: Dataset) -> DataFrame:
-    """Exposure rows with variation and the experiment interval."""
-    return exposure.assign(
-        exposure.exposures(ds.sessions, exposure.distinct_experiments(ds.experiments)), ds.assignments
-    )
+def _exposed(ds: Dataset, sessions: DataFrame | None = None) -> DataFrame:
+    """Exposure rows with variation and the experiment interval (distinct sessions by default)."""
+    sessions = ds.sessions if sessions is None else sessions
+    return exposure.assign(exposure.exposures(sessions, exposure.distinct_experiments(ds.experiments)), ds.assignments)
 
 
 def conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +28,9 @@ def variation_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_ratio_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.sample_ratio_mismatch(_exposed(Dataset(spark, data_dir)))
+    ds = Dataset(spark, data_dir)
+    # Users are counted distinct, so copied session rows need no deduplication first.
+    return analysis.sample_ratio_mismatch(_exposed(ds, ds.stored_sessions))
 
 
 def revenue_per_user_by_variation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,8 @@ def experiment_daily_cumulative(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def concurrent_experiment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.concurrent_experiment_overlap(_exposed(Dataset(spark, data_dir)))
+    ds = Dataset(spark, data_dir)
+    return analysis.concurrent_experiment_overlap(_exposed(ds, ds.stored_sessions))
 
 
 def variance_reduced_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +57,8 @@ def variance_reduced_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_funnel(spark: SparkSession, data_dir: str, steps: Sequence[str] = DEFAULT_FUNNEL) -> DataFrame:
     ds = Dataset(spark, data_dir)
-    return analysis.session_funnel(ds.sessions, ds.activities, steps)
+    # Each step keeps distinct (session, time) pairs, which absorbs copied activity rows.
+    return analysis.session_funnel(ds.sessions, ds.stored_activities, steps)
 
 
 def top_spenders(spark: SparkSession, data_dir: str, action: str = "buy") -> DataFrame:
