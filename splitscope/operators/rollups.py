@@ -8,8 +8,8 @@ session's hour.
 Plan shape: activities are summed per (session, action) *before* they meet the
 sessions, which defines the session-level count and collapses a load-probe
 session to a handful of rows before any join; exposure rows are pre-aggregated
-per user before the assignment join, so a hot user does not pile onto one task.
-Segments are exploded just before the final aggregate.
+per (user, hour, segment list) before the assignment join, so a hot user does not
+pile onto one task. Segments are exploded just before the final aggregate.
 """
 
 from __future__ import annotations
@@ -47,13 +47,12 @@ def hourly_session_stats(
     """
     if exposed is None:
         exposed = exposures(sessions, distinct_experiments(experiments))
-    per_user = (
-        exposed.select(*ASSIGNMENT_KEY, "environment", "hourNumber", F.explode("segments").alias("segment"))
-        .groupBy(*ASSIGNMENT_KEY, "environment", "hourNumber", "segment")
-        .agg(F.count("*").alias("_n"))
-    )
+    # Sessions of one user, hour and segment list collapse map-side before the shuffle;
+    # segments are exploded only after the assignment join, just before the final sum.
+    per_user = exposed.groupBy(*ASSIGNMENT_KEY, "environment", "hourNumber", "segments").agg(F.count("*").alias("_n"))
+    labelled = assign(per_user, assignments)
     stats = (
-        assign(per_user, assignments)
+        labelled.select(*[c for c in CELL if c != "segment"], "hourNumber", "_n", F.explode("segments").alias("segment"))
         .groupBy(*CELL, "hourNumber")
         .agg(F.sum("_n").cast("long").alias("count"))
     )
