@@ -353,3 +353,28 @@ def test_sequential_p_values_never_increase(spark, smoke_dir):
     rising = out.withColumn("_prev", prev).where(F.col("_prev").isNotNull() & (F.col("pValue") > F.col("_prev")))
     assert rising.count() == 0
     assert out.where((F.col("pValue") < 0) | (F.col("pValue") > 1)).count() == 0
+
+
+def test_conform_splits_every_row_once(spark, odd_dir):
+    from splitscope.operators import quality
+
+    stored = tables.stored_sessions(spark, odd_dir)
+    good, bad = quality.conform(stored, quality.session_rule())
+    assert good.count() + bad.count() == stored.count()
+    assert bad.where(F.col("rule").isNull()).count() == 0
+
+
+def test_ingest_appends_accepted_rows_by_day(spark, smoke_dir):
+    import os
+
+    from splitscope.operators import ingest
+
+    ds = Dataset(spark, smoke_dir)
+    accepted, _ = ingest.ingest_sessions(ds.session_requests)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stored = ingest_jobs.ingest_sessions(spark, smoke_dir)
+    assert stored.count() == accepted.count()
+    store.append(accepted.withColumn("dayNumber", F.floor(F.col("timestamp") / DAY_MS).cast("long")), f"{out}/sessions")
+    days = [d for d in os.listdir(f"{out}/sessions") if d.startswith("dayNumber=")]
+    expected = accepted.select(F.floor(F.col("timestamp") / DAY_MS)).distinct().count()
+    assert len(days) == expected
