@@ -39,6 +39,11 @@ def _midnight_flag(ts: str = "timestamp"):
     return (F.col(ts) - F.floor(F.col(ts) / DAY_MS) * DAY_MS) == 0
 
 
+def _check_days(first_day: int, last_day: int) -> None:
+    if first_day > last_day:
+        raise ValueError(f"first_day {first_day} is after last_day {last_day}")
+
+
 def mau_series(sessions: DataFrame, first_day: int, last_day: int, days: int = MAU_DAYS) -> DataFrame:
     """Exact MAU for every midnight ``T = d * 1 day``, ``first_day <= d <= last_day``, in one job.
 
@@ -49,6 +54,7 @@ def mau_series(sessions: DataFrame, first_day: int, last_day: int, days: int = M
     a running sum per project over the days gives the exact distinct count.
     Nothing is exploded per user and day.
     """
+    _check_days(first_day, last_day)
     d = F.floor(F.col("timestamp") / DAY_MS)
     spans = (
         sessions.select(
@@ -109,6 +115,7 @@ def approx_mau_series(sessions: DataFrame, first_day: int, last_day: int, lg_k:
     sketches of ``m - 30 .. m - 1`` and the midnight sketch of ``m``. Memory per
     row is the sketch size, independent of the user base.
     """
+    _check_days(first_day, last_day)
     d = F.floor(F.col("timestamp") / DAY_MS).cast("long")
     full = sessions.groupBy("projectId", d.alias("day")).agg(F.hll_sketch_agg("userId", lg_k).alias("sk"))
     mid = (
@@ -189,6 +196,7 @@ def performance_series(sessions: DataFrame, activities: DataFrame, first_day: in
     Each session and each activity is assigned to the one or two midnights whose
     window holds it; an activity counts on a date only with its session.
     """
+    _check_days(first_day, last_day)
     s = sessions.select(
         F.col("_id").alias("sessionId"), "projectId", F.explode(_one_day_windows(first_day, last_day)).alias("dayNumber")
     )
