@@ -9,11 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from splitscope import schemas
 from splitscope.operators import exposure, rollups
 from splitscope.plans.inputs import Dataset
 from splitscope.sources import store, tables
 
+REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("projectId", T.StringType()),
+        T.StructField("experimentName", T.StringType()),
+        T.StructField("environment", T.StringType()),
+        T.StructField("variations", schemas.REPORT_VARIATIONS),
+    ]
+)
+
 # Whole span of the stored data: 2 Feb 2026 00:00 to 29 Mar 2026 23:59:59.999 UTC.
 SPAN_START_MS = 1769990400000
 SPAN_END_MS = 1774828799999
@@ -128,10 +139,11 @@ def experiment_report(
     ds = Dataset(spark, data_dir)
     totals = stored_totals(ds)
     if project_id is None and experiment_name is None and environment is None:
-        chosen = busiest_experiment(totals) or ("", "", "")
+        chosen = busiest_experiment(totals)
+        if chosen is None:
+            # No exposure data at all: there is no experiment to report on.
+            return spark.createDataFrame([], REPORT_SCHEMA)
         project_id, experiment_name, environment = chosen
-        if project_id == "":
-            project_id = experiment_name = environment = "none"
     return rollups.experiment_report(totals, project_id, experiment_name, environment)
 
 
