@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from splitscope.llm import byte_pairs
 from splitscope.llm import exact_copies as copies
+from splitscope.llm import near_copies as similar
 from splitscope.llm import source_mix as mix
 
 
@@ -20,3 +22,13 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of the sources, weighted 5, 2 and 1 in turn, takes from each document."""
     return mix.source_mix(_table(spark, data_dir, "documents")).drop("copies")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles are at least 90% alike."""
+    return similar.near_copies(_table(spark, data_dir, "documents"), size=3, percent=90)
+
+
+def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Byte-pair tokens of every document, decoded again; ``vocabulary`` is a file's path."""
+    return byte_pairs.token_digests(_table(spark, data_dir, "documents"), byte_pairs.vocabulary_text(vocabulary))
