@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from splitscope.llm import byte_pairs
 from splitscope.llm import exact_copies as copies
 from splitscope.llm import near_copies as similar
+from splitscope.llm import quality_rules, toxic_spans
 from splitscope.llm import source_mix as mix
 
 
@@ -14,6 +16,34 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """Which of ``folds`` parts a document belongs to, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def _decided(scores: DataFrame, held_out: Column, *more: str) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), *more)
+
+
+def quality_ensemble(spark: SparkSession, data_dir: str) -> quality_rules.RuleEnsemble:
+    """Quality rules learned from the labelled documents outside the held-out fifth."""
+    labels = _table(spark, data_dir, "labels").where(_fold(5) != 0)
+    return quality_rules.fit_on_documents(_table(spark, data_dir, "documents"), labels, "quality")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document by rules over statistics of its text."""
+    scores = quality_rules.quality_scores(_table(spark, data_dir, "documents"), quality_ensemble(spark, data_dir))
+    return _decided(scores, _fold(5) == 0)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, with the spans that make it so."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels").where(_fold(4) != 2)
+    field = toxic_spans.fit_on_documents(docs, labels, "toxic")
+    return _decided(toxic_spans.toxicity(docs, field), _fold(4) == 2, "spans")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose texts are equal without white space, and which one stays."""
     return copies.exact_copies(_table(spark, data_dir, "documents"))
