@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from splitscope.llm import byte_pairs
 from splitscope.llm import exact_copies as copies
 from splitscope.llm import near_copies as similar
-from splitscope.llm import quality_rules, toxic_spans
+from splitscope.llm import quality_rules, repeated_passages, toxic_spans, vector_graph
 from splitscope.llm import source_mix as mix
 
 
@@ -62,3 +62,14 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Byte-pair tokens of every document, decoded again; ``vocabulary`` is a file's path."""
     return byte_pairs.token_digests(_table(spark, data_dir, "documents"), byte_pairs.vocabulary_text(vocabulary))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return vector_graph.nearest_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of each document without the passages of 50 bytes that earlier ones have."""
+    left = repeated_passages.repeated_passages(_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
