@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from splitscope.llm import byte_pairs
 from splitscope.llm import exact_copies as copies
 from splitscope.llm import near_copies as similar
-from splitscope.llm import quality_rules, repeated_passages, toxic_spans, vector_graph
+from splitscope.llm import language_model, quality_rules, repeated_passages, toxic_spans, vector_graph
 from splitscope.llm import source_mix as mix
 
 
@@ -73,3 +73,10 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of each document without the passages of 50 bytes that earlier ones have."""
     left = repeated_passages.repeated_passages(_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a word-pair model of six sevenths of them."""
+    docs, held_out = _table(spark, data_dir, "documents"), _fold(7) == 2
+    scores = language_model.language_model_scores(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

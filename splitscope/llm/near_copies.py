@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from splitscope.llm.components import components
 from splitscope.llm.set_signatures import Signatures
-from splitscope.llm.staging import documents, staged
+from splitscope.llm.staging import documents, small_side, staged
 from splitscope.llm.text_hashes import mixed, shingles, slices, words
 
 #: Shingles that one block of a cluster holds at most, on average.
@@ -173,9 +173,8 @@ def near_copies(
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     tasks = sized.join(staged(blocks, "cluster-blocks"), "component").select("id", "component", block.alias("block"), other)
-    members = texts.join(
-        staged(tasks.select("id", F.struct("component", F.least("block", "other"), F.greatest("block", "other")).alias("task")), "tasks"), "id"
-    )
+    task = F.struct("component", F.least("block", "other"), F.greatest("block", "other")).alias("task")
+    members = texts.join(small_side(staged(tasks.select("id", task), "tasks")), "id")
     links = staged(searched(members, size, percent), "links")
     joined = components(links).withColumnRenamed("node", "first")
     return (

@@ -31,3 +31,8 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     path = store.new_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(df: DataFrame, rows: int = 250_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``rows`` (narrow) rows, else as it is."""
+    return F.broadcast(df) if df.count() <= rows else df
