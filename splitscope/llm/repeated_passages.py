@@ -27,7 +27,7 @@ from splitscope.llm.text_hashes import Stretches, mixed, slices
 
 ANCHOR = 12
 #: Bytes of text whose pieces one shard sorts, on average.
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 8_000_000
 #: A longer text is cut into overlapping stretches of this many bytes to find its anchors.
 STRETCH = 4_000_000
 PLACE = np.uint64((1 << 23) - 1)
@@ -79,7 +79,7 @@ def dealt_pieces(docs: DataFrame, shards: int, width: int) -> DataFrame:
         owner = np.searchsorted(bounds, first, "right") - 1
         order = np.argsort(shard, kind="stable")
         cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-        press = zstandard.ZstdCompressor(level=1).compress
+        press = zstandard.ZstdCompressor(level=3).compress
         for k in np.flatnonzero(np.diff(cuts)):
             own = order[cuts[k] : cuts[k + 1]]
             sizes = last[own] - first[own] + width
@@ -107,11 +107,14 @@ def dealt_pieces(docs: DataFrame, shards: int, width: int) -> DataFrame:
     return docs.mapInArrow(run, "shard int, ids binary, places binary, sizes binary, letters binary")
 
 
-def repeated_windows(ids: np.ndarray, letters: np.ndarray, sizes: np.ndarray, anchor: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Windows that an earlier document has: the number of their piece, and their place in it."""
+def repeated_windows(
+    ids: np.ndarray, letters: np.ndarray, sizes: np.ndarray, name: np.ndarray, content: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Windows that an earlier document has: the number of their piece, and their place in it.
+
+    ``name`` and ``content`` are hashes of each piece's anchor and of all its bytes.
+    """
     starts = np.cumsum(sizes) - sizes
-    stretches = Stretches(letters)
-    name, content = stretches.hashes(starts + anchor, starts + anchor + ANCHOR), stretches.hashes(starts, starts + sizes)
     # Equal pieces: the earliest stands for all, and the others are repeated whole.
     order = np.lexsort((ids, content, name))
     fresh = np.concatenate([[True], (name[order][1:] != name[order][:-1]) | (content[order][1:] != content[order][:-1])])
@@ -128,7 +131,7 @@ def repeated_windows(ids: np.ndarray, letters: np.ndarray, sizes: np.ndarray, an
     found_piece, found_place = [], []
     if len(piece):
         # A part of the suffixes at a time, chosen by their anchor, as equal ones share it.
-        part = (mixed(name[piece]) % np.uint64(1 + len(piece) // 1_000_000)).astype(np.int64)
+        part = (mixed(name[piece]) % np.uint64(1 + len(piece) // 500_000)).astype(np.int64)
         for k in range(int(part.max()) + 1):
             some = np.flatnonzero(part == k)
             suffixes = np.lib.stride_tricks.sliding_window_view(letters, width)[starts[piece[some]] + place[some]]
@@ -168,9 +171,15 @@ def repeated_spans(pieces: DataFrame, width: int) -> DataFrame:
         ids = np.frombuffer(b"".join(open_("ids")), np.int64)
         places = np.concatenate([np.cumsum(np.frombuffer(x, np.int64)) for x in open_("places")])
         halves = [np.frombuffer(x, np.uint8).reshape(2, -1) for x in open_("sizes")]
-        sizes, anchor = np.concatenate(halves, axis=1).astype(np.int64)
-        letters = np.frombuffer(b"".join(open_("letters")), np.uint8)
-        piece, place = repeated_windows(ids, letters, sizes, anchor, width)
+        texts = open_("letters")
+        hashes = []
+        for text, (sizes, anchor) in zip(texts, halves):
+            ends, stretches = np.cumsum(sizes, dtype=np.int64), Stretches(np.frombuffer(text, np.uint8))
+            at = ends - sizes + anchor
+            hashes.append((stretches.hashes(at, at + ANCHOR), stretches.hashes(ends - sizes, ends)))
+        sizes = np.concatenate([h[0] for h in halves]).astype(np.int64)
+        name, content = (np.concatenate(x) for x in zip(*hashes))
+        piece, place = repeated_windows(ids, np.frombuffer(b"".join(texts), np.uint8), sizes, name, content, width)
         owner, start = ids[piece], places[piece] + place
         order = np.lexsort((start, owner))
         owner, start = owner[order], start[order]
