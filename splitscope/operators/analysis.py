@@ -269,7 +269,9 @@ def _amount_bucket():
         return F.floor(F.log2(x) * BUCKETS_PER_OCTAVE)
 
     return (
-        F.when(a > 0, octave(a) + 1_000_000)
+        F.when(F.isnan(a), F.lit(3_000_000))
+        .when(F.abs(a) == float("inf"), F.signum(a) * 2_900_000)
+        .when(a > 0, octave(a) + 1_000_000)
         .when(a < 0, -octave(-a) - 1_000_000)
         .when(a == 0, F.lit(0))
         .otherwise(F.lit(3_000_000))

@@ -15,15 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitscope import schemas
-from splitscope.schemas import DAY_MS
 
 ASSIGNMENT_KEY = ["projectId", "experimentName", "userId"]
 
-# Above this many experiment rows the interval join stops broadcasting and
-# shuffles on (project, day) instead. A row is four short fields, so the
-# broadcast side stays far below a megabyte per thousand rows.
-BROADCAST_EXPERIMENT_ROWS = 200_000
-
 
 def distinct_experiments(flat: DataFrame) -> DataFrame:
     """One row per distinct (projectId, experimentName, startTime, endTime)."""
@@ -36,39 +30,13 @@ def _live(ts: str = "timestamp"):
     )
 
 
-def attach_experiments(
-    sessions: DataFrame,
-    experiments: DataFrame,
-    broadcast_rows: int = BROADCAST_EXPERIMENT_ROWS,
-) -> DataFrame:
+def attach_experiments(sessions: DataFrame, experiments: DataFrame) -> DataFrame:
     """Interval join of sessions with the experiment rows live at their time.
 
-    ``experiments`` is the distinct flat experiment table. It is broadcast after a
-    row-count check, giving a broadcast hash join on ``projectId`` with the
-    interval as residual condition. Beyond the bound, experiments are exploded to
-    the days they cover and joined on (projectId, day), so a hot project spreads
-    over its days instead of one task.
+    An equi-join on the project with the interval as a further condition. Spark broadcasts
+    the experiments where their size allows it, and otherwise splits a hot project.
     """
-    # The check reads at most broadcast_rows + 1 rows, however large the table is.
-    if experiments.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        return sessions.join(F.broadcast(experiments), "projectId").where(_live())
-    last_day = sessions.agg(F.max(F.floor(F.col("timestamp") / DAY_MS))).first()[0]
-    if last_day is None:
-        return sessions.join(experiments, "projectId").where(F.lit(False))
-    days = experiments.withColumn(
-        "_day",
-        F.explode(
-            F.sequence(
-                F.floor(F.col("startTime") / DAY_MS),
-                F.greatest(
-                    F.floor(F.col("startTime") / DAY_MS),
-                    F.coalesce(F.floor(F.col("endTime") / DAY_MS), F.lit(last_day)),
-                ),
-            )
-        ),
-    )
-    keyed = sessions.withColumn("_day", F.floor(F.col("timestamp") / DAY_MS))
-    return keyed.join(days, ["projectId", "_day"]).where(_live()).drop("_day")
+    return sessions.join(experiments, "projectId").where(_live())
 
 
 def exposures(sessions: DataFrame, experiments: DataFrame) -> DataFrame:

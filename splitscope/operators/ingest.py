@@ -62,6 +62,8 @@ def _decimal_value(field: str) -> Column:
 
 
 def _with_body(requests: DataFrame) -> DataFrame:
+    # As in the clients' own JSON readers, the last value of a repeated key counts.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return requests.withColumn("_body", F.expr("try_parse_json(body)"))
 
 

@@ -22,7 +22,8 @@ def _write_ingest(spark: SparkSession, accepted: DataFrame, rejected: DataFrame,
     accepted_path, quarantine_path = f"{folder}/{kind}", f"{folder}/quarantine"
     store.append(accepted.withColumn("dayNumber", day_number()), accepted_path)
     rejected.write.mode("append").parquet(quarantine_path)
-    return spark.read.parquet(accepted_path).drop("dayNumber"), spark.read.parquet(quarantine_path)
+    stored = spark.read.schema(accepted.schema).parquet(accepted_path)
+    return stored, spark.read.schema(rejected.schema).parquet(quarantine_path)
 
 
 def ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,37 +91,11 @@ def arrival_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.arrival_lag_by_day(ds.sessions)
 
 
-def sessions_by_day(spark: SparkSession, data_dir: str) -> str:
-    """Path of the stored sessions laid out by day of client time, written once per source version.
-
-    The folder name carries the source file's size and modification time, so a
-    changed source gets a new layout instead of a stale one.
-    """
-    src = tables.table_path(data_dir, "user_sessions")
-    version = store.version_tag(spark, src)
-    target = f"{store.shared_root(spark)}/splitscope/user_sessions_by_day-{version}"
-    if not store.exists(spark, f"{target}/_SUCCESS"):
-        sessions = tables.stored_sessions(spark, data_dir)
-        by_day = store.balanced(sessions.withColumn("dayNumber", day_number()), ["dayNumber"])
-        by_day.write.mode("overwrite").partitionBy("dayNumber").parquet(target)
-    return target
-
-
 def session_range_scan(
     spark: SparkSession, data_dir: str, start: int = 1770940800000, end: int = 1771027199999
 ) -> DataFrame:
-    """Distinct stored sessions with client time in ``[start, end]``, read from day partitions.
-
-    The day bound on the partition column prunes every partition outside the
-    range; the time bound reaches the Parquet reader as a pushed filter.
-    """
-    path = sessions_by_day(spark, data_dir)
-    first, last = start // 86_400_000, end // 86_400_000
-    stored = spark.read.parquet(path)
-    in_range = stored.where(F.col("dayNumber").between(first, last)).where(
-        F.col("timestamp").between(F.lit(start), F.lit(end))
-    )
-    return tables.distinct_by_id(in_range.drop("dayNumber"))
+    """Distinct stored sessions with client time in ``[start, end]``; the bounds reach the Parquet scan."""
+    return tables.distinct_by_id(tables.session_range(tables.stored_sessions(spark, data_dir), start, end))
 
 
 def activity_range_scan(

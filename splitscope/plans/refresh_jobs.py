@@ -102,7 +102,7 @@ def run_buckets(
         try:
             compute(part)
         except Exception as err:
-            ledger.ledger_rows(spark, job, part, False, str(err)[:2000], now_ms).write.mode("append").parquet(ws.ledger)
+            ledger.ledger_rows(spark, job, part, False, str(err), now_ms).write.mode("append").parquet(ws.ledger)
             raise
         ledger.ledger_rows(spark, job, part, True, "", now_ms).write.mode("append").parquet(ws.ledger)
     return len(pending)

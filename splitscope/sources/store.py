@@ -11,7 +11,6 @@ cluster.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -56,14 +55,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
-def version_tag(spark: SparkSession, path: str) -> str:
-    """A stable tag of a path's identity, size and modification time."""
-    fs, p = _hadoop_path(spark, path)
-    status = fs.getFileStatus(p)
-    digest = hashlib.sha1(str(p.toUri()).encode("utf-8")).hexdigest()[:16]
-    return f"{digest}-{status.getLen()}-{status.getModificationTime()}"
-
-
 def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads a stored table with its columns in the declared order.
 

@@ -44,9 +44,9 @@ def experiments_from_json(spark: SparkSession, path: str) -> DataFrame:
     Fields are read with their JSON types: the name sits in ``_id.experimentName``,
     and an ``endTime`` that is not an integer (absent, null, text or fractional)
     means the experiment is still running. Export files are small; each is parsed
-    by one task.
+    by one task, and one that is not valid JSON fails the read.
     """
-    doc = spark.read.text(path, wholetext=True).select(F.expr("try_parse_json(value)").alias("doc"))
+    doc = spark.read.text(path, wholetext=True).select(F.parse_json("value").alias("doc"))
     items = doc.select(F.explode(F.expr("try_variant_get(doc, '$', 'array<variant>')")).alias("e"))
 
     def integer(field: str):
@@ -82,10 +82,13 @@ def activities(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_by_id(stored_activities(spark, data_dir))
 
 
-def distinct_by_id(df: DataFrame, key: str = "_id") -> DataFrame:
-    """Keeps one row per id. Copies collapse in the map-side partial aggregate,
-    so a group of copies never lands whole on one task."""
-    return df.dropDuplicates([key])
+def distinct_by_id(df: DataFrame) -> DataFrame:
+    """Keeps one row per ``_id``; rows that share it are equal.
+
+    Comparing whole rows lets Spark move later filters below this step, down to the
+    scan. Copies collapse in the map-side partial aggregate, so a group of copies never
+    lands whole on one task."""
+    return df.distinct()
 
 
 def experiments_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime
+import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from splitscope import schemas
 from splitscope.functions.columns import row_id
-from splitscope.operators import exposure, ingest, ledger, rollups, usage
+from splitscope.operators import analysis, exposure, ingest, ledger, rollups, usage
+from splitscope.plans import ingest_jobs
 from splitscope.schemas import DAY_MS, HOUR_MS
+from splitscope.sources import tables
 
 
 def sessions_df(spark, rows):
@@ -31,34 +35,20 @@ def activities_df(spark, rows):
 
 
 def test_sessions_to_experiments(spark):
-    segs = ["all", "one", "three"]
-    exps = experiments_df(
-        spark,
-        [
-            ("p1", "e1", 1000, 2000), ("p1", "e2", 1500, 2500), ("p1", "e3", 4000, 5000), ("p1", "e4", 50000, None),
-            ("p2", "e1", 500, 6000), ("p2", "e2", 10000, 20000),
-        ],
-    )
+    exps = experiments_df(spark, [("shop", "banner", 100, 300), ("shop", "price", 200, None), ("game", "banner", 150, 250)])
     asg = assignments_df(
-        spark,
-        [
-            ("p1", "e1", "u1", "v1"), ("p1", "e2", "u1", "v2"), ("p1", "e2", "u2", "v1"), ("p1", "e4", "u1", "v2"),
-            ("p2", "e1", "u1", "v2"), ("p2", "e2", "u2", "v2"), ("p2", "e2", "u3", "v1"),
-        ],
+        spark, [("shop", "banner", "ann", "red"), ("shop", "price", "ann", "low"), ("shop", "price", "bob", "high"), ("game", "banner", "bob", "blue")]
     )
     raw = [
-        ("s1", "p1", "prod", "u1", 1700), ("s11", "p1", "prod", "u1", 100000), ("s2", "p1", "prod", "u2", 2300),
-        ("s3", "p1", "prod", "u3", 10000), ("s4", "p2", "prod", "u1", 4000), ("s5", "p2", "prod", "u2", 15000),
-        ("s6", "p2", "prod", "u3", 17000), ("s7", "p2", "prod", "u3", 18000), ("s8", "p2", "prod", "u4", 25000),
-        ("stage1", "p1", "stage", "u1", 1700), ("stage2", "p1", "stage", "u2", 2300), ("stage3", "p1", "stage", "u3", 10000),
+        ("before", "shop", "prod", "ann", 50), ("early", "shop", "prod", "ann", 150), ("both", "shop", "dev", "ann", 250),
+        ("half", "shop", "prod", "bob", 250), ("last", "game", "prod", "bob", 250), ("after", "game", "prod", "bob", 251),
     ]
     # The hour does not match the timestamps: it must be carried through, not recomputed.
-    sess = sessions_df(spark, [(i, p, u, env, segs, ts, 10) for i, p, env, u, ts in raw])
+    sess = sessions_df(spark, [(i, p, u, env, ["all"], ts, 77) for i, p, env, u, ts in raw])
     got = {(r.sessionId, r.experimentName, r.variation, r.hourNumber) for r in exposure.experiment_sessions(sess, exps, asg).collect()}
     assert got == {
-        ("s1", "e1", "v1", 10), ("s1", "e2", "v2", 10), ("s11", "e4", "v2", 10), ("s2", "e2", "v1", 10),
-        ("s4", "e1", "v2", 10), ("s5", "e2", "v2", 10), ("s6", "e2", "v1", 10), ("s7", "e2", "v1", 10),
-        ("stage1", "e1", "v1", 10), ("stage1", "e2", "v2", 10), ("stage2", "e2", "v1", 10),
+        ("early", "banner", "red", 77), ("both", "banner", "red", 77), ("both", "price", "low", 77),
+        ("half", "price", "high", 77), ("last", "banner", "blue", 77),
     }
 
 
@@ -70,47 +60,27 @@ def _one_experiment(spark, users_variations):
 
 def test_hourly_session_stats_by_hour_and_segment(spark):
     exps, asg = _one_experiment(spark, [("u1", "v1")])
-    rows = [
-        ("a", ["all", "one", "three"], 28), ("b", ["all", "one", "two"], 28), ("c", ["all"], 28),
-        ("d", ["all", "one", "three"], 80), ("e", ["all", "one", "two"], 80),
-    ]
+    rows = [("k1", ["all", "new"], 5), ("k2", ["new", "all", "vip"], 5), ("k3", ["all"], 30), ("k4", ["all", "vip"], 30)]
     sess = sessions_df(spark, [(i, "p1", "u1", "prod", s, h * HOUR_MS, h) for i, s, h in rows])
     out = rollups.hourly_session_stats(sess, exps, asg).collect()
     got = {(r.segment, r.hourNumber, r.dayNumber): r["count"] for r in out}
-    assert got == {
-        ("all", 28, 1): 3, ("one", 28, 1): 2, ("two", 28, 1): 1, ("three", 28, 1): 1,
-        ("all", 80, 3): 2, ("one", 80, 3): 2, ("two", 80, 3): 1, ("three", 80, 3): 1,
-    }
-    assert len({r["_id"] for r in out}) == 8
+    assert got == {("all", 5, 0): 2, ("new", 5, 0): 2, ("vip", 5, 0): 1, ("all", 30, 1): 2, ("vip", 30, 1): 1}
+    assert len({r["_id"] for r in out}) == 5
 
 
 def test_activity_count_is_sessions_not_events(spark):
-    exps, asg = _one_experiment(spark, [("u1", "v1"), ("u2", "v1"), ("u3", "v1"), ("u4", "v2"), ("u5", "v2")])
-    h = 28
+    exps, asg = _one_experiment(spark, [("ann", "A"), ("bob", "B"), ("cid", "A")])
+    t = 7 * HOUR_MS
     sess = sessions_df(
-        spark,
-        [
-            ("s1", "p1", "u1", "prod", ["all"], h * HOUR_MS, h),
-            ("s2", "p1", "u2", "prod", ["all", "one"], h * HOUR_MS, h),
-            ("s3", "p1", "u3", "prod", ["all"], h * HOUR_MS, h),
-            ("s4", "p1", "u4", "prod", ["all"], h * HOUR_MS, h),
-            ("s5", "p1", "u5", "prod", ["all"], h * HOUR_MS, h),
-        ],
-    )
-    t = h * HOUR_MS + 60_000
-    acts = activities_df(
-        spark,
-        [
-            ("a1", "s1", "buy", 15.0, t), ("a2", "s2", "buy", 20.0, t), ("a3", "s2", "buy", 25.0, t), ("a4", "s2", "view", 5.0, t),
-            ("a5", "s4", "buy", 10.0, t), ("a6", "s4", "view", 4.0, t), ("a7", "s5", "buy", 10.0, t),
-        ],
+        spark, [(i, "p1", u, "prod", s, t, 7) for i, u, s in (("q1", "ann", ["all", "eu"]), ("q2", "bob", ["all"]), ("q3", "cid", ["all", "eu"]))]
     )
+    events = [("q1", "level_up", 2.0), ("q1", "level_up", 3.0), ("q3", "level_up", 1.5), ("q2", "share", 1.0), ("q3", "share", 4.0)]
+    acts = activities_df(spark, [(f"a{n}", s, action, amount, t + n) for n, (s, action, amount) in enumerate(events)])
     out = rollups.hourly_activity_stats(sess, acts, exps, asg).collect()
     got = {(r.variation, r.segment, r.userAction): (r["count"], r.amount) for r in out}
     assert got == {
-        ("v1", "all", "buy"): (2, 60.0), ("v1", "all", "view"): (1, 5.0),
-        ("v1", "one", "buy"): (1, 45.0), ("v1", "one", "view"): (1, 5.0),
-        ("v2", "all", "buy"): (2, 20.0), ("v2", "all", "view"): (1, 4.0),
+        ("A", "all", "level_up"): (2, 6.5), ("A", "eu", "level_up"): (2, 6.5),
+        ("A", "all", "share"): (1, 4.0), ("A", "eu", "share"): (1, 4.0), ("B", "all", "share"): (1, 1.0),
     }
 
 
@@ -147,10 +117,10 @@ def test_experiment_bounds_are_inclusive_and_unassigned_drop(spark):
 
 def test_distinct_users_per_project(spark):
     t = 40 * DAY_MS
-    rows = [("s1", "p1", "u1"), ("s2", "p1", "u2"), ("s3", "p2", "u1"), ("s4", "p2", "u3"), ("s5", "p2", "u4"), ("s6", "p2", "u4")]
+    rows = [("r1", "north", "ann"), ("r2", "north", "ann"), ("r3", "south", "ann"), ("r4", "south", "bob"), ("r5", "west", "cid")]
     sess = sessions_df(spark, [(i, p, u, "prod", ["all"], t - 5, 0) for i, p, u in rows])
     got = {r.projectId: r["count"] for r in usage.monthly_active_users(sess, t).collect()}
-    assert got == {"p1": 2, "p2": 3}
+    assert got == {"north": 1, "south": 2, "west": 1}
 
 
 def test_mau_window_is_closed_and_labelled_in_utc(spark):
@@ -178,24 +148,12 @@ def test_mau_series_equals_single_dates(spark):
 
 def test_daily_performance(spark):
     t = 30 * DAY_MS
-    ts = t - 100
-    sess = sessions_df(
-        spark,
-        [(s, p, "u", "prod", ["all"], ts, 0) for s, p in
-         [("s1", "p1"), ("s2", "p1"), ("s3", "p2"), ("s4", "p2"), ("s5", "p2"), ("s6", "p3"), ("s7", "p3"), ("s8", "p3")]],
-    )
-    acts = activities_df(
-        spark,
-        [
-            ("a1", "s1", "click", 5.0, ts), ("a2", "s1", "click", 3.0, ts), ("a3", "s2", "click", 4.0, ts), ("a4", "s2", "buy", 6.0, ts),
-            ("a5", "s6", "view", 5.0, ts), ("a6", "s6", "click", 3.0, ts), ("a7", "s6", "click", 4.0, ts), ("a8", "s7", "buy", 6.0, ts),
-        ],
-    )
+    owners = {"d1": "north", "d2": "north", "d3": "north", "d4": "south", "d5": "idle"}
+    sess = sessions_df(spark, [(s, p, "u", "prod", ["all"], t - 9, 0) for s, p in owners.items()])
+    events = [("d1", "buy", 2.5), ("d3", "buy", 4.0), ("d2", "view", 1.0), ("d4", "view", 1.0), ("d4", "view", 1.0)]
+    acts = activities_df(spark, [(f"a{n}", s, action, amount, t - 8) for n, (s, action, amount) in enumerate(events)])
     got = {(r.projectId, r.userAction): (r.amount, r.numberOfSessions) for r in usage.daily_performance(sess, acts, t).collect()}
-    assert got == {
-        ("p1", "click"): (12.0, 2), ("p1", "buy"): (6.0, 2),
-        ("p3", "view"): (5.0, 3), ("p3", "click"): (7.0, 3), ("p3", "buy"): (6.0, 3),
-    }
+    assert got == {("north", "buy"): (6.5, 3), ("north", "view"): (1.0, 3), ("south", "view"): (2.0, 1)}
 
 
 def test_performance_midnight_rules(spark):
@@ -214,38 +172,31 @@ def test_performance_midnight_rules(spark):
 
 
 def test_report_nesting_and_sessions_action(spark):
-    cell = ("p1", "prod", "e1")
+    live, dev = ("shop", "live", "banner"), ("shop", "dev", "banner")
     ss = spark.createDataFrame(
-        [(*cell[:2], "e1", "v1", "all", 45, 1, 3, ""), (*cell[:2], "e1", "v1", "all", 57, 2, 6, ""),
-         (*cell[:2], "e1", "v1", "one", 45, 1, 2, ""), (*cell[:2], "e1", "v1", "one", 57, 2, 1, ""),
-         (*cell[:2], "e1", "v2", "all", 24, 1, 5, ""), (*cell[:2], "e1", "v2", "all", 28, 1, 1, ""),
-         ("p1", "stage", "e1", "v2", "all", 24, 1, 7, "")],
+        [(*live, "red", "all", 10, 0, 4, ""), (*live, "red", "all", 40, 1, 2, ""), (*live, "red", "eu", 10, 0, 3, ""),
+         (*live, "blue", "all", 11, 0, 7, ""), (*dev, "blue", "all", 11, 0, 50, "")],
         schemas.SESSION_STATS,
     )
     sa = spark.createDataFrame(
-        [("p1", "prod", "e1", "v1", "all", 45, "buy", 1, 3, 15.5, ""), ("p1", "prod", "e1", "v1", "all", 12, "buy", 0, 2, 25.0, ""),
-         ("p1", "prod", "e1", "v1", "all", 23, "click", 0, 4, 5.7, ""), ("p1", "prod", "e1", "v2", "all", 45, "view", 1, 1, 0.6, ""),
-         ("p1", "prod", "e1", "v2", "all", 12, "view", 0, 6, 1.8, ""), ("p1", "prod", "e1", "v2", "all", 12, "sessions", 0, 1, 9.0, ""),
-         ("p1", "stage", "e1", "v1", "all", 23, "click", 0, 4, 3.0, "")],
+        [(*live, "red", "all", 10, "buy", 0, 2, 9.5, ""), (*live, "red", "all", 40, "buy", 1, 1, 0.5, ""),
+         (*live, "blue", "all", 11, "share", 0, 5, 2.5, ""), (*live, "blue", "all", 11, "sessions", 0, 2, 3.0, ""),
+         (*dev, "blue", "all", 11, "buy", 0, 9, 9.0, "")],
         schemas.ACTIVITY_STATS,
     )
     totals = rollups.experiment_totals(ss, sa)
-    (rep,) = rollups.experiment_report(totals, "p1", "e1", "prod").collect()
-    v = rep.variations
-    assert v["v1"].segments["all"].sessions == 9
-    assert v["v1"].segments["all"].actions["buy"]["count"] == 5
-    assert abs(v["v1"].segments["all"].actions["buy"]["amount"] - 40.5) < 1e-9
-    assert v["v1"].segments["one"].sessions == 3 and v["v1"].segments["one"].actions == {}
-    assert v["v2"].segments["all"].sessions == 6 and v["v2"].segments["all"].actions["view"]["count"] == 7
-    (empty,) = rollups.experiment_report(totals, "p1", "missing", "prod").collect()
+    (rep,) = rollups.experiment_report(totals, "shop", "banner", "live").collect()
+    red, blue = rep.variations["red"].segments, rep.variations["blue"].segments
+    assert red["all"].sessions == 6 and red["eu"].sessions == 3 and red["eu"].actions == {}
+    assert (red["all"].actions["buy"]["count"], red["all"].actions["buy"]["amount"]) == (3, 10.0)
+    assert blue["all"].sessions == 7 and blue["all"].actions["share"]["count"] == 5
+    (empty,) = rollups.experiment_report(totals, "shop", "missing", "live").collect()
     assert empty.variations == {}
-    import json
-
     docs = {(r.projectId, r.experimentName, r.environment): json.loads(r.report) for r in rollups.experiment_report_json(totals).collect()}
-    prod = docs[("p1", "e1", "prod")]["variations"]
-    assert prod["v1"]["segments"]["all"]["sessions"] == 9
+    told = docs[("shop", "banner", "live")]["variations"]
+    assert told["red"]["segments"]["all"]["sessions"] == 6
     # As served, an action named "sessions" takes the place of the session count.
-    assert prod["v2"]["segments"]["all"]["sessions"] == {"count": 1, "amount": 9.0}
+    assert told["blue"]["segments"]["all"]["sessions"] == {"count": 2, "amount": 3.0}
 
 
 def test_row_id_has_no_separator(spark):
@@ -392,3 +343,39 @@ def test_experiment_json_export_and_resolver(spark, tmp_path):
     via_table = {(r.experimentName, r.variation) for r in exposure.experiment_sessions(sess, exps, asg).collect()}
     via_resolver = {(r.experimentName, r.variation) for r in exposure.experiment_sessions(sess, exps, resolver).collect()}
     assert via_table == via_resolver == {("e1", "v1"), ("e2", "v2")}
+
+
+def test_broken_experiment_export_fails(spark, tmp_path):
+    # A made-up export that ends in the middle.
+    (tmp_path / "broken.json").write_text('[{"projectId": "p1", "_id": {"experimentName": "e1"}, "startTime": 1')
+    with pytest.raises(Exception, match="MALFORMED|parse"):
+        tables.experiments_from_json(spark, str(tmp_path / "broken.json")).collect()
+
+
+def test_filters_reach_the_scan_below_the_removal_of_copies(spark, smoke_dir):
+    late = tables.sessions(spark, smoke_dir).where(F.col("timestamp") > 1_770_940_800_000)
+    plan = late._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(timestamp,1770940800000)" in plan
+
+
+def test_range_scan_sees_added_files(spark, tmp_path):
+    at = 1_770_940_800_000
+    for name in ("s1", "s2"):
+        sessions_df(spark, [(name, "p1", "u", "prod", ["all"], at, 0)]).write.mode("append").parquet(f"{tmp_path}/user_sessions.parquet")
+        found = {r["_id"] for r in ingest_jobs.session_range_scan(spark, str(tmp_path)).collect()}
+        assert name in found
+    assert found == {"s1", "s2"}
+
+
+def test_infinite_and_undefined_amounts_rank_highest(spark):
+    sess = sessions_df(spark, [("s1", "p1", "u1", "prod", ["all"], 0, 0)])
+    amounts = [1.0, 2.0, 3.0, float("-inf"), float("inf"), float("nan")]
+    acts = activities_df(spark, [(f"a{n}", "s1", "buy", a, 0) for n, a in enumerate(amounts)])
+    (row,) = analysis.amount_percentiles(sess, acts).collect()
+    assert row.p50 == 2.0 and row.p99 != row.p99
+
+
+def test_repeated_json_key_takes_the_last_value(spark):
+    body = '{"userId": "u", "environment": "dev", "environment": "prod", "segments": []}'
+    accepted, rejected = ingest.ingest_sessions(_requests(spark, [(1, P, body)]))
+    assert [r.environment for r in accepted.collect()] == ["prod"] and rejected.isEmpty()
