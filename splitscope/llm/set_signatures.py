@@ -44,7 +44,8 @@ class Signatures:
         """
         top = self.starts[size_class + 1] - 1
         differ = 2 * top * (100 - self.percent) // (100 + self.percent)
-        spare = 1 + differ // 200 if differ else 0
+        likely_empty = differ * np.exp(-self.starts[size_class] / (differ + 1))
+        spare = 1 + int(np.ceil(2.5 * likely_empty)) if differ else 0
         return differ + 1 + spare, spare
 
     def of(self, elements: np.ndarray) -> np.ndarray:
