@@ -134,6 +134,10 @@ def quality_scores(docs: DataFrame, ensemble: RuleEnsemble, id_col: str = "doc_i
 
 
 def good_documents(docs: DataFrame, ensemble: RuleEnsemble, least: float = 0.3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that score ``least`` or more, all columns unchanged."""
-    rejected = quality_scores(docs, ensemble, id_col, text_col).where(F.col("score") < least).select(id_col)
-    return docs.join(staged(rejected, "rejected-documents"), id_col, "left_anti").select(*docs.columns)
+    """The documents that score ``least`` or more, all columns unchanged.
+
+    Scores are written before they are compared: a filter straight on them would work out
+    the statistics of a text anew for every rule.
+    """
+    scores = staged(quality_scores(docs, ensemble, id_col, text_col), "document-scores")
+    return docs.join(scores.where(F.col("score") < least).select(id_col), id_col, "left_anti").select(*docs.columns)
