@@ -29,10 +29,32 @@ ANCHOR = 12
 #: Bytes of text whose pieces one shard sorts, on average.
 SHARD_BYTES = 8_000_000
 #: A longer text is cut into overlapping stretches of this many bytes to find its anchors.
-STRETCH = 4_000_000
+STRETCH = 2_000_000
+#: Bytes of sample text that compression refers to.
+SAMPLE_BYTES = 110_000
 PLACE = np.uint64((1 << 23) - 1)
 
 
+class Packer:
+    """Compresses many small runs of bytes by reference to a sample of similar text.
+
+    A packet for one shard is short, and the more shards there are the shorter it gets;
+    alone it would hardly shrink. The sample changes only the size of what is moved.
+    """
+
+    def __init__(self, sample: bytes):
+        words = zstandard.ZstdCompressionDict(sample.ljust(64), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        words.precompute_compress(level=3)
+        self.pack = zstandard.ZstdCompressor(level=3, dict_data=words).compress
+        self.unpack = zstandard.ZstdDecompressor(dict_data=words).decompress
+
+
+def sample_text(texts: DataFrame) -> bytes:
+    """The beginnings of a few texts, for :class:`Packer`."""
+    some = texts.select(F.substring("text", 1, 2000)).limit(SAMPLE_BYTES // 2000).collect()
+    return "".join(row[0] for row in some).encode()[:SAMPLE_BYTES]
+
+
 def window_runs(letters: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First and last window of every run with one anchor, and the place of the anchor.
 
@@ -68,10 +90,10 @@ def gathered(letters: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.n
     return letters[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
 
 
-def dealt_pieces(docs: DataFrame, shards: int, width: int) -> DataFrame:
+def dealt_pieces(docs: DataFrame, shards: int, width: int, sample: bytes = b"") -> DataFrame:
     """The pieces of all texts by shard, packed and compressed."""
 
-    def packed(ids: np.ndarray, letters: np.ndarray, bounds: np.ndarray, before: int) -> Iterator[dict]:
+    def packed(ids: np.ndarray, letters: np.ndarray, bounds: np.ndarray, before: int, words: Packer) -> Iterator[dict]:
         first, last, anchor = window_runs(letters, bounds, width)
         if not len(first):
             return
@@ -89,17 +111,18 @@ def dealt_pieces(docs: DataFrame, shards: int, width: int) -> DataFrame:
                 "ids": press(ids[owner[own]].tobytes()),
                 "places": press(np.diff(place, prepend=0).tobytes()),
                 "sizes": press(sizes.astype(np.uint8).tobytes() + (anchor[own] - first[own]).astype(np.uint8).tobytes()),
-                "letters": press(gathered(letters, first[own], sizes).tobytes()),
+                "letters": words.pack(gathered(letters, first[own], sizes).tobytes()),
             }
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Packer(sample)
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for a, b, letters, bounds in slices(batch.column(1)):
                 for start in range(0, max(1, len(letters)), STRETCH):
                     part = letters[start : start + STRETCH + width - 1]
                     whole = bounds if len(letters) <= STRETCH else np.array([0, len(part)])
-                    rows = list(packed(ids[a:b], part if len(letters) > STRETCH else letters, whole, start))
+                    rows = list(packed(ids[a:b], part if len(letters) > STRETCH else letters, whole, start, words))
                     if rows:
                         yield pa.RecordBatch.from_pylist(rows, schema=kind)
 
@@ -126,12 +149,12 @@ def repeated_windows(
     shared = np.repeat(np.diff(np.append(np.flatnonzero(group), len(alone))) > 1, np.diff(np.append(np.flatnonzero(group), len(alone))))
     left = alone[shared]
     counts = sizes[left] - width + 1
-    piece = np.repeat(left, counts)
-    place = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
+    piece = np.repeat(left.astype(np.int32), counts)
+    place = np.arange(len(piece), dtype=np.int32) - np.repeat((np.cumsum(counts) - counts).astype(np.int32), counts)
     found_piece, found_place = [], []
     if len(piece):
         # A part of the suffixes at a time, chosen by their anchor, as equal ones share it.
-        part = (mixed(name[piece]) % np.uint64(1 + len(piece) // 500_000)).astype(np.int64)
+        part = np.repeat((mixed(name[left]) % np.uint64(1 + len(piece) // 500_000)).astype(np.int32), counts)
         for k in range(int(part.max()) + 1):
             some = np.flatnonzero(part == k)
             suffixes = np.lib.stride_tricks.sliding_window_view(letters, width)[starts[piece[some]] + place[some]]
@@ -163,15 +186,16 @@ def repeated_windows(
     return np.concatenate(found_piece).astype(np.int64), np.concatenate(found_place).astype(np.int64)
 
 
-def repeated_spans(pieces: DataFrame, width: int) -> DataFrame:
+def repeated_spans(pieces: DataFrame, width: int, sample: bytes = b"") -> DataFrame:
     """Per document and shard, where repeated bytes start and end."""
 
     def run(table: pa.Table) -> pa.Table:
+        words = Packer(sample)
         open_ = lambda name: [zstandard.ZstdDecompressor().decompress(x) for x in table[name].to_pylist()]
         ids = np.frombuffer(b"".join(open_("ids")), np.int64)
         places = np.concatenate([np.cumsum(np.frombuffer(x, np.int64)) for x in open_("places")])
         halves = [np.frombuffer(x, np.uint8).reshape(2, -1) for x in open_("sizes")]
-        texts = open_("letters")
+        texts = [words.unpack(x) for x in table["letters"].to_pylist()]
         hashes = []
         for text, (sizes, anchor) in zip(texts, halves):
             ends, stretches = np.cumsum(sizes, dtype=np.int64), Stretches(np.frombuffer(text, np.uint8))
@@ -201,14 +225,23 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = documents(docs, id_col, text_col).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 + total // shard_bytes
-    spans = staged(repeated_spans(dealt_pieces(texts, shards, width), width), "repeated-spans")
+    sample = sample_text(texts)
+    spans = staged(repeated_spans(dealt_pieces(texts, shards, width, sample), width, sample), "repeated-spans")
     gathered_spans = spans.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Packer(sample)
+        for batch in batches:
+            small = pa.array([words.pack(text.as_buffer()) if text.as_buffer() else b"" for text in batch.column(1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), small], ["id", "text"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Packer(sample)
         for batch in batches:
             rows = []
             for text, spans in zip(batch.column(1), batch.column(2).to_pylist()):
-                letters, kept, at, runs, removed = text.as_buffer().to_pybytes(), [], 0, 0, 0
+                letters, kept, at, runs, removed = text.as_py(), [], 0, 0, 0
+                letters = words.unpack(letters) if letters else b""
                 for span in spans or []:
                     if span["start"] > at or not runs:
                         kept.append(letters[at : span["start"]])
@@ -221,6 +254,6 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             columns = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], [id_col, "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = texts.join(gathered_spans, "id", "left").select("id", "text", "spans")
+    joined = texts.mapInArrow(packed, "id long, text binary").join(gathered_spans, "id", "left").select("id", "text", "spans")
     counts = [T.StructField(n, T.LongType()) for n in (id_col, "n_bytes", "n_removed", "n_spans")]
     return joined.mapInArrow(run, T.StructType([*counts, T.StructField("kept", T.BinaryType())]))
