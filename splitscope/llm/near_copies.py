@@ -160,8 +160,8 @@ def near_copies(
         "set-classes",
     )
     several = classes.where("copies > 1").select("digest", "n_shingles", "first")
-    # The first document of each class stands for it.
-    own = sets.join(several, ["digest", "n_shingles"], "left").where("n_shingles > 0 and (first is null or first = id)")
+    # The first document of each class stands for it. The sets carry their signatures, so they stay in place if they can.
+    own = sets.join(small_side(several), ["digest", "n_shingles"], "left").where("n_shingles > 0 and (first is null or first = id)")
     signed = own.select("id", F.explode("signatures").alias("signature"))
     shared = staged(
         signed.groupBy("signature").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n"), "shared-signatures"
