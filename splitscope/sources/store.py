@@ -125,8 +125,8 @@ def upsert(
     fresh_path = f"{path.rstrip('/')}-new-{token}"
     balanced(new_rows.select(*columns), [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(fresh_path)
     fresh = read(spark, fresh_path, schema)
-    touched = fresh.select(partition_col).distinct()
-    old = read(spark, path, schema).join(touched, partition_col, "left_semi")
+    touched = [row[0] for row in fresh.select(partition_col).distinct().collect()]
+    old = read(spark, path, schema).where(F.col(partition_col).isin(touched))
     new_keys = fresh.select(*[F.col(k).alias(f"_new_{k}") for k in key])
     match = [old[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in key]
     merged = old.join(new_keys, match, "left_anti").unionByName(fresh)
