@@ -148,16 +148,17 @@ def batched_assignment_lookup(
     task and may open a client to a remote service; keys stream through in
     chunks. With a ``reference`` table of assignment rows, the rows are
     co-partitioned with the keys and sorted so that each key follows its rows;
-    the task merges them in one pass, holding only rows of keys not yet passed,
-    and the factory receives those rows (use :func:`table_lookup`). The result is
-    the union of all chunk answers, so the chunk size never changes it.
+    the task merges them in one pass, holding the rows of at most ``chunk_size``
+    waiting keys and one batch, and the factory receives those rows (use
+    :func:`table_lookup`). The result is the union of all chunk answers, so the
+    chunk size never changes it. A key with a null part matches nothing.
     """
     out_schema = schemas.ASSIGNMENTS
     tagged = keys.select(*ASSIGNMENT_KEY).withColumn("variation", F.lit(None).cast("string"))
     tagged = tagged.withColumn("copies", F.lit(None).cast("long")).withColumn("_is_key", F.lit(True))
     if reference is not None:
         # Identical rows travel once with their count, so a group of copies stays one row.
-        ref = reference.groupBy(*ASSIGNMENT_KEY, "variation").agg(F.count("*").alias("copies"))
+        ref = reference.dropna(subset=ASSIGNMENT_KEY).groupBy(*ASSIGNMENT_KEY, "variation").agg(F.count("*").alias("copies"))
         tagged = tagged.unionByName(ref.withColumn("_is_key", F.lit(False)))
     session = keys.sparkSession
     n = partitions or max(session.sparkContext.defaultParallelism, int(session.conf.get("spark.sql.shuffle.partitions")))
@@ -188,25 +189,19 @@ def batched_assignment_lookup(
         rows = pd.DataFrame(columns=columns + ["copies"])
         pending = pd.DataFrame(columns=ASSIGNMENT_KEY)
 
-        def resolve(chunk: pd.DataFrame) -> pd.DataFrame:
-            nonlocal rows
-            found = answer(lookup_factory(rows), chunk)
-            # Keys arrive in order: rows of keys before the chunk's last key are no longer needed.
-            last = tuple(chunk.iloc[-1][ASSIGNMENT_KEY])
-            keep = [tuple(k) >= last for k in rows[ASSIGNMENT_KEY].itertuples(index=False)]
-            rows = rows.loc[keep]
-            return found
-
         for batch in batches:
             rows = pd.concat([rows, batch.loc[~batch["_is_key"], columns + ["copies"]]], ignore_index=True)
             pending = pd.concat([pending, batch.loc[batch["_is_key"], ASSIGNMENT_KEY]], ignore_index=True)
             while len(pending) >= chunk_size:
-                found = resolve(pending.iloc[:chunk_size])
+                found = answer(lookup_factory(rows), pending.iloc[:chunk_size])
                 pending = pending.iloc[chunk_size:]
                 if len(found):
                     yield found
+            # Records arrive in order: only pending keys and the last one read can still need their rows.
+            wanted = pd.concat([pending, batch[ASSIGNMENT_KEY].tail(1)]).drop_duplicates()
+            rows = rows.merge(wanted, on=ASSIGNMENT_KEY)
         if len(pending):
-            found = resolve(pending)
+            found = answer(lookup_factory(rows), pending)
             if len(found):
                 yield found
 

@@ -143,6 +143,12 @@ def ingest_sessions(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted_sessions(checked), rejected(checked)
 
 
+def named_sessions(requests: DataFrame) -> DataFrame:
+    """Distinct session ids (column ``_id``) that activity requests name, lower-cased."""
+    body = _with_body(requests)
+    return body.where(_is_string("sessionId")).select(F.lower(_text("sessionId")).alias("_id")).distinct()
+
+
 def _session_keys(sessions: DataFrame) -> DataFrame:
     return sessions.select(F.col("_id").alias("_sid"), F.col("projectId").alias("_pid")).distinct()
 

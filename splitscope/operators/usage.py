@@ -44,6 +44,11 @@ def _check_days(first_day: int, last_day: int) -> None:
         raise ValueError(f"first_day {first_day} is after last_day {last_day}")
 
 
+def _seen_by_midnights(df: DataFrame, first_day: int, last_day: int, days: int) -> DataFrame:
+    """Rows within ``days`` days before any midnight of the range; the bounds reach the scan."""
+    return df.where(F.col("timestamp").between(F.lit((first_day - days) * DAY_MS), F.lit(last_day * DAY_MS)))
+
+
 def mau_series(sessions: DataFrame, first_day: int, last_day: int, days: int = MAU_DAYS) -> DataFrame:
     """Exact MAU for every midnight ``T = d * 1 day``, ``first_day <= d <= last_day``, in one job.
 
@@ -57,7 +62,8 @@ def mau_series(sessions: DataFrame, first_day: int, last_day: int, days: int = M
     _check_days(first_day, last_day)
     d = F.floor(F.col("timestamp") / DAY_MS)
     spans = (
-        sessions.select(
+        _seen_by_midnights(sessions, first_day, last_day, days)
+        .select(
             "projectId",
             "userId",
             F.when(_midnight_flag(), d).otherwise(d + 1).cast("long").alias("a"),
@@ -116,6 +122,7 @@ def approx_mau_series(sessions: DataFrame, first_day: int, last_day: int, lg_k:
     row is the sketch size, independent of the user base.
     """
     _check_days(first_day, last_day)
+    sessions = _seen_by_midnights(sessions, first_day, last_day, MAU_DAYS)
     d = F.floor(F.col("timestamp") / DAY_MS).cast("long")
     full = sessions.groupBy("projectId", d.alias("day")).agg(F.hll_sketch_agg("userId", lg_k).alias("sk"))
     mid = (
@@ -197,11 +204,11 @@ def performance_series(sessions: DataFrame, activities: DataFrame, first_day: in
     window holds it; an activity counts on a date only with its session.
     """
     _check_days(first_day, last_day)
-    s = sessions.select(
+    s = _seen_by_midnights(sessions, first_day, last_day, 1).select(
         F.col("_id").alias("sessionId"), "projectId", F.explode(_one_day_windows(first_day, last_day)).alias("dayNumber")
     )
     a = (
-        activities.where(F.col("timestamp").isNotNull())
+        _seen_by_midnights(activities, first_day, last_day, 1)
         .select("sessionId", "userAction", "amount", F.explode(_one_day_windows(first_day, last_day)).alias("dayNumber"))
         .groupBy("sessionId", "userAction", "dayNumber")
         .agg(F.sum("amount").alias("amount"))
@@ -235,7 +242,8 @@ def stickiness(sessions: DataFrame, first_day: int, last_day: int) -> DataFrame:
     """DAU / MAU per project for every midnight; DAU counts users of the day before (half-open)."""
     mau = mau_series(sessions, first_day, last_day).select("dayNumber", "projectId", F.col("count").alias("mau"))
     dau = (
-        sessions.select("projectId", "userId", (day_number() + 1).alias("dayNumber"))
+        _seen_by_midnights(sessions, first_day, last_day, 1)
+        .select("projectId", "userId", (day_number() + 1).alias("dayNumber"))
         .where(F.col("dayNumber").between(first_day, last_day))
         .distinct()
         .groupBy("dayNumber", "projectId")
@@ -340,8 +348,9 @@ def active_days_histogram(sessions: DataFrame, as_of_ms: int, days: int = MAU_DA
     """
     last = as_of_ms // DAY_MS - 1
     active = (
-        sessions.select("projectId", "userId", day_number().alias("day"))
-        .where(F.col("day").between(last - days + 1, last))
+        _seen_by_midnights(sessions, last + 1, last + 1, days)
+        .select("projectId", "userId", day_number().alias("day"))
+        .where(F.col("day") <= last)
         .distinct()
     )
     per_user = active.groupBy("projectId", "userId").agg(F.count("*").alias("activeDays"))

@@ -1,8 +1,9 @@
 """Experiment jobs over a dataset folder: exposure, hourly rollups and reports.
 
 Each function takes ``(spark, data_dir)`` plus optional parameters and returns a
-DataFrame. The refresh and backfill jobs that upsert these rollups into stored
-tables live in :mod:`splitscope.plans.refresh_jobs`.
+DataFrame. The hourly rollups are upserted into stored tables; with ``store_root`` these
+last from call to call, and a report given the same folder sums them instead of computing
+the rollups again. Refreshes and backfills live in :mod:`splitscope.plans.refresh_jobs`.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import types as T
 from splitscope import schemas
 from splitscope.operators import exposure, rollups
 from splitscope.plans.inputs import Dataset
+from splitscope.plans.tables_io import upsert_and_read
 from splitscope.sources import store, tables
 
 REPORT_SCHEMA = T.StructType(
@@ -30,6 +32,11 @@ SPAN_START_MS = 1769990400000
 SPAN_END_MS = 1774828799999
 
 
+# Folder names of the stored hourly rollups.
+SESSION_STATS = "experiment_session_stats"
+ACTIVITY_STATS = "experiment_activity_stats"
+
+
 def experiment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session labelled with each live experiment of its project and its variation."""
     ds = Dataset(spark, data_dir)
@@ -67,16 +74,20 @@ def assignment_lookup_batched(spark: SparkSession, data_dir: str, chunk_size: in
     )
 
 
-def hourly_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Session rollup per cell and hour over all stored sessions."""
+def hourly_session_stats(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Session rollup per cell and hour over all stored sessions, upserted into the session stats table."""
     ds = Dataset(spark, data_dir)
-    return rollups.hourly_session_stats(ds.sessions, ds.experiments, ds.assignments)
+    rows = rollups.hourly_session_stats(ds.sessions, ds.experiments, ds.assignments)
+    path = store.job_folder(spark, SESSION_STATS, store_root)
+    return upsert_and_read(spark, rows, path, schemas.SESSION_STATS_KEY, schemas.SESSION_STATS, rows.columns)
 
 
-def hourly_activity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activity rollup per cell, hour and action with the four-hour look-ahead."""
+def hourly_activity_stats(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Activity rollup per cell, hour and action with the four-hour look-ahead, upserted into its table."""
     ds = Dataset(spark, data_dir)
-    return rollups.hourly_activity_stats(ds.sessions, ds.activities, ds.experiments, ds.assignments)
+    rows = rollups.hourly_activity_stats(ds.sessions, ds.activities, ds.experiments, ds.assignments)
+    path = store.job_folder(spark, ACTIVITY_STATS, store_root)
+    return upsert_and_read(spark, rows, path, schemas.ACTIVITY_STATS_KEY, schemas.ACTIVITY_STATS, rows.columns)
 
 
 def hourly_activity_stats_range(
@@ -96,10 +107,15 @@ def experiment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def totals_of(ds: Dataset) -> DataFrame:
+    """Lifetime totals of all experiments."""
+    return _totals(ds, ds.sessions, ds.experiments)
+
+
+def _totals(ds: Dataset, sessions: DataFrame, experiments: DataFrame) -> DataFrame:
     """Lifetime totals from both hourly rollups, which share one exposure plan."""
-    exposed = exposure.exposures(ds.sessions, exposure.distinct_experiments(ds.experiments))
-    session_stats = rollups.hourly_session_stats(ds.sessions, ds.experiments, ds.assignments, exposed)
-    activity_stats = rollups.hourly_activity_stats(ds.sessions, ds.activities, ds.experiments, ds.assignments, exposed)
+    exposed = exposure.exposures(sessions, exposure.distinct_experiments(experiments))
+    session_stats = rollups.hourly_session_stats(sessions, experiments, ds.assignments, exposed)
+    activity_stats = rollups.hourly_activity_stats(sessions, ds.activities, experiments, ds.assignments, exposed)
     return rollups.experiment_totals(session_stats, activity_stats)
 
 
@@ -113,12 +129,12 @@ def stored_totals(ds: Dataset) -> DataFrame:
     return store.checkpointed(totals_of(ds), ds.spark, "experiment_totals")
 
 
-def busiest_experiment(totals: DataFrame) -> tuple[str, str, str] | None:
+def busiest_experiment(session_stats: DataFrame) -> tuple[str, str, str] | None:
     """(projectId, experimentName, environment) with the most sessions in segment ``all``."""
     row = (
-        totals.where(F.col("userAction").isNull() & (F.col("segment") == "all"))
+        session_stats.where(F.col("segment") == "all")
         .groupBy("projectId", "experimentName", "environment")
-        .agg(F.sum("sessions").alias("n"))
+        .agg(F.sum("count").alias("n"))
         .orderBy(F.desc("n"), "projectId", "experimentName", "environment")
         .first()
     )
@@ -131,19 +147,33 @@ def experiment_report(
     project_id: str | None = None,
     experiment_name: str | None = None,
     environment: str | None = None,
+    store_root: str | None = None,
 ) -> DataFrame:
     """Nested lifetime report of one experiment in one environment.
 
-    Without arguments it reports the experiment with the most sessions.
+    Without a choice it reports the experiment with the most sessions. Only the chosen
+    experiment's rollups are computed; with ``store_root`` the rollups stored there are summed.
     """
     ds = Dataset(spark, data_dir)
-    totals = stored_totals(ds)
+    paths = [f"{store_root.rstrip('/')}/{name}" for name in (SESSION_STATS, ACTIVITY_STATS)] if store_root else []
+    stored = bool(paths) and all(store.exists(spark, path) for path in paths)
+    if stored:
+        session_stats = store.read(spark, paths[0], schemas.SESSION_STATS)
+        totals = rollups.experiment_totals(session_stats, store.read(spark, paths[1], schemas.ACTIVITY_STATS))
+    else:
+        session_stats = rollups.hourly_session_stats(ds.sessions, ds.experiments, ds.assignments)
     if project_id is None and experiment_name is None and environment is None:
-        chosen = busiest_experiment(totals)
+        chosen = busiest_experiment(session_stats)
         if chosen is None:
             # No exposure data at all: there is no experiment to report on.
             return spark.createDataFrame([], REPORT_SCHEMA)
         project_id, experiment_name, environment = chosen
+    if not stored:
+        totals = _totals(
+            ds,
+            ds.sessions.where((F.col("projectId") == project_id) & (F.col("environment") == environment)),
+            ds.experiments.where(F.col("experimentName") == experiment_name),
+        )
     return rollups.experiment_report(totals, project_id, experiment_name, environment)
 
 

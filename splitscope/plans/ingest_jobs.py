@@ -1,14 +1,14 @@
 """Ingest and data-quality jobs over a dataset folder.
 
 Ingest parses request bodies under the declared request schema, quarantines
-rejected requests with their reason, and appends accepted rows to the event
-table partitioned by day.
+rejected requests with their reason, and adds accepted rows to the event table
+partitioned by day. With ``store_root`` those tables last from call to call.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from splitscope.functions.columns import day_number
 from splitscope.operators import ingest, quality
@@ -16,49 +16,66 @@ from splitscope.plans.inputs import Dataset
 from splitscope.sources import store, tables
 
 
-def _write_ingest(spark: SparkSession, accepted: DataFrame, rejected: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
-    """Appends accepted rows (by day) and quarantines rejects; returns both as stored."""
-    folder = store.new_folder(spark, f"ingest_{kind}")
-    accepted_path, quarantine_path = f"{folder}/{kind}", f"{folder}/quarantine"
-    store.append(accepted.withColumn("dayNumber", day_number()), accepted_path)
-    rejected.write.mode("append").parquet(quarantine_path)
-    stored = spark.read.schema(accepted.schema).parquet(accepted_path)
-    return stored, spark.read.schema(rejected.schema).parquet(quarantine_path)
-
+def _write_ingest(
+    spark: SparkSession, checked: DataFrame, accepted: DataFrame, kind: str, store_root: str | None
+) -> DataFrame:
+    """Stores accepted rows by day and quarantines rejects; returns the accepted rows of these requests.
 
-def ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    The checks run once for both tables. Requests stored by an earlier call are not stored again.
+    """
+    rows = accepted.withColumn("dayNumber", day_number())
+    rejects = ingest.rejected(checked)
+    folder = store.job_folder(spark, f"ingest_{kind}", store_root)
+    accepted_path, quarantine_path = f"{folder}/{kind}", f"{folder}/quarantine"
+    checked.persist(StorageLevel.DISK_ONLY)
+    try:
+        store.upsert(spark, rows, accepted_path, ["_id"], rows.schema)
+        known = store.read_or_empty(spark, quarantine_path, rejects.schema).select("requestId")
+        rejects.join(known, "requestId", "left_anti").write.mode("append").parquet(quarantine_path)
+        stored = store.read_or_empty(spark, accepted_path, rows.schema)
+        if store_root:
+            stored = store.rows_with_ids(stored, checked.select("requestId").distinct(), "requestId")
+        return stored
+    finally:
+        checked.unpersist()
+
+
+def _checked_activities(ds: Dataset) -> DataFrame:
+    """Activity requests with their reason; only sessions that the requests name are looked up."""
+    requests = ds.activity_requests
+    return ingest.activity_reasons(requests, store.rows_with_ids(ds.stored_sessions, ingest.named_sessions(requests)))
+
+
+def ingest_sessions(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Validated, normalised and pseudonymised sessions of the raw session requests."""
-    ds = Dataset(spark, data_dir)
-    accepted, rejected = ingest.ingest_sessions(ds.session_requests)
-    stored, _ = _write_ingest(spark, accepted, rejected, "user_sessions")
-    return stored.select(*accepted.columns)
+    checked = ingest.session_reasons(Dataset(spark, data_dir).session_requests)
+    accepted = ingest.accepted_sessions(checked)
+    return _write_ingest(spark, checked, accepted, "user_sessions", store_root).select(*accepted.columns)
 
 
 def rejected_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw session requests that ingest rejects, with the first failing reason."""
-    ds = Dataset(spark, data_dir)
-    _, rejected = ingest.ingest_sessions(ds.session_requests)
-    return rejected
+    return ingest.rejected(ingest.session_reasons(Dataset(spark, data_dir).session_requests))
 
 
-def ingest_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_activities(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Validated activities of the raw activity requests, checked against the stored sessions."""
-    ds = Dataset(spark, data_dir)
-    checked = ingest.activity_reasons(ds.activity_requests, ds.stored_sessions)
+    checked = _checked_activities(Dataset(spark, data_dir))
     accepted = ingest.accepted_activities(checked, with_extra=True)
-    stored, _ = _write_ingest(spark, accepted, ingest.rejected(checked), "user_activities")
+    stored = _write_ingest(spark, checked, accepted, "user_activities", store_root)
     return stored.select("requestId", "_id", "sessionId", "userAction", "amount", "timestamp")
 
 
 def rejected_activities(spark: SparkSession, data_dir: str) -> DataFrame:
-    ds = Dataset(spark, data_dir)
-    _, rejected = ingest.ingest_activities(ds.activity_requests, ds.stored_sessions)
-    return rejected
+    """Raw activity requests that ingest rejects, with the first failing reason."""
+    return ingest.rejected(_checked_activities(Dataset(spark, data_dir)))
 
 
 def session_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per activity request whether its project owns the session it names."""
     ds = Dataset(spark, data_dir)
-    return ingest.session_validity(ds.activity_requests, ds.stored_sessions)
+    named = ingest.named_sessions(ds.activity_requests)
+    return ingest.session_validity(ds.activity_requests, store.rows_with_ids(ds.stored_sessions, named))
 
 
 def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:

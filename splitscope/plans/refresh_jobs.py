@@ -8,7 +8,8 @@ the first unrecorded bucket and recomputing a chunk is harmless (upserts are
 idempotent). A failed chunk is logged in the ledger and the error re-raised.
 
 The ledger a refresh appends to lives in the store; it starts as a copy of the
-dataset's ledger so the input tables are never modified.
+dataset's ledger so the input tables are never modified. With ``store_root`` the ledger
+and the tables last: the next call with the same folder resumes where this one ended.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from splitscope import schemas
 from splitscope.functions.columns import storage_time_ms
@@ -61,10 +63,11 @@ class Workspace:
         return f"{self.root}/project_performance"
 
 
-def new_workspace(spark: SparkSession, ds: Dataset, purpose: str) -> Workspace:
-    """A fresh workspace whose ledger starts as the dataset's ledger."""
-    ws = Workspace(store.new_folder(spark, purpose))
-    ds.batch_runs.write.mode("append").parquet(ws.ledger)
+def open_workspace(spark: SparkSession, ds: Dataset, purpose: str, store_root: str | None = None) -> Workspace:
+    """The workspace kept at ``store_root``, else a fresh one; a new ledger starts as the dataset's."""
+    ws = Workspace(store_root.rstrip("/") if store_root else store.new_folder(spark, purpose))
+    if not store.exists(spark, ws.ledger):
+        ds.batch_runs.write.parquet(ws.ledger)
     return ws
 
 
@@ -164,32 +167,47 @@ def refresh_performance(spark: SparkSession, ds: Dataset, ws: Workspace, now_ms:
     return run_buckets(spark, ws, DAILY, now_ms, compute, chunk_days)
 
 
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    return store.read_or_empty(spark, path, schema)
+def _of_buckets(
+    spark: SparkSession, path: str, schema: T.StructType, buckets: list[tuple[int, int]], column: str, length_ms: int
+) -> DataFrame:
+    """Stored rows of the given buckets, which a contiguous schedule of ``length_ms`` steps names by ``column``."""
+    if not buckets:
+        return spark.createDataFrame([], schema)
+    first, last = buckets[0][0] // length_ms, buckets[-1][0] // length_ms
+    return store.read_or_empty(spark, path, schema).where(F.col(column).between(first, last))
 
 
-def incremental_experiment_stats(spark: SparkSession, data_dir: str, now_ms: int = NOW_MS) -> DataFrame:
+def incremental_experiment_stats(
+    spark: SparkSession, data_dir: str, now_ms: int = NOW_MS, store_root: str | None = None
+) -> DataFrame:
     """Hourly refresh from the ledger's mark; returns the session stats it wrote."""
     ds = Dataset(spark, data_dir)
-    ws = new_workspace(spark, ds, "incremental_experiment_stats")
+    ws = open_workspace(spark, ds, "incremental_experiment_stats", store_root)
+    pending = _pending(spark, ws, HOURLY, now_ms)
     refresh_experiment_stats(spark, ds, ws, now_ms)
-    return _read(spark, ws.session_stats, schemas.SESSION_STATS).select(*[f.name for f in schemas.SESSION_STATS.fields])
+    return _of_buckets(spark, ws.session_stats, schemas.SESSION_STATS, pending, "hourNumber", HOUR_MS)
 
 
-def incremental_mau(spark: SparkSession, data_dir: str, now_ms: int = NOW_MS) -> DataFrame:
+def incremental_mau(
+    spark: SparkSession, data_dir: str, now_ms: int = NOW_MS, store_root: str | None = None
+) -> DataFrame:
     """Daily MAU refresh from the ledger's mark; returns the MAU rows it wrote."""
     ds = Dataset(spark, data_dir)
-    ws = new_workspace(spark, ds, "incremental_mau")
+    ws = open_workspace(spark, ds, "incremental_mau", store_root)
+    pending = _pending(spark, ws, MONTHLY, now_ms)
     refresh_mau(spark, ds, ws, now_ms)
-    return _read(spark, ws.mau, schemas.MAU_TABLE)
+    return _of_buckets(spark, ws.mau, schemas.MAU_TABLE, pending, "dayNumber", DAY_MS)
 
 
-def incremental_performance(spark: SparkSession, data_dir: str, now_ms: int = NOW_MS) -> DataFrame:
+def incremental_performance(
+    spark: SparkSession, data_dir: str, now_ms: int = NOW_MS, store_root: str | None = None
+) -> DataFrame:
     """Daily performance refresh from the ledger's mark; returns the rows it wrote."""
     ds = Dataset(spark, data_dir)
-    ws = new_workspace(spark, ds, "incremental_performance")
+    ws = open_workspace(spark, ds, "incremental_performance", store_root)
+    pending = _pending(spark, ws, DAILY, now_ms)
     refresh_performance(spark, ds, ws, now_ms)
-    return _read(spark, ws.performance, schemas.PERFORMANCE_TABLE)
+    return _of_buckets(spark, ws.performance, schemas.PERFORMANCE_TABLE, pending, "dayNumber", DAY_MS)
 
 
 def backfill(spark: SparkSession, ds: Dataset, ws: Workspace, start: int, end: int) -> None:
@@ -202,13 +220,15 @@ def backfill(spark: SparkSession, ds: Dataset, ws: Workspace, start: int, end: i
 
 
 def backfill_experiment_stats(
-    spark: SparkSession, data_dir: str, start: int = 1771804800000, end: int = 1772409599999
+    spark: SparkSession, data_dir: str, start: int = 1771804800000, end: int = 1772409599999,
+    store_root: str | None = None,
 ) -> DataFrame:
-    """Backfill of both hourly rollups over a range; returns the session stats table."""
+    """Backfill of both hourly rollups over a range; returns the session stats of its hours."""
     ds = Dataset(spark, data_dir)
-    ws = Workspace(store.new_folder(spark, "backfill_experiment_stats"))
+    ws = Workspace(store_root.rstrip("/") if store_root else store.new_folder(spark, "backfill_experiment_stats"))
     backfill(spark, ds, ws, start, end)
-    return _read(spark, ws.session_stats, schemas.SESSION_STATS).select(*[f.name for f in schemas.SESSION_STATS.fields])
+    stored = store.read_or_empty(spark, ws.session_stats, schemas.SESSION_STATS)
+    return stored.where(F.col("hourNumber").between(start // HOUR_MS, end // HOUR_MS)) if store_root else stored
 
 
 def rollup_upsert(

@@ -22,10 +22,16 @@ def upsert_and_read(
     key: Sequence[str],
     schema: T.StructType,
     columns: Sequence[str] | None = None,
+    days: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """Upserts ``rows`` into the day-partitioned table at ``path`` and returns the stored rows."""
+    """Upserts ``rows`` into the day-partitioned table at ``path`` and returns the stored rows.
+
+    ``days`` names the first and last day that ``rows`` cover; older calls may have stored others.
+    """
     store.upsert(spark, rows, path, key, schema)
-    stored = store.read(spark, path, schema)
+    stored = store.read_or_empty(spark, path, schema)
+    if days:
+        stored = stored.where(F.col("dayNumber").between(*days))
     return stored.select(*(columns or [f.name for f in schema.fields]))
 
 

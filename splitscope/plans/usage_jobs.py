@@ -1,8 +1,9 @@
 """Usage jobs over a dataset folder: MAU, daily performance, their series and lookups.
 
-Jobs whose result is a stored table (MAU, performance) upsert into a table in
-a fresh folder of the shared store and serve the stored rows; the admin lookups
-read the stored table back with a filter that reaches the Parquet scan.
+Jobs whose result is a stored table (MAU, performance) upsert into it and serve the
+stored rows; the admin lookups read the stored table back with a filter that reaches the
+Parquet scan. With ``store_root`` the tables last: every call and every job given the same
+folder shares them. Without it each call keeps its table in a fresh folder.
 """
 
 from __future__ import annotations
@@ -25,23 +26,28 @@ MAU_AS_OF_MS = 1774828800000
 DAY_AS_OF_MS = 1771200000000
 
 
-def monthly_active_users(spark: SparkSession, data_dir: str, as_of_ms: int = MAU_AS_OF_MS) -> DataFrame:
+def monthly_active_users(
+    spark: SparkSession, data_dir: str, as_of_ms: int = MAU_AS_OF_MS, store_root: str | None = None
+) -> DataFrame:
     """Exact MAU per project for the 30 days up to ``as_of_ms``, upserted into the MAU table."""
     ds = Dataset(spark, data_dir)
     # Distinct (project, user) pairs absorb copied rows; no deduplication shuffle is needed.
     rows = with_day(usage.monthly_active_users(ds.stored_sessions, as_of_ms), as_of_ms)
-    path = store.new_folder(spark, "project_mau")
-    return upsert_and_read(spark, rows, path, schemas.MAU_KEY, schemas.MAU_TABLE, ["projectId", "date", "count", "_id"])
+    path = store.job_folder(spark, "project_mau", store_root)
+    columns = ["projectId", "date", "count", "_id"]
+    day = as_of_ms // DAY_MS
+    return upsert_and_read(spark, rows, path, schemas.MAU_KEY, schemas.MAU_TABLE, columns, (day, day))
 
 
 def mau_series(
-    spark: SparkSession, data_dir: str, first_day: int = FIRST_MIDNIGHT_DAY, last_day: int = LAST_MIDNIGHT_DAY
+    spark: SparkSession, data_dir: str, first_day: int = FIRST_MIDNIGHT_DAY, last_day: int = LAST_MIDNIGHT_DAY,
+    store_root: str | None = None,
 ) -> DataFrame:
     """MAU for every midnight of the span in one job, upserted date by date into the MAU table."""
     ds = Dataset(spark, data_dir)
     rows = usage.mau_series(ds.stored_sessions, first_day, last_day)
-    path = store.new_folder(spark, "project_mau")
-    return upsert_and_read(spark, rows, path, schemas.MAU_KEY, schemas.MAU_TABLE)
+    path = store.job_folder(spark, "project_mau", store_root)
+    return upsert_and_read(spark, rows, path, schemas.MAU_KEY, schemas.MAU_TABLE, days=(first_day, last_day))
 
 
 def sessions_per_project(spark: SparkSession, data_dir: str, as_of_ms: int = DAY_AS_OF_MS) -> DataFrame:
@@ -49,23 +55,29 @@ def sessions_per_project(spark: SparkSession, data_dir: str, as_of_ms: int = DAY
     return usage.sessions_per_project(ds.sessions, as_of_ms)
 
 
-def daily_performance(spark: SparkSession, data_dir: str, as_of_ms: int = DAY_AS_OF_MS) -> DataFrame:
+def daily_performance(
+    spark: SparkSession, data_dir: str, as_of_ms: int = DAY_AS_OF_MS, store_root: str | None = None
+) -> DataFrame:
     """Amount per project and action over the day up to ``as_of_ms``, upserted into the performance table."""
     ds = Dataset(spark, data_dir)
     rows = with_day(usage.daily_performance(ds.sessions, ds.activities, as_of_ms), as_of_ms)
-    path = store.new_folder(spark, "project_performance")
+    path = store.job_folder(spark, "project_performance", store_root)
     columns = ["projectId", "userAction", "date", "amount", "numberOfSessions", "_id"]
-    return upsert_and_read(spark, rows, path, schemas.PERFORMANCE_KEY, schemas.PERFORMANCE_TABLE, columns)
+    day = as_of_ms // DAY_MS
+    return upsert_and_read(spark, rows, path, schemas.PERFORMANCE_KEY, schemas.PERFORMANCE_TABLE, columns, (day, day))
 
 
 def performance_series(
-    spark: SparkSession, data_dir: str, first_day: int = FIRST_MIDNIGHT_DAY, last_day: int = LAST_MIDNIGHT_DAY
+    spark: SparkSession, data_dir: str, first_day: int = FIRST_MIDNIGHT_DAY, last_day: int = LAST_MIDNIGHT_DAY,
+    store_root: str | None = None,
 ) -> DataFrame:
     """Daily performance for every midnight of the span, upserted into the performance table."""
     ds = Dataset(spark, data_dir)
     rows = usage.performance_series(ds.sessions, ds.activities, first_day, last_day)
-    path = store.new_folder(spark, "project_performance")
-    return upsert_and_read(spark, rows, path, schemas.PERFORMANCE_KEY, schemas.PERFORMANCE_TABLE)
+    path = store.job_folder(spark, "project_performance", store_root)
+    return upsert_and_read(
+        spark, rows, path, schemas.PERFORMANCE_KEY, schemas.PERFORMANCE_TABLE, days=(first_day, last_day)
+    )
 
 
 def busiest_project(sessions: DataFrame) -> str | None:
@@ -74,40 +86,50 @@ def busiest_project(sessions: DataFrame) -> str | None:
     return None if row is None else row["projectId"]
 
 
-def _stored_mau(spark: SparkSession, ds: Dataset) -> DataFrame:
-    rows = usage.mau_series(ds.stored_sessions, FIRST_MIDNIGHT_DAY, LAST_MIDNIGHT_DAY)
-    path = store.new_folder(spark, "project_mau")
-    store.upsert(spark, rows, path, schemas.MAU_KEY, schemas.MAU_TABLE)
-    return store.read(spark, path, schemas.MAU_TABLE)
+def _stored_mau(spark: SparkSession, ds: Dataset, store_root: str | None) -> DataFrame:
+    """The MAU table that the jobs keep under ``store_root``; computed where there is none yet."""
+    path = store.job_folder(spark, "project_mau", store_root)
+    if not store.exists(spark, path):
+        rows = usage.mau_series(ds.stored_sessions, FIRST_MIDNIGHT_DAY, LAST_MIDNIGHT_DAY)
+        store.upsert(spark, rows, path, schemas.MAU_KEY, schemas.MAU_TABLE)
+    return store.read_or_empty(spark, path, schemas.MAU_TABLE)
 
 
-def _stored_performance(spark: SparkSession, ds: Dataset) -> DataFrame:
-    rows = usage.performance_series(ds.sessions, ds.activities, FIRST_MIDNIGHT_DAY, LAST_MIDNIGHT_DAY)
-    path = store.new_folder(spark, "project_performance")
-    store.upsert(spark, rows, path, schemas.PERFORMANCE_KEY, schemas.PERFORMANCE_TABLE)
-    return store.read(spark, path, schemas.PERFORMANCE_TABLE)
+def _stored_performance(spark: SparkSession, ds: Dataset, store_root: str | None) -> DataFrame:
+    """The performance table that the jobs keep under ``store_root``; computed where there is none yet."""
+    path = store.job_folder(spark, "project_performance", store_root)
+    if not store.exists(spark, path):
+        rows = usage.performance_series(ds.sessions, ds.activities, FIRST_MIDNIGHT_DAY, LAST_MIDNIGHT_DAY)
+        store.upsert(spark, rows, path, schemas.PERFORMANCE_KEY, schemas.PERFORMANCE_TABLE)
+    return store.read_or_empty(spark, path, schemas.PERFORMANCE_TABLE)
 
 
-def mau_of_project(spark: SparkSession, data_dir: str, project_id: str | None = None) -> DataFrame:
+def mau_of_project(
+    spark: SparkSession, data_dir: str, project_id: str | None = None, store_root: str | None = None
+) -> DataFrame:
     """Admin lookup: every stored MAU row of one project (default: the busiest project)."""
     ds = Dataset(spark, data_dir)
     project_id = project_id if project_id is not None else busiest_project(ds.sessions)
-    stored = _stored_mau(spark, ds)
+    stored = _stored_mau(spark, ds, store_root)
     return stored.where(F.col("projectId") == F.lit(project_id)).select("projectId", "date", "count")
 
 
-def mau_on_date(spark: SparkSession, data_dir: str, date: str = "01-03-2026") -> DataFrame:
+def mau_on_date(
+    spark: SparkSession, data_dir: str, date: str = "01-03-2026", store_root: str | None = None
+) -> DataFrame:
     """Admin lookup: MAU rows of all projects for one ``dd-MM-yyyy`` label, compared as text."""
     ds = Dataset(spark, data_dir)
-    stored = _stored_mau(spark, ds)
+    stored = _stored_mau(spark, ds, store_root)
     return stored.where(F.col("date") == F.lit(date)).select("projectId", "date", "count")
 
 
-def performance_of_project(spark: SparkSession, data_dir: str, project_id: str | None = None) -> DataFrame:
+def performance_of_project(
+    spark: SparkSession, data_dir: str, project_id: str | None = None, store_root: str | None = None
+) -> DataFrame:
     """Admin lookup: every stored daily performance row of one project."""
     ds = Dataset(spark, data_dir)
     project_id = project_id if project_id is not None else busiest_project(ds.sessions)
-    stored = _stored_performance(spark, ds)
+    stored = _stored_performance(spark, ds, store_root)
     return stored.where(F.col("projectId") == F.lit(project_id)).select(
         "projectId", "userAction", "date", "amount", "numberOfSessions"
     )

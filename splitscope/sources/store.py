@@ -36,6 +36,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/splitscope/{purpose}-{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, purpose: str, store_root: str | None = None) -> str:
+    """Folder of a job's table: under ``store_root`` it lasts from call to call, else it is fresh."""
+    return f"{store_root.rstrip('/')}/{purpose}" if store_root else new_folder(spark, purpose)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -144,6 +149,15 @@ def _remove(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def rows_with_ids(df: DataFrame, ids: DataFrame, id_col: str = "_id") -> DataFrame:
+    """Rows of a large table whose id is among ``ids``.
+
+    The ids are written first: Spark then knows their size while planning and, where it is
+    small, sends them to the table's scan instead of shuffling the table.
+    """
+    return df.join(checkpointed(ids, df.sparkSession, "ids"), id_col, "left_semi")
+
+
 def checkpointed(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
     """Writes ``df`` to a fresh folder in the shared root and reads it back.
 

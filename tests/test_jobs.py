@@ -141,7 +141,8 @@ def test_failed_bucket_is_logged_and_raised(spark, smoke_dir):
 
 
 def test_interval_join_broadcasts_experiments_without_nested_loops(spark, smoke_dir):
-    text = plan_text(experiment_jobs.hourly_session_stats(spark, smoke_dir))
+    ds = Dataset(spark, smoke_dir)
+    text = plan_text(rollups.hourly_session_stats(ds.sessions, ds.experiments, ds.assignments))
     assert "BroadcastHashJoin" in text
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
