@@ -64,6 +64,50 @@ def described(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+def sharing(signed: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that connect all ids with a common ``signature``.
+
+    The rows are sorted by signature and id over all partitions, so each is moved once and
+    a signature that very many ids share is spread over several tasks. Each task links the
+    ids of a signature to the first one it holds; the signatures at the ends of its range
+    may go on in the next task, and their first ids are linked afterwards.
+    """
+
+    kind = signed.schema["id"].dataType
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = None  # the first row of the latest signature
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            if first is None:
+                yield end_of_range(batch.slice(0, 1))
+            else:
+                batch = pa.Table.from_batches([first, batch]).combine_chunks().to_batches()[0]
+            signature, ids = batch.column("signature").to_numpy(), batch.column("id")
+            starts = np.flatnonzero(np.diff(signature, prepend=~signature[:1]))
+            own = np.repeat(starts, np.diff(starts, append=len(signature)))
+            others = np.flatnonzero(own != np.arange(len(own)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(len(others), pa.int64()), ids.take(pa.array(own[others])), ids.take(pa.array(others))],
+                ["signature", "a", "b"],
+            )
+            first = batch.slice(starts[-1], 1)
+        if first is not None:
+            yield end_of_range(first)
+
+    def end_of_range(row: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([row.column("signature"), row.column("id"), row.column("id")], ["signature", "a", "b"])
+
+    schema = T.StructType([T.StructField("signature", T.LongType()), T.StructField("a", kind), T.StructField("b", kind)])
+    ordered = signed.select("signature", "id").repartitionByRange("signature", "id").sortWithinPartitions("signature", "id")
+    found = staged(ordered.mapInArrow(run, schema).distinct(), "signature-links")
+    ends = found.where("signature is not null")
+    firsts = ends.groupBy("signature").agg(F.min("a").alias("first"))
+    across = ends.join(firsts, "signature").select(F.col("first").alias("a"), "b")
+    return found.where("signature is null").select("a", "b").union(across).where("a <> b")
+
+
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the position of the first set that links connect it to.
 
@@ -163,11 +207,7 @@ def near_copies(
     # The first document of each class stands for it. The sets carry their signatures, so they stay in place if they can.
     own = sets.join(small_side(several), ["digest", "n_shingles"], "left").where("n_shingles > 0 and (first is null or first = id)")
     signed = own.select("id", F.explode("signatures").alias("signature"))
-    shared = staged(
-        signed.groupBy("signature").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n"), "shared-signatures"
-    )
-    candidates = staged(signed.join(shared, "signature").where("a <> id").select("a", F.col("id").alias("b")).distinct(), "candidates")
-    clusters = components(candidates).withColumnRenamed("node", "id")
+    clusters = components(sharing(signed)).withColumnRenamed("node", "id")
     sized = staged(clusters.join(sets.select("id", "n_shingles"), "id"), "clusters")
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")

@@ -61,6 +61,19 @@ def test_exact_copies(docs, texts, options):
         assert tuple(r) == (r.doc_id, keep, len(group), keep == r.doc_id, digest)
 
 
+def test_a_signature_links_its_ids_across_tasks(spark):
+    signed = spark.range(3000).selectExpr("id", "if(id % 3 = 0, -5, id % 40) as signature")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = {r.node: r.component for r in components(near_copies.sharing(signed)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    first = {}
+    for k in range(3000):
+        first.setdefault(-5 if k % 3 == 0 else k % 40, k)
+    assert found == {k: first[-5 if k % 3 == 0 else k % 40] for k in range(3000)}
+
+
 @pytest.mark.parametrize(("size", "percent", "block"), [(3, 90, 10**6), (5, 80, 300)])
 def test_near_copies_lose_no_link(docs, texts, size, percent, block):
     sets = {}
