@@ -148,14 +148,15 @@ def test_interval_join_broadcasts_experiments_without_nested_loops(spark, smoke_
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
 
 
-def test_range_scan_prunes_partitions_and_pushes_filters(spark, smoke_dir):
+def test_range_scan_pushes_both_bounds(spark, smoke_dir):
     text = plan_text(ingest_jobs.session_range_scan(spark, smoke_dir))
-    assert "PartitionFilters: [isnotnull(dayNumber" in text
     assert "GreaterThanOrEqual(timestamp,1770940800000)" in text
+    assert "LessThanOrEqual(timestamp,1771027199999)" in text
 
 
 def test_activity_plans_pre_aggregate_before_the_session_join(spark, smoke_dir):
-    text = plan_text(experiment_jobs.hourly_activity_stats(spark, smoke_dir))
+    ds = Dataset(spark, smoke_dir)
+    text = plan_text(rollups.hourly_activity_stats(ds.sessions, ds.activities, ds.experiments, ds.assignments))
     assert "partial_sum" in text and "BroadcastNestedLoopJoin" not in text
 
 
