@@ -1,14 +1,14 @@
-"""Scoring texts by an n-gram model kept as an Elias-Fano trie in shards.
+"""Scoring texts by an n-gram model kept as Elias-Fano tries in shards.
 
-The trie has two levels: words, and the words that follow them. A follower is stored
-relative to its context, as the context's number and 32 bits of the follower's hash; these
-numbers only grow, so Elias-Fano coding keeps their upper parts as a bitmap and only the
-lower parts as numbers. Looking one up is a search among the few with the same upper part.
-Its smoothed probability is one byte.
+A trie has a level of contexts and a level of the words that follow them. A context points
+to the first of its followers; contexts and pointers only grow, so Elias-Fano coding keeps
+their upper parts as a bitmap and only the lower parts as numbers.
 
 No machine holds the model. Documents are dealt into batches; a batch sends every distinct
-pair of words once to the shard of its first word, with its count in the training texts.
-A shard adds up the counts, builds its trie and answers each batch in the order it asked.
+sequence of words once, with its count in the training texts, to the shard that the hash of
+the whole sequence names. So the followers of a frequent word spread over all shards. A
+shard adds up the counts, builds its trie and answers each batch in the order it asked; the
+batch divides the counts, as it also knows those of the contexts.
 """
 
 from __future__ import annotations
@@ -19,54 +19,99 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitscope.llm.staging import staged
-from splitscope.llm.text_hashes import mixed, slices, words
+from splitscope.llm.text_hashes import BASE, mixed, slices, words
 
 #: Bytes of text in one batch, on average.
 BATCH_BYTES = 8_000_000
 #: Weight of the single-word model against a word's own followers.
 PRIOR = 10.0
 BEGIN, END = np.uint64(1), np.uint64(2)
-#: log10 of probabilities is kept in steps of 1/STEPS, rounded down; ABSENT marks none.
-STEPS, ABSENT = 32.0, 255
+#: A context is known in its shard by this many bits of its hash, a follower by 32 of the whole sequence's.
+CONTEXT_BITS = 24
+#: Bytes in which a sequence is sent.
+SENT = 7
 
 
-class FollowerTrie:
-    """Followers of numbered contexts with their probabilities, in flat arrays."""
-
-    def __init__(self, contexts: np.ndarray, followers: np.ndarray, chances: np.ndarray, n_contexts: int):
-        """All arrays in order of context and then follower."""
-        values = (contexts.astype(np.uint64) << np.uint64(32)) | followers
-        top = max(1, n_contexts) << 32
-        self.shift = np.uint64(min(32, max(0, (top // max(1, len(values))).bit_length() - 1)))
-        upper = (values >> self.shift).astype(np.int64)
-        self.lower = (values & ((np.uint64(1) << self.shift) - np.uint64(1))).astype(np.uint32)
+class EliasFano:
+    """Growing numbers below ``top``: their upper parts as a bitmap, their lower parts as they are."""
+
+    def __init__(self, values: np.ndarray, top: int):
+        self.shift = max(0, (top // max(1, len(values))).bit_length() - 1)
+        upper = values.astype(np.int64) >> self.shift
+        self.lower = (values.astype(np.int64) & ((1 << self.shift) - 1)).astype(np.uint32)
         # In the bitmap each value is a one and each step to the next upper part a zero.
-        bits = np.zeros(len(values) + int(top >> int(self.shift)) + 1, np.uint8)
+        bits = np.zeros(len(values) + (top >> self.shift) + 1, np.uint8)
         bits[upper + np.arange(len(values))] = 1
         self.n_bits, self.upper = len(bits), np.packbits(bits)
-        self.codes = np.clip(np.ceil(-np.log10(chances) * STEPS), 0, ABSENT - 1).astype(np.uint8)
 
-    def find(self, contexts: np.ndarray, followers: np.ndarray) -> np.ndarray:
-        """Code of each follower's probability after its context, or ABSENT."""
-        if not len(self.lower):
-            return np.full(len(contexts), ABSENT, np.uint8)
+    def numbers(self) -> np.ndarray:
+        ones = np.flatnonzero(np.unpackbits(self.upper, count=self.n_bits))
+        return ((ones - np.arange(len(ones))) << self.shift) | self.lower
+
+    def find(self, sought: np.ndarray) -> np.ndarray:
+        """Place of each number, or -1."""
         zeros = np.flatnonzero(np.unpackbits(self.upper, count=self.n_bits) == 0)
         ends = np.concatenate([[0], zeros - np.arange(len(zeros))])
-        values = (contexts.astype(np.uint64) << np.uint64(32)) | followers
-        part = (values >> self.shift).astype(np.int64)
-        sought = (values & ((np.uint64(1) << self.shift) - np.uint64(1))).astype(np.uint32)
-        low, end = ends[part], ends[part + 1]
-        high = end.copy()
-        while (low < high).any():
-            middle = (low + high) // 2
-            below = (low < high) & (self.lower[np.minimum(middle, len(self.lower) - 1)] < sought)
-            low, high = np.where(below, middle + 1, low), np.where(below | (low >= high), high, middle)
-        at = np.minimum(low, len(self.lower) - 1)
-        return np.where((low < end) & (self.lower[at] == sought), self.codes[at], ABSENT).astype(np.uint8)
+        part = sought.astype(np.int64) >> self.shift
+        return _search(self.lower, ends[part], ends[part + 1], sought.astype(np.int64) & ((1 << self.shift) - 1))
+
+
+def _search(values: np.ndarray, low: np.ndarray, end: np.ndarray, sought: np.ndarray) -> np.ndarray:
+    """Place of each sought value in its own sorted stretch of ``values``, or -1."""
+    if not len(values):
+        return np.full(len(sought), -1)
+    low, high = low.copy(), end.copy()
+    open_ = np.flatnonzero(low < high)
+    while len(open_):
+        middle = (low[open_] + high[open_]) // 2
+        below = values[middle] < sought[open_]
+        low[open_[below]] = middle[below] + 1
+        high[open_[~below]] = middle[~below]
+        open_ = open_[low[open_] < high[open_]]
+    at = np.minimum(low, len(values) - 1)
+    return np.where((low < end) & (values[at] == sought), at, -1)
+
+
+class FollowerTrie:
+    """Contexts, and from each a pointer to its followers with their counts."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        """``grams`` are distinct and sorted, each a context above 32 bits of its follower."""
+        contexts = grams >> np.uint64(32)
+        first = np.flatnonzero(np.diff(contexts, prepend=np.uint64(1 << CONTEXT_BITS)))
+        self.contexts = EliasFano(contexts[first], 1 << CONTEXT_BITS)
+        self.pointers = EliasFano(np.append(first, len(grams)), len(grams))
+        self.followers, self.counts = grams.astype(np.uint32), counts
+
+    def find(self, grams: np.ndarray) -> np.ndarray:
+        """How often each was counted."""
+        counts = np.zeros(len(grams), np.int64)
+        context, pointers = self.contexts.find(grams >> np.uint64(32)), self.pointers.numbers()
+        known = np.flatnonzero(context >= 0)
+        context = context[known]
+        at = _search(self.followers, pointers[context], pointers[context + 1], grams[known].astype(np.uint32))
+        counts[known[at >= 0]] = self.counts[at[at >= 0]]
+        return counts
+
+
+def small_counts(counts: np.ndarray) -> tuple[bytes, bytes]:
+    """Counts in a byte each, and those from 255 on apart."""
+    return np.minimum(counts, 255).astype(np.uint8).tobytes(), counts[counts >= 255].astype(np.int64).tobytes()
+
+
+def all_counts(small: list[bytes], large: list[bytes]) -> np.ndarray:
+    counts = np.frombuffer(b"".join(small), np.uint8).astype(np.int64)
+    counts[counts == 255] = np.frombuffer(b"".join(large), np.int64)
+    return counts
+
+
+def shard_cuts(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Where each shard's share of sorted hashes starts, and the end."""
+    return np.searchsorted((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), np.arange(shards + 1))
 
 
 class Batch:
-    """The tokens of some documents, their distinct words and their distinct pairs of words."""
+    """The tokens of some documents, their distinct words and their distinct sequences of words."""
 
     def __init__(self, texts: pa.ChunkedArray, shards: int):
         tokens, sizes = [], []
@@ -76,87 +121,79 @@ class Batch:
                 tokens.append(np.insert(found, before[1:], END))
                 sizes.append(np.diff(before) + 1)
         self.sizes = np.concatenate(sizes)
+        self.starts = np.cumsum(self.sizes) - self.sizes
         followers = np.concatenate(tokens)
-        contexts = np.concatenate([[BEGIN], followers[:-1]])
-        contexts[np.cumsum(self.sizes)[:-1]] = BEGIN
-        # Words in order of shard and hash, so that each shard's share is one stretch.
-        names = np.unique(np.concatenate([followers, [BEGIN, END]]))
-        shard = (mixed(names) >> np.uint64(33)) % np.uint64(shards)
-        order = np.lexsort((names, shard))
-        place = np.empty(len(names), np.int64)
-        place[order] = np.arange(len(names))
-        self.names, self.cuts = names[order], np.searchsorted(shard[order], np.arange(shards + 1))
-        self.word = place[np.searchsorted(names, followers)]
-        context = place[np.searchsorted(names, contexts)]
-        short = (mixed(followers) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        self.pairs, self.pair = np.unique((context << 32) | short, return_inverse=True)
-        self.context = self.pairs >> 32
-        self.pair_cuts = np.searchsorted(self.context, self.cuts)
+        self.names, word = np.unique(np.append(followers, BEGIN), return_inverse=True)
+        self.word, self.begin = word[:-1], word[-1]
+        self.context = np.roll(self.word, 1)
+        self.context[self.starts] = self.begin
+        contexts = mixed(self.names[self.context])
+        grams = mixed(contexts * np.uint64(BASE) + followers)
+        distinct, first, self.pair = np.unique(grams, return_index=True, return_inverse=True)
+        self.grams = (contexts[first] >> np.uint64(64 - CONTEXT_BITS) << np.uint64(32)) | (distinct & np.uint64(0xFFFFFFFF))
+        self.cuts, self.gram_cuts = shard_cuts(self.names, shards), shard_cuts(distinct, shards)
 
 
 def counted(batches: DataFrame, shards: int) -> DataFrame:
-    """Per batch and shard the distinct words and pairs, with their counts in training texts."""
+    """Per batch and shard the distinct words and sequences, with their counts in training texts."""
 
     def run(table: pa.Table) -> pa.Table:
         batch, train = Batch(table["text"], shards), table["train"].to_numpy()
         learned = np.repeat(train, batch.sizes)
         uses = np.bincount(batch.word[learned], minlength=len(batch.names)).astype(np.int64)
-        uses[np.flatnonzero(batch.names == BEGIN)] = train.sum()
-        pair_uses = np.bincount(batch.pair[learned], minlength=len(batch.pairs)).astype(np.uint32)
+        uses[batch.begin] = train.sum()
+        gram_uses = np.bincount(batch.pair[learned], minlength=len(batch.grams))
+        sent = batch.grams.view(np.uint8).reshape(-1, 8)[:, :SENT]
         rows = []
         for k in range(shards):
-            a, b, c, d = *batch.cuts[k : k + 2], *batch.pair_cuts[k : k + 2]
-            if b > a:
-                each = np.bincount(batch.context[c:d] - a, minlength=b - a).astype(np.uint32)
-                short = (batch.pairs[c:d] & 0xFFFFFFFF).astype(np.uint32)
-                parts = (batch.names[a:b], uses[a:b], each, short, pair_uses[c:d])
-                rows.append({"batch": table["batch"][0].as_py(), "shard": k} | dict(zip(fields, (x.tobytes() for x in parts))))
+            a, b, c, d = *batch.cuts[k : k + 2], *batch.gram_cuts[k : k + 2]
+            if b > a or d > c:
+                parts = (batch.names[a:b].tobytes(), uses[a:b].tobytes(), sent[c:d].tobytes(), *small_counts(gram_uses[c:d]))
+                rows.append({"batch": table["batch"][0].as_py(), "shard": k} | dict(zip(fields, parts)))
         return pa.Table.from_pylist(rows, schema=kind)
 
-    fields = ("names", "uses", "each", "followers", "pair_uses")
+    fields = ("names", "uses", "grams", "gram_uses", "large_uses")
     kind = pa.schema([("batch", pa.int32()), ("shard", pa.int32()), *((n, pa.binary()) for n in fields)])
     return batches.groupBy("batch").applyInArrow(run, "batch int, shard int, " + ", ".join(f"{n} binary" for n in fields))
 
 
-def answered(asked: DataFrame, prior: float) -> DataFrame:
-    """For every batch and shard the words' counts and the pairs' probabilities, in the order asked."""
+def answered(asked: DataFrame) -> DataFrame:
+    """For every batch and shard the counts of the words and sequences, in the order asked."""
 
     def run(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: [np.frombuffer(x, kind) for x in table[name].to_pylist()]
-        names, uses, each = read("names", np.uint64), read("uses", np.int64), read("each", np.uint32)
-        followers, pair_uses = read("followers", np.uint32), read("pair_uses", np.uint32)
-        vocabulary, word = np.unique(np.concatenate(names), return_inverse=True)
+        read = lambda name: table[name].to_pylist()
+        names, sent = read("names"), read("grams")
+        vocabulary, word = np.unique(np.frombuffer(b"".join(names), np.uint64), return_inverse=True)
         total = np.zeros(len(vocabulary), np.int64)
-        np.add.at(total, word, np.concatenate(uses))
-        context = np.repeat(word, np.concatenate(each)).astype(np.uint64)
-        pairs = (context << np.uint64(32)) | np.concatenate(followers)
-        learned = np.concatenate(pair_uses) > 0
-        distinct, which = np.unique(pairs[learned], return_inverse=True)
-        times = np.bincount(which, np.concatenate(pair_uses)[learned], minlength=len(distinct))
-        before = (distinct >> np.uint64(32)).astype(np.int64)
-        chances = times / (total[before] + prior)
-        trie = FollowerTrie(before, (distinct & np.uint64(0xFFFFFFFF)), chances, len(vocabulary))
+        np.add.at(total, word, np.frombuffer(b"".join(read("uses")), np.int64))
+        bytes_ = np.frombuffer(b"".join(sent), np.uint8).reshape(-1, SENT)
+        grams = np.pad(bytes_, ((0, 0), (0, 8 - SENT))).view(np.uint64).ravel()
+        uses = all_counts(read("gram_uses"), read("large_uses"))
+        distinct, which = np.unique(grams[uses > 0], return_inverse=True)
+        times = np.zeros(len(distinct), np.int64)
+        np.add.at(times, which, uses[uses > 0])
+        counts = FollowerTrie(distinct, times).find(grams)
         tokens = (total > 0) & (vocabulary != BEGIN)
-        rows, w, p = [], 0, 0
-        for k, number in enumerate(table["batch"].to_pylist()):
-            own, n = word[w : w + len(names[k])], len(followers[k])
-            codes = trie.find(context[p : p + n], followers[k].astype(np.uint64))
-            rows.append((number, total[own].tobytes(), codes.tobytes()))
-            w, p = w + len(own), p + n
-        columns = list(zip(*rows))
+        rows, w, g = [], 0, 0
+        for own, asked_for in zip(names, sent):
+            v, h = w + len(own) // 8, g + len(asked_for) // SENT
+            rows.append((total[word[w:v]].tobytes(), *small_counts(counts[g:h])))
+            w, g = v, h
+        totals, small, large = (pa.array(column, pa.binary()) for column in zip(*rows))
         same = lambda value: pa.array([int(value)] * len(rows), pa.int64())
         return pa.table(
             {
-                "batch": pa.array(columns[0], pa.int32()),
+                "batch": table["batch"],
                 "shard": table["shard"],
-                "totals": pa.array(columns[1], pa.binary()),
-                "codes": pa.array(columns[2], pa.binary()),
+                "totals": totals,
+                "counts": small,
+                "large_counts": large,
                 "n_tokens": same(total[tokens].sum()),
                 "n_words": same(tokens.sum()),
             }
         )
 
-    schema = "batch int, shard int, totals binary, codes binary, n_tokens long, n_words long"
+    schema = "batch int, shard int, totals binary, counts binary, large_counts binary, n_tokens long, n_words long"
     return asked.groupBy("shard").applyInArrow(run, schema)
 
 
@@ -176,7 +213,7 @@ def language_model_scores(
     size = flagged.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = int(1 + size // batch_bytes)
     batches = flagged.withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
-    answers = staged(answered(counted(batches, shards), prior), "language-model-answers")
+    answers = staged(answered(counted(batches, shards)), "language-model-answers")
     per_shard = answers.groupBy("shard").agg(F.first("n_tokens").alias("n"), F.first("n_words").alias("v"))
     n, v = per_shard.agg(F.sum("n"), F.sum("v")).first()
     n, v = n or 0, v or 0
@@ -185,21 +222,18 @@ def language_model_scores(
         batch = Batch(table["text"], shards)
         replies = replies.sort_by("shard")
         totals = np.frombuffer(b"".join(replies["totals"].to_pylist()), np.int64)
-        codes = np.frombuffer(b"".join(replies["codes"].to_pylist()), np.uint8)
+        counts = all_counts(replies["counts"].to_pylist(), replies["large_counts"].to_pylist())
         alone = (totals[batch.word] + 1) / (n + v + 1)
-        code = codes[batch.pair].astype(float)
-        follows = np.where(code == ABSENT, 0.0, 10 ** (-code / STEPS))
-        rest = prior / (totals[batch.context[batch.pair]] + prior)
-        starts = np.cumsum(batch.sizes) - batch.sizes
-        add = lambda x: np.add.reduceat(x, starts)
+        after_one = (counts[batch.pair] + prior * alone) / (totals[batch.context] + prior)
+        add = lambda x: np.add.reduceat(x, batch.starts)
         return pa.table(
             {
                 "id": table["id"],
                 "n_tokens": batch.sizes.astype(np.int64),
                 "n_known": add((totals[batch.word] > 0).astype(np.int64)),
-                "train_tokens": np.full(len(starts), n, np.int64),
+                "train_tokens": np.full(len(batch.starts), n, np.int64),
                 "base_score": add(np.log10(alone)),
-                "score": add(np.log10(follows + rest * alone)),
+                "score": add(np.log10(after_one)),
             }
         )
 

@@ -6,9 +6,11 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from splitscope.llm import (
@@ -161,6 +163,25 @@ def test_language_model(docs, texts):
         assert (rows[i].n_tokens, rows[i].train_tokens) == (len(t), n) and rows[i].base_score == pytest.approx(base)
         assert rows[i].score < 0
     assert sum(r.score for r in rows.values()) > sum(r.base_score for r in rows.values())
+    grams = lambda t, size: [tuple([0, *t][k : k + size]) for k in range(len(t) + 2 - size)]
+    seen = {size: Counter(g for i, t in tokens.items() if i % 5 for g in grams(t, size)) for size in (1, 2)}
+    for i, t in tokens.items():
+        score = 0.0
+        for k, w in enumerate(t):
+            before = (0, *t)[: k + 1]
+            chance = (seen[1][w,] + 1) / (n + v + 1)
+            for size in range(1, min(len(before), max(seen) - 1) + 1):
+                context = before[-size:]
+                chance = (seen[size + 1][*context, w] + 10 * chance) / (seen[size][context] + 10)
+            score += np.log10(chance)
+        assert rows[i].score == pytest.approx(score)
+
+
+def test_followers_of_a_frequent_word_spread_over_the_shards(spark):
+    rows = [(k % 5, True, " ".join(f"the w{k}x{j}" for j in range(200))) for k in range(20)]
+    asked = language_model.counted(spark.createDataFrame(rows, "batch int, train boolean, text string"), 8)
+    sizes = [r.bytes for r in asked.groupBy("shard").agg(F.sum(F.length("grams")).alias("bytes")).collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.5 * sum(sizes) / 8
 
 
 def test_quality_and_toxicity_learn_their_labels(spark):
