@@ -76,7 +76,7 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log probability of every document under a word-pair model of six sevenths of them."""
+    """Log probability of every document under a three-word model of six sevenths of them."""
     docs, held_out = _table(spark, data_dir, "documents"), _fold(7) == 2
     scores = language_model.language_model_scores(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

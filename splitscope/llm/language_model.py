@@ -1,8 +1,9 @@
 """Scoring texts by an n-gram model kept as Elias-Fano tries in shards.
 
-A trie has a level of contexts and a level of the words that follow them. A context points
-to the first of its followers; contexts and pointers only grow, so Elias-Fano coding keeps
-their upper parts as a bitmap and only the lower parts as numbers.
+A trie has words, pairs of words and the words that follow either. A word or a pair points to
+the first of its followers; contexts and pointers only grow, so Elias-Fano coding keeps their
+upper parts as a bitmap and only the lower parts as numbers. Where two words of context were
+seldom or never seen, the score backs off to one, and from there to none.
 
 No machine holds the model. Documents are dealt into batches; a batch sends every distinct
 sequence of words once, with its count in the training texts, to the shard that the hash of
@@ -13,17 +14,21 @@ batch divides the counts, as it also knows those of the contexts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from splitscope.llm.repeated_passages import Packer, sample_text
 from splitscope.llm.staging import staged
 from splitscope.llm.text_hashes import BASE, mixed, slices, words
 
 #: Bytes of text in one batch, on average.
 BATCH_BYTES = 8_000_000
-#: Weight of the single-word model against a word's own followers.
+#: Weight of the next shorter context against a context's own followers.
 PRIOR = 10.0
 BEGIN, END = np.uint64(1), np.uint64(2)
 #: A context is known in its shard by this many bits of its hash, a follower by 32 of the whole sequence's.
@@ -73,7 +78,7 @@ def _search(values: np.ndarray, low: np.ndarray, end: np.ndarray, sought: np.nda
 
 
 class FollowerTrie:
-    """Contexts, and from each a pointer to its followers with their counts."""
+    """Contexts of one and two words, and from each a pointer to its followers with their counts."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray):
         """``grams`` are distinct and sorted, each a context above 32 bits of its follower."""
@@ -127,22 +132,48 @@ class Batch:
         self.word, self.begin = word[:-1], word[-1]
         self.context = np.roll(self.word, 1)
         self.context[self.starts] = self.begin
-        contexts = mixed(self.names[self.context])
-        grams = mixed(contexts * np.uint64(BASE) + followers)
-        distinct, first, self.pair = np.unique(grams, return_index=True, return_inverse=True)
-        self.grams = (contexts[first] >> np.uint64(64 - CONTEXT_BITS) << np.uint64(32)) | (distinct & np.uint64(0xFFFFFFFF))
+        # Every token after its predecessor, then all but the first of each text after two.
+        self.later = np.delete(np.arange(len(followers)), self.starts)
+        before = self.names[self.context]
+        contexts = np.concatenate([mixed(before), mixed(mixed(before[self.later - 1]) * np.uint64(BASE) + before[self.later])])
+        grams = mixed(contexts * np.uint64(BASE) + np.concatenate([followers, followers[self.later]]))
+        distinct, gram = np.unique(grams, return_inverse=True)
+        context = np.empty(len(distinct), np.uint64)
+        context[gram] = contexts
+        self.pair, self.triple = np.split(gram, [len(followers)])
+        self.grams = (context >> np.uint64(64 - CONTEXT_BITS) << np.uint64(32)) | (distinct & np.uint64(0xFFFFFFFF))
         self.cuts, self.gram_cuts = shard_cuts(self.names, shards), shard_cuts(distinct, shards)
 
 
-def counted(batches: DataFrame, shards: int) -> DataFrame:
+def packed_texts(texts: DataFrame, sample: bytes) -> DataFrame:
+    """``texts`` with the column text compressed, as it is moved twice."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Packer(sample)
+        for batch in batches:
+            at = batch.schema.get_field_index("text")
+            small = pa.array([words.pack(text.as_buffer()) if text.as_buffer() else b"" for text in batch.column(at)], pa.binary())
+            yield batch.set_column(at, "text", small)
+
+    kinds = [T.StructField(f.name, T.BinaryType() if f.name == "text" else f.dataType) for f in texts.schema]
+    return texts.mapInArrow(run, T.StructType(kinds))
+
+
+def unpacked(texts: pa.ChunkedArray, sample: bytes) -> pa.ChunkedArray:
+    words = Packer(sample)
+    return pa.chunked_array([pa.array([words.unpack(x) if x else b"" for x in texts.to_pylist()], pa.large_binary())])
+
+
+def counted(batches: DataFrame, shards: int, sample: bytes = b"") -> DataFrame:
     """Per batch and shard the distinct words and sequences, with their counts in training texts."""
 
     def run(table: pa.Table) -> pa.Table:
-        batch, train = Batch(table["text"], shards), table["train"].to_numpy()
+        batch, train = Batch(unpacked(table["text"], sample), shards), table["train"].to_numpy()
         learned = np.repeat(train, batch.sizes)
         uses = np.bincount(batch.word[learned], minlength=len(batch.names)).astype(np.int64)
         uses[batch.begin] = train.sum()
-        gram_uses = np.bincount(batch.pair[learned], minlength=len(batch.grams))
+        grams = np.concatenate([batch.pair[learned], batch.triple[learned[batch.later]]])
+        gram_uses = np.bincount(grams, minlength=len(batch.grams))
         sent = batch.grams.view(np.uint8).reshape(-1, 8)[:, :SENT]
         rows = []
         for k in range(shards):
@@ -205,26 +236,30 @@ def language_model_scores(
     Tokens are the lower-cased words and one end per document. Returns the id,
     ``n_tokens``, ``n_known`` (tokens that occur in training), ``train_tokens``,
     ``base_score`` (log10 probability by single words, one added to each count) and
-    ``score``, by word pairs: a word's chance after another is its share among the
-    followers, mixed with its single-word chance by ``prior``. Null and empty texts are
+    ``score``, by up to two words of context: a word's chance after a context is its share
+    among the followers, mixed by ``prior`` with its chance after one word less. Null and empty texts are
     just an end; repeated rows count each; other columns are ignored.
     """
     flagged = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     size = flagged.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = int(1 + size // batch_bytes)
-    batches = flagged.withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
-    answers = staged(answered(counted(batches, shards)), "language-model-answers")
+    sample = sample_text(flagged)
+    batches = packed_texts(flagged.withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")), sample)
+    answers = staged(answered(counted(batches, shards, sample)), "language-model-answers")
     per_shard = answers.groupBy("shard").agg(F.first("n_tokens").alias("n"), F.first("n_words").alias("v"))
     n, v = per_shard.agg(F.sum("n"), F.sum("v")).first()
     n, v = n or 0, v or 0
 
     def run(table: pa.Table, replies: pa.Table) -> pa.Table:
-        batch = Batch(table["text"], shards)
+        batch = Batch(unpacked(table["text"], sample), shards)
         replies = replies.sort_by("shard")
         totals = np.frombuffer(b"".join(replies["totals"].to_pylist()), np.int64)
         counts = all_counts(replies["counts"].to_pylist(), replies["large_counts"].to_pylist())
         alone = (totals[batch.word] + 1) / (n + v + 1)
         after_one = (counts[batch.pair] + prior * alone) / (totals[batch.context] + prior)
+        score = after_one.copy()
+        # The pair before a token is the one that its predecessor ended.
+        score[batch.later] = (counts[batch.triple] + prior * after_one[batch.later]) / (counts[batch.pair[batch.later - 1]] + prior)
         add = lambda x: np.add.reduceat(x, batch.starts)
         return pa.table(
             {
@@ -233,7 +268,7 @@ def language_model_scores(
                 "n_known": add((totals[batch.word] > 0).astype(np.int64)),
                 "train_tokens": np.full(len(batch.starts), n, np.int64),
                 "base_score": add(np.log10(alone)),
-                "score": add(np.log10(after_one)),
+                "score": add(np.log10(score)),
             }
         )
 

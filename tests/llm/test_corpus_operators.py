@@ -164,7 +164,7 @@ def test_language_model(docs, texts):
         assert rows[i].score < 0
     assert sum(r.score for r in rows.values()) > sum(r.base_score for r in rows.values())
     grams = lambda t, size: [tuple([0, *t][k : k + size]) for k in range(len(t) + 2 - size)]
-    seen = {size: Counter(g for i, t in tokens.items() if i % 5 for g in grams(t, size)) for size in (1, 2)}
+    seen = {size: Counter(g for i, t in tokens.items() if i % 5 for g in grams(t, size)) for size in (1, 2, 3)}
     for i, t in tokens.items():
         score = 0.0
         for k, w in enumerate(t):
@@ -179,7 +179,8 @@ def test_language_model(docs, texts):
 
 def test_followers_of_a_frequent_word_spread_over_the_shards(spark):
     rows = [(k % 5, True, " ".join(f"the w{k}x{j}" for j in range(200))) for k in range(20)]
-    asked = language_model.counted(spark.createDataFrame(rows, "batch int, train boolean, text string"), 8)
+    texts = language_model.packed_texts(spark.createDataFrame(rows, "batch int, train boolean, text string"), b"")
+    asked = language_model.counted(texts, 8)
     sizes = [r.bytes for r in asked.groupBy("shard").agg(F.sum(F.length("grams")).alias("bytes")).collect()]
     assert len(sizes) == 8 and max(sizes) < 1.5 * sum(sizes) / 8
 
