@@ -220,13 +220,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Returns per input row the id, ``n_bytes`` of the text, ``n_removed``, ``n_spans``
     (removed runs) and ``kept``, the remaining bytes. Matches are judged on the input, in
     UTF-8 bytes, and never cross documents. Null texts are empty; texts shorter than
-    ``width`` keep everything; ids are unique integers; other columns are ignored.
+    ``width`` and rows without an id keep everything, and no other text loses what it shares
+    with the latter; ids are otherwise unique integers; other columns are ignored.
     """
     texts = documents(docs, id_col, text_col).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 + total // shard_bytes
     sample = sample_text(texts)
-    spans = staged(repeated_spans(dealt_pieces(texts, shards, width, sample), width, sample), "repeated-spans")
+    spans = staged(repeated_spans(dealt_pieces(texts.where("id is not null"), shards, width, sample), width, sample), "repeated-spans")
     gathered_spans = spans.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

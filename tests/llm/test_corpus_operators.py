@@ -111,6 +111,13 @@ def test_repeated_passages(docs, texts):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == expected
 
 
+def test_repeated_passages_beside_a_row_without_id(spark):
+    text = " ".join(f"word{k}" for k in range(30))
+    rows = spark.createDataFrame([(5, text), (None, text), (2**60 + 1, text)], "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.n_removed for r in repeated_passages.repeated_passages(rows).collect()}
+    assert got == {5: 0, None: 0, 2**60 + 1: len(text)}
+
+
 def test_byte_pairs_equal_the_merges(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     merged = Tokenizer.from_file(path)
