@@ -9,6 +9,10 @@ No task could sort the suffixes of a whole corpus. So each window of ``width`` b
 belongs to its anchor, the short string in it with the smallest hash. Equal windows have
 equal anchors, and successive windows mostly share theirs, so the text is dealt out as
 short overlapping pieces, one per anchor, and every shard sorts the suffixes of its own.
+
+A passage that very many documents share must not gather in one shard. Of equal pieces that
+lie near each other only those of the earliest document are dealt out, as the others are
+then known to repeat. Windows with a very common anchor are dealt one by one, by all their bytes.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +38,10 @@ STRETCH = 2_000_000
 #: Bytes of sample text that compression refers to.
 SAMPLE_BYTES = 110_000
 PLACE = np.uint64((1 << 23) - 1)
+#: An anchor with about this many pieces is common; it is looked for in SEARCHED bytes of text.
+COMMON, SEARCHED = 50_000, 32_000_000
+#: Stands for the anchor's place in a piece that is a single window, dealt by all its bytes.
+WHOLE = 255
 
 
 class Packer:
@@ -90,18 +99,73 @@ def gathered(letters: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.n
     return letters[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
 
 
-def dealt_pieces(docs: DataFrame, shards: int, width: int, sample: bytes = b"") -> DataFrame:
-    """The pieces of all texts by shard, packed and compressed."""
+def common_anchors(docs: DataFrame, total: int, width: int, common: int = COMMON) -> np.ndarray:
+    """Sorted hashes of the anchors that have about ``common`` pieces or more, judged by some of the texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, letters, bounds in slices(batch.column(1)):
+                for start in range(0, max(1, len(letters)), STRETCH):
+                    part = letters[start : start + STRETCH + width - 1]
+                    anchor = window_runs(part, bounds if len(letters) <= STRETCH else np.array([0, len(part)]), width)[2]
+                    if len(anchor):
+                        names, uses = np.unique(Stretches(part).hashes(anchor, anchor + ANCHOR), return_counts=True)
+                        yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(uses)], ["name", "uses"])
+
+    one_in = 1 + total // SEARCHED
+    some = docs.where(F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0)
+    uses = some.mapInArrow(run, "name long, uses long").groupBy("name").agg(F.sum("uses").alias("uses"))
+    found = uses.where(F.col("uses") * one_in >= common).select("name").collect()
+    return np.sort(np.array([row[0] for row in found], np.int64).view(np.uint64))
+
+
+def dealt_pieces(docs: DataFrame, shards: int, width: int, sample: bytes = b"", common: np.ndarray | None = None) -> DataFrame:
+    """The pieces of all texts by shard, packed and compressed.
+
+    Packets without letters hold stretches that are already known to repeat.
+    """
+    common = np.zeros(0, np.uint64) if common is None else common
 
     def packed(ids: np.ndarray, letters: np.ndarray, bounds: np.ndarray, before: int, words: Packer) -> Iterator[dict]:
         first, last, anchor = window_runs(letters, bounds, width)
         if not len(first):
             return
-        shard = (mixed(Stretches(letters).hashes(anchor, anchor + ANCHOR)) >> np.uint64(20)) % np.uint64(shards)
+        stretches = Stretches(letters)
+        name = stretches.hashes(anchor, anchor + ANCHOR)
+        mark = anchor - first
+        split = np.isin(name, common)
+        if split.any():
+            counts = np.where(split, last - first + 1, 1)
+            nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            split, name, mark = (np.repeat(x, counts) for x in (split, name, mark))
+            first, last = np.repeat(first, counts) + nth, np.repeat(last, counts)
+            last[split], mark[split] = first[split], WHOLE
+            name[split] = stretches.hashes(first[split], first[split] + width)
         owner = np.searchsorted(bounds, first, "right") - 1
+        # Of equal pieces only the earliest document's are sent.
+        content, own_id = stretches.hashes(first, last + width), ids[owner]
+        order = np.lexsort((own_id, content))
+        fresh = np.flatnonzero(np.concatenate([[True], content[order][1:] != content[order][:-1]]))
+        earliest = np.repeat(own_id[order[fresh]], np.diff(np.append(fresh, len(order))))
+        known = np.sort(order[own_id[order] > earliest])
+        press = zstandard.ZstdCompressor(level=3).compress
+        if len(known):
+            start, end = first[known], last[known] + width
+            new = np.flatnonzero(np.concatenate([[True], (owner[known][1:] != owner[known][:-1]) | (start[1:] > end[:-1])]))
+            end = end[np.append(new[1:], len(known)) - 1]
+            start, whose = start[new], owner[known][new]
+            yield {
+                "shard": int(mixed(own_id[:1].astype(np.uint64))[0] % np.uint64(shards)),
+                "ids": press(ids[whose].tobytes()),
+                "places": press((start - bounds[whose] + before).tobytes()),
+                "sizes": press((end - start).tobytes()),
+                "letters": None,
+            }
+        sent = np.sort(order[own_id[order] == earliest])
+        first, last, owner, name, mark = (x[sent] for x in (first, last, owner, name, mark))
+        shard = (mixed(name) >> np.uint64(20)) % np.uint64(shards)
         order = np.argsort(shard, kind="stable")
         cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-        press = zstandard.ZstdCompressor(level=3).compress
         for k in np.flatnonzero(np.diff(cuts)):
             own = order[cuts[k] : cuts[k + 1]]
             sizes = last[own] - first[own] + width
@@ -110,7 +174,7 @@ def dealt_pieces(docs: DataFrame, shards: int, width: int, sample: bytes = b"")
                 "shard": int(k),
                 "ids": press(ids[owner[own]].tobytes()),
                 "places": press(np.diff(place, prepend=0).tobytes()),
-                "sizes": press(sizes.astype(np.uint8).tobytes() + (anchor[own] - first[own]).astype(np.uint8).tobytes()),
+                "sizes": press(sizes.astype(np.uint8).tobytes() + mark[own].astype(np.uint8).tobytes()),
                 "letters": words.pack(gathered(letters, first[own], sizes).tobytes()),
             }
 
@@ -192,6 +256,13 @@ def repeated_spans(pieces: DataFrame, width: int, sample: bytes = b"") -> DataFr
     def run(table: pa.Table) -> pa.Table:
         words = Packer(sample)
         open_ = lambda name: [zstandard.ZstdDecompressor().decompress(x) for x in table[name].to_pylist()]
+        is_known, whole = table["letters"].is_null(), table
+        table = whole.filter(is_known)
+        known = [np.frombuffer(b"".join(open_(name)), np.int64) for name in ("ids", "places", "sizes")]
+        known = pa.table({"id": known[0], "start": known[1], "end": known[1] + known[2]})
+        table = whole.filter(pc.invert(is_known))
+        if not len(table):
+            return known
         ids = np.frombuffer(b"".join(open_("ids")), np.int64)
         places = np.concatenate([np.cumsum(np.frombuffer(x, np.int64)) for x in open_("places")])
         halves = [np.frombuffer(x, np.uint8).reshape(2, -1) for x in open_("sizes")]
@@ -200,7 +271,10 @@ def repeated_spans(pieces: DataFrame, width: int, sample: bytes = b"") -> DataFr
         for text, (sizes, anchor) in zip(texts, halves):
             ends, stretches = np.cumsum(sizes, dtype=np.int64), Stretches(np.frombuffer(text, np.uint8))
             at = ends - sizes + anchor
-            hashes.append((stretches.hashes(at, at + ANCHOR), stretches.hashes(ends - sizes, ends)))
+            content, alone = stretches.hashes(ends - sizes, ends), anchor == WHOLE
+            name = content.copy()
+            name[~alone] = stretches.hashes(at[~alone], at[~alone] + ANCHOR)
+            hashes.append((name, content))
         sizes = np.concatenate([h[0] for h in halves]).astype(np.int64)
         name, content = (np.concatenate(x) for x in zip(*hashes))
         piece, place = repeated_windows(ids, np.frombuffer(b"".join(texts), np.uint8), sizes, name, content, width)
@@ -209,12 +283,14 @@ def repeated_spans(pieces: DataFrame, width: int, sample: bytes = b"") -> DataFr
         owner, start = owner[order], start[order]
         new = np.concatenate([[True], (owner[1:] != owner[:-1]) | (start[1:] > start[:-1] + width)])[: len(owner)]
         last = np.append(np.flatnonzero(new)[1:] - 1, len(owner) - 1)[: int(new.sum())]
-        return pa.table({"id": owner[new], "start": start[new], "end": start[last] + width})
+        return pa.concat_tables([known, pa.table({"id": owner[new], "start": start[new], "end": start[last] + width})])
 
     return pieces.groupBy("shard").applyInArrow(run, "id long, start long, end long")
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 50, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def repeated_passages(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 50, shard_bytes: int = SHARD_BYTES, common: int = COMMON
+) -> DataFrame:
     """What is left of each document without the passages that earlier ones have.
 
     Returns per input row the id, ``n_bytes`` of the text, ``n_removed``, ``n_spans``
@@ -227,7 +303,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 + total // shard_bytes
     sample = sample_text(texts)
-    spans = staged(repeated_spans(dealt_pieces(texts.where("id is not null"), shards, width, sample), width, sample), "repeated-spans")
+    named = texts.where("id is not null")
+    pieces = dealt_pieces(named, shards, width, sample, common_anchors(named, total, width, common))
+    spans = staged(repeated_spans(pieces, width, sample), "repeated-spans")
     gathered_spans = spans.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -94,7 +95,8 @@ def test_near_copies_lose_no_link(docs, texts, size, percent, block):
     assert {tuple(r) for r in got} == {(i, len(sets[i]), root[i]) for i in sets}
 
 
-def test_repeated_passages(docs, texts):
+@pytest.mark.parametrize("common", [repeated_passages.COMMON, 5, 1])
+def test_repeated_passages(docs, texts, common):
     seen: set[bytes] = set()
     expected = {}
     for i, t in sorted(texts.items()):
@@ -107,10 +109,24 @@ def test_repeated_passages(docs, texts):
         seen.update(own)
         spans = int((np.diff(np.concatenate([[0], gone.astype(int)])) == 1).sum())
         expected[i] = (len(letters), int(gone.sum()), spans, np.frombuffer(letters, np.uint8)[~gone].tobytes())
-    got = repeated_passages.repeated_passages(docs, shard_bytes=3000).collect()
+    got = repeated_passages.repeated_passages(docs, shard_bytes=3000, common=common).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == expected
 
 
+def test_a_passage_of_many_documents_spreads_over_the_shards(spark):
+    rng = random.Random(2)
+    noise = lambda: "".join(rng.choice("abcdefghij ") for _ in range(60))
+    passage = noise() + noise()
+    rows = spark.createDataFrame([(k, noise() + passage + noise()) for k in range(2000)], "id long, text string").coalesce(1)
+    common = repeated_passages.common_anchors(rows, 0, 50, common=500)
+    pieces = repeated_passages.dealt_pieces(rows, 16, 50, common=common).where("letters is not null").collect()
+    opened = zstandard.ZstdDecompressor().decompress
+    sizes = Counter()
+    for r in pieces:
+        sizes[r.shard] += len(opened(bytes(r.ids))) // 8
+    assert len(common) and max(sizes.values()) < 1.5 * sum(sizes.values()) / 16
+
+
 def test_repeated_passages_beside_a_row_without_id(spark):
     text = " ".join(f"word{k}" for k in range(30))
     rows = spark.createDataFrame([(5, text), (None, text), (2**60 + 1, text)], "doc_id long, text string").coalesce(1)
