@@ -26,15 +26,15 @@ def chunks_of(text: Column, shortest: int = MIN_CHUNK, longest: int = MAX_CHUNK)
     return F.regexp_extract_all(text, F.lit(cut), F.lit(0))
 
 
-def _clash_numbers(pieces: DataFrame, clashing: DataFrame, id_col: str) -> DataFrame:
-    """Per document, the position and number of each chunk whose identifier stands for several contents."""
+def _clash_numbers(pieces: DataFrame, clashing: DataFrame) -> DataFrame:
+    """Per digest of a text, the position and number of each chunk whose identifier stands for several contents."""
     unclear = staged(pieces.join(clashing, "chunk_id", "left_semi"), "clashing-chunks")
     numbered = unclear.select("chunk_id", "chunk").distinct().withColumn(
         "number", F.row_number().over(Window.partitionBy("chunk_id").orderBy("chunk"))
     )
     return (
         unclear.join(numbered, ["chunk_id", "chunk"])
-        .groupBy(id_col)
+        .groupBy("digest")
         .agg(F.sort_array(F.collect_set(F.struct("position", "number"))).alias("clashes"))
     )
 
@@ -50,7 +50,7 @@ def exact_copies(
     """Groups documents whose texts are equal once white space is deleted.
 
     Returns one row per input row: the id, ``keep_id`` (of equal texts the longest
-    original, then the smallest id), ``group_size``, ``kept`` and ``text_sha256`` of the
+    original, then the smallest id, null last), ``group_size``, ``kept`` and ``text_sha256`` of the
     text without white space. Null and empty texts equal each other. Rows repeated under
     one id count each and share one decision. Other columns are ignored.
 
@@ -72,7 +72,7 @@ def exact_copies(
         ),
         "recipes",
     )
-    pieces = chunked.select(id_col, F.posexplode("chunks").alias("position", "chunk")).withColumn(
+    pieces = chunked.select(F.unhex(F.sha2("bare", 256)).alias("digest"), F.posexplode("chunks").alias("position", "chunk")).withColumn(
         "chunk_id", chunk_id(F.col("chunk"))
     )
     clashing = staged(
@@ -81,32 +81,37 @@ def exact_copies(
     )
     key = ["recipe"]
     if not clashing.isEmpty():
-        numbers = _clash_numbers(pieces, clashing, id_col)
-        recipes = staged(recipes.join(numbers, id_col, "left"), "verified-recipes").withColumn(
+        numbers = _clash_numbers(pieces, clashing)
+        recipes = staged(recipes.join(numbers, "digest", "left"), "verified-recipes").withColumn(
             "clashes", F.coalesce("clashes", F.array().cast("array<struct<position:int,number:int>>"))
         )
         key = ["recipe", "clashes"]
     groups = staged(
         recipes.groupBy(*key)
         .agg(
-            F.min(F.struct((-F.col("n_chars")).alias("longest"), F.col(id_col).alias("keep_id"))).alias("best"),
+            F.min(F.struct((-F.col("n_chars")).alias("longest"), F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("keep_id"))).alias("best"),
             F.count("*").alias("group_size"),
         )
         .where("group_size > 1")
         .select(*key, "best.keep_id", "group_size"),
         "copy-groups",
     )
-    keep = F.coalesce("keep_id", id_col)
+    keep = F.when(F.col("group_size").isNull(), F.col(id_col)).otherwise(F.col("keep_id"))
     return recipes.join(groups, key, "left").select(
         id_col,
         keep.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (keep == F.col(id_col)).alias("kept"),
+        keep.eqNullSafe(F.col(id_col)).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns unchanged."""
-    dropped = exact_copies(docs, id_col, text_col).where("not kept").select(id_col)
-    return docs.join(staged(dropped, "dropped-copies"), id_col, "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of equal texts, all columns unchanged.
+
+    Rows are told apart by a key of their own, as ids can be null or repeated.
+    """
+    keyed = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), "_row").alias("key")
+    dropped = exact_copies(keyed.select(key, text_col), "key", text_col).where("not kept").select("key._row")
+    return keyed.join(staged(dropped, "dropped-copies"), "_row", "left_anti").select(*docs.columns)

@@ -64,6 +64,15 @@ def test_exact_copies(docs, texts, options):
         assert tuple(r) == (r.doc_id, keep, len(group), keep == r.doc_id, digest)
 
 
+def test_exact_copies_with_null_and_repeated_ids(spark):
+    rows = [(None, "same text"), (7, "same text"), (3, "same text"), (3, "same text"), (None, "other"), (None, "other"), (9, "alone"), (None, "single")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {(r.doc_id, r.keep_id, r.kept) for r in exact_copies.exact_copies(table).where("group_size = 4").collect()}
+    assert kept == {(None, 3, False), (7, 3, False), (3, 3, True)}
+    left = [tuple(r) for r in exact_copies.without_copies(table).collect()]
+    assert sorted(left, key=str) == sorted([(3, "same text"), (None, "other"), (9, "alone"), (None, "single")], key=str)
+
+
 def test_a_signature_links_its_ids_across_tasks(spark):
     signed = spark.range(3000).selectExpr("id", "if(id % 3 = 0, -5, id % 40) as signature")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
