@@ -1,14 +1,13 @@
-"""Removing passages that an earlier document has, by suffix order.
+"""Removing passages that an earlier document has, by sorted windows.
 
 A byte goes if a string of ``width`` bytes around it also starts in a document with a
-smaller id. Equal strings lie side by side in suffix order, and from there the previous
-and next smaller positions lead to the earliest document that has the string: this is the
-longest-previous-factor array, asked only whether the factor reaches ``width`` bytes.
+smaller id. Equal strings lie side by side in sorted order, and the smallest id among them
+is that of the earliest document that has the string.
 
 No task could sort the suffixes of a whole corpus. So each window of ``width`` bytes
 belongs to its anchor, the short string in it with the smallest hash. Equal windows have
 equal anchors, and successive windows mostly share theirs, so the text is dealt out as
-short overlapping pieces, one per anchor, and every shard sorts the suffixes of its own.
+short overlapping pieces, one per anchor, and every shard sorts the windows of its own.
 
 A passage that very many documents share must not gather in one shard. Of equal pieces that
 lie near each other only those of the earliest document are dealt out, as the others are
