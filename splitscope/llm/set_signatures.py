@@ -6,8 +6,8 @@ part of a set gives a signature, and sets that share none cannot be similar: not
 missed, and since a part holds several elements, a passage that many documents share
 brings few of them together.
 
-The number of parts depends on the size, so sizes fall into classes; a set near the top
-of its class also gets the signatures of the next one, where its larger partners are.
+The number of parts depends on the size, so sizes fall into classes; a set also gets the
+signatures of every higher class in which it can have larger partners.
 """
 
 from __future__ import annotations
@@ -53,11 +53,11 @@ class Signatures:
         n = len(elements)
         if not n:
             return np.zeros(0, np.uint64)
-        if n >= self.starts[-2]:
-            self.starts = class_starts(2 * n)
-        own = int(np.searchsorted(self.starts, n, "right")) - 1
-        above = 100 * n >= self.percent * self.starts[own + 1]
-        return np.concatenate([self._of_class(elements, c) for c in ((own, own + 1) if above else (own,))])
+        largest = 100 * n // self.percent
+        if largest >= self.starts[-1]:
+            self.starts = class_starts(2 * largest)
+        own, last = (np.searchsorted(self.starts, [n, largest], "right") - 1).tolist()
+        return np.concatenate([self._of_class(elements, c) for c in range(own, last + 1)])
 
     def _of_class(self, elements: np.ndarray, size_class: int) -> np.ndarray:
         parts, spare = self.parts(size_class)

@@ -27,6 +27,7 @@ from splitscope.llm import (
     vector_graph,
 )
 from splitscope.llm.components import components
+from splitscope.llm.set_signatures import Signatures
 
 SCHEMA = "doc_id long, text string, source string, size int, id string"
 
@@ -73,6 +74,15 @@ def test_exact_copies_with_null_and_repeated_ids(spark):
     assert sorted(left, key=str) == sorted([(3, "same text"), (None, "other"), (9, "alone"), (None, "single")], key=str)
 
 
+@pytest.mark.parametrize("percent", [30, 50, 70, 80, 90])
+def test_similar_sets_of_any_sizes_share_a_signature(percent):
+    elements = np.random.default_rng(4).integers(0, 2**63, 3000).astype(np.uint64)
+    signatures = Signatures(percent)
+    for n in (1, 5, 9, 12, 30, 100, 800):
+        larger = elements[: 100 * n // percent]
+        assert np.intersect1d(signatures.of(elements[:n]), signatures.of(larger)).size
+
+
 def test_a_signature_links_its_ids_across_tasks(spark):
     signed = spark.range(3000).selectExpr("id", "if(id % 3 = 0, -5, id % 40) as signature")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -86,7 +96,7 @@ def test_a_signature_links_its_ids_across_tasks(spark):
     assert found == {k: first[-5 if k % 3 == 0 else k % 40] for k in range(3000)}
 
 
-@pytest.mark.parametrize(("size", "percent", "block"), [(3, 90, 10**6), (5, 80, 300)])
+@pytest.mark.parametrize(("size", "percent", "block"), [(3, 90, 10**6), (5, 80, 300), (3, 60, 10**6)])
 def test_near_copies_lose_no_link(docs, texts, size, percent, block):
     sets = {}
     for i, t in texts.items():
