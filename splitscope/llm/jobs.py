@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from splitscope.llm import byte_pairs
 from splitscope.llm import exact_copies as copies
 from splitscope.llm import near_copies as similar
-from splitscope.llm import language_model, quality_rules, repeated_passages, toxic_spans, vector_graph
+from splitscope.llm import language_model, quality_rules, repeated_passages, sequence_packing, toxic_spans, vector_graph
 from splitscope.llm import source_mix as mix
+from splitscope.llm.staging import staged
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,3 +81,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _table(spark, data_dir, "documents"), _fold(7) == 2
     scores = language_model.language_model_scores(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Where the tokens of every document lie in sequences of 2048; ``vocabulary`` is a file's path."""
+    pieces = sequence_packing.token_pieces(_table(spark, data_dir, "documents"), byte_pairs.vocabulary_text(vocabulary))
+    stored = staged(pieces, "token-pieces")
+    return sequence_packing.packed(stored.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))

@@ -70,10 +70,8 @@ class Stretches:
         return mixed((self.sums[width:] - self.sums[:-width]) * self.back[: len(self.sums) - width])
 
 
-def words(letters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every lower-cased word in order, and the number of words before each text's start."""
-    if not len(letters):
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+def word_places(letters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where every word starts and ends; none reaches over the start of a text."""
     apart = np.ones(len(letters) + 2, bool)
     apart[1:-1] = SEPARATORS[letters]
     first = ~apart[1:-1] & apart[:-2]
@@ -81,7 +79,14 @@ def words(letters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     edges = bounds[(bounds > 0) & (bounds < len(letters))]
     first[edges] |= ~apart[1:-1][edges]
     last[edges - 1] |= ~apart[1:-1][edges - 1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def words(letters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every lower-cased word in order, and the number of words before each text's start."""
+    if not len(letters):
+        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+    starts, ends = word_places(letters, bounds)
     return Stretches(LOWER[letters]).hashes(starts, ends), np.searchsorted(starts, bounds)
 
 
