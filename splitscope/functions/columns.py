@@ -67,6 +67,17 @@ def storage_time_ms(object_id: str | Column = "_id") -> Column:
     return F.conv(F.substring(col_or(object_id), 1, 8), 16, 10).cast("long") * F.lit(1000)
 
 
+def stored_within(start_ms: int | None, end_ms: int | None, object_id: str = "_id") -> Column:
+    """True for rows stored in ``[start, end)``; None leaves a side open.
+
+    Ids begin with the second of insertion, so their order is that of storage, and the
+    comparison with plain text reaches the scan.
+    """
+    bound = lambda ms: F.lit(f"{-(-ms // 1000):08x}")
+    after = F.lit(True) if start_ms is None else F.col(object_id) >= bound(start_ms)
+    return after if end_ms is None else after & (F.col(object_id) < bound(end_ms))
+
+
 def pseudonymise(user_id: str | Column) -> Column:
     """Unsalted md5 hex of the UTF-8 user id, as stored in the session table."""
     return F.md5(col_or(user_id))

@@ -14,6 +14,7 @@ from splitscope.functions.columns import day_number
 from splitscope.operators import ingest, quality
 from splitscope.plans.inputs import Dataset
 from splitscope.sources import store, tables
+from splitscope.streaming.common import append_unseen
 
 
 def _write_ingest(
@@ -21,7 +22,8 @@ def _write_ingest(
 ) -> DataFrame:
     """Stores accepted rows by day and quarantines rejects; returns the accepted rows of these requests.
 
-    The checks run once for both tables. Requests stored by an earlier call are not stored again.
+    The checks run once for both tables. Requests stored by an earlier call are not stored
+    again, and new rows are added as new files, so the files of earlier calls stay as they are.
     """
     rows = accepted.withColumn("dayNumber", day_number())
     rejects = ingest.rejected(checked)
@@ -29,7 +31,7 @@ def _write_ingest(
     accepted_path, quarantine_path = f"{folder}/{kind}", f"{folder}/quarantine"
     checked.persist(StorageLevel.DISK_ONLY)
     try:
-        store.upsert(spark, rows, accepted_path, ["_id"], rows.schema)
+        append_unseen(spark, rows, accepted_path, rows.schema)
         known = store.read_or_empty(spark, quarantine_path, rejects.schema).select("requestId")
         rejects.join(known, "requestId", "left_anti").write.mode("append").parquet(quarantine_path)
         stored = store.read_or_empty(spark, accepted_path, rows.schema)

@@ -31,6 +31,8 @@ from splitscope.schemas import DAY_MS, HOUR_MS, SESSION_STATS_KEY
 from splitscope.sources import store
 
 NOW_MS = 1774832400000
+#: End of a two-day stop of the hourly job, which then has two days to catch up on.
+HOURLY_NOW_MS = 1772103600000
 HOURLY = "HourlyExperimentStats"
 MONTHLY = "MonthlyActiveUsers"
 DAILY = "DailyPerformanceMetrics"
@@ -76,9 +78,13 @@ def read_ledger(spark: SparkSession, ws: Workspace) -> DataFrame:
 
 
 def _pending(spark: SparkSession, ws: Workspace, job: str, now_ms: int) -> list[tuple[int, int]]:
-    """The pending buckets of one job, oldest first. A schedule bounded by time, not data."""
+    """The pending buckets of one job, oldest first. A schedule bounded by time, not data.
+
+    Attempts recorded after ``now`` have not happened yet and do not count, so a refresh
+    works at any given time.
+    """
     rows = (
-        ledger.pending_buckets(read_ledger(spark, ws), now_ms)
+        ledger.pending_buckets(read_ledger(spark, ws).where(F.col("timestamp") <= now_ms), now_ms)
         .where(F.col("batchName") == job)
         .orderBy("bucketStart")
         .collect()
@@ -178,7 +184,7 @@ def _of_buckets(
 
 
 def incremental_experiment_stats(
-    spark: SparkSession, data_dir: str, now_ms: int = NOW_MS, store_root: str | None = None
+    spark: SparkSession, data_dir: str, now_ms: int = HOURLY_NOW_MS, store_root: str | None = None
 ) -> DataFrame:
     """Hourly refresh from the ledger's mark; returns the session stats it wrote."""
     ds = Dataset(spark, data_dir)
