@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from splitscope.llm.staging import SPACES, documents, staged
+from splitscope.llm.staging import SPACES, documents, keyed, staged
 
 MIN_CHUNK = 1024
 MAX_CHUNK = 8192
@@ -111,7 +111,7 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Rows are told apart by a key of their own, as ids can be null or repeated.
     """
-    keyed = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
-    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), "_row").alias("key")
-    dropped = exact_copies(keyed.select(key, text_col), "key", text_col).where("not kept").select("key._row")
-    return keyed.join(staged(dropped, "dropped-copies"), "_row", "left_anti").select(*docs.columns)
+    rows, row = keyed(docs)
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(row).alias("row")).alias("key")
+    dropped = exact_copies(rows.select(key, text_col), "key", text_col).where("not kept").select(F.col("key.row").alias(row))
+    return rows.join(staged(dropped, "dropped-copies"), row, "left_anti").select(*docs.columns)

@@ -31,10 +31,9 @@ BATCH_BYTES = 8_000_000
 #: Weight of the next shorter context against a context's own followers.
 PRIOR = 10.0
 BEGIN, END = np.uint64(1), np.uint64(2)
-#: A context is known in its shard by this many bits of its hash, a follower by 32 of the whole sequence's.
-CONTEXT_BITS = 24
-#: Bytes in which a sequence is sent.
-SENT = 7
+#: A context is known in its shard by so many bits of its hash, a follower by so many of the whole sequence's.
+CONTEXT_BITS, FOLLOWER_BITS = 16, 24
+FOLLOWER = np.uint64((1 << FOLLOWER_BITS) - 1)
 
 
 class EliasFano:
@@ -81,38 +80,51 @@ class FollowerTrie:
     """Contexts of one and two words, and from each a pointer to its followers with their counts."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        """``grams`` are distinct and sorted, each a context above 32 bits of its follower."""
-        contexts = grams >> np.uint64(32)
+        """``grams`` are distinct and sorted, each a context above the bits of its follower."""
+        contexts = grams >> np.uint64(FOLLOWER_BITS)
         first = np.flatnonzero(np.diff(contexts, prepend=np.uint64(1 << CONTEXT_BITS)))
         self.contexts = EliasFano(contexts[first], 1 << CONTEXT_BITS)
         self.pointers = EliasFano(np.append(first, len(grams)), len(grams))
-        self.followers, self.counts = grams.astype(np.uint32), counts
+        self.followers, self.counts = (grams & FOLLOWER).astype(np.uint32), counts
 
     def find(self, grams: np.ndarray) -> np.ndarray:
         """How often each was counted."""
         counts = np.zeros(len(grams), np.int64)
-        context, pointers = self.contexts.find(grams >> np.uint64(32)), self.pointers.numbers()
+        context, pointers = self.contexts.find(grams >> np.uint64(FOLLOWER_BITS)), self.pointers.numbers()
         known = np.flatnonzero(context >= 0)
         context = context[known]
-        at = _search(self.followers, pointers[context], pointers[context + 1], grams[known].astype(np.uint32))
+        at = _search(self.followers, pointers[context], pointers[context + 1], (grams[known] & FOLLOWER).astype(np.uint32))
         counts[known[at >= 0]] = self.counts[at[at >= 0]]
         return counts
 
 
-def small_counts(counts: np.ndarray) -> tuple[bytes, bytes]:
+def small_counts(counts: np.ndarray, kind: type = np.int64) -> tuple[bytes, bytes]:
     """Counts in a byte each, and those from 255 on apart."""
-    return np.minimum(counts, 255).astype(np.uint8).tobytes(), counts[counts >= 255].astype(np.int64).tobytes()
+    return np.minimum(counts, 255).astype(np.uint8).tobytes(), counts[counts >= 255].astype(kind).tobytes()
 
 
-def all_counts(small: list[bytes], large: list[bytes]) -> np.ndarray:
+def all_counts(small: list[bytes], large: list[bytes], kind: type = np.int64) -> np.ndarray:
     counts = np.frombuffer(b"".join(small), np.uint8).astype(np.int64)
-    counts[counts == 255] = np.frombuffer(b"".join(large), np.int64)
+    counts[counts == 255] = np.frombuffer(b"".join(large), kind)
     return counts
 
 
-def shard_cuts(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """Where each shard's share of sorted hashes starts, and the end."""
-    return np.searchsorted((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), np.arange(shards + 1))
+def sent(grams: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """Sorted sequences of words in about four bytes each: followers, and the steps between contexts."""
+    followers = (grams & FOLLOWER).astype("<u4").view(np.uint8).reshape(-1, 4)[:, : FOLLOWER_BITS // 8]
+    contexts = (grams >> np.uint64(FOLLOWER_BITS)).astype(np.int64)
+    return followers.tobytes(), *small_counts(np.diff(contexts, prepend=0), np.uint16)
+
+
+def received(followers: bytes, steps: bytes, large: bytes) -> np.ndarray:
+    size = FOLLOWER_BITS // 8
+    low = np.pad(np.frombuffer(followers, np.uint8).reshape(-1, size), ((0, 0), (0, 8 - size))).view("<u8").ravel()
+    return (np.cumsum(all_counts([steps], [large], np.uint16)).astype(np.uint64) << np.uint64(FOLLOWER_BITS)) | low
+
+
+def shards_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each hash; it grows with the hash."""
+    return (hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
 
 
 class Batch:
@@ -140,9 +152,15 @@ class Batch:
         distinct, gram = np.unique(grams, return_inverse=True)
         context = np.empty(len(distinct), np.uint64)
         context[gram] = contexts
-        self.pair, self.triple = np.split(gram, [len(followers)])
-        self.grams = (context >> np.uint64(64 - CONTEXT_BITS) << np.uint64(32)) | (distinct & np.uint64(0xFFFFFFFF))
-        self.cuts, self.gram_cuts = shard_cuts(self.names, shards), shard_cuts(distinct, shards)
+        grams = (context >> np.uint64(64 - CONTEXT_BITS) << np.uint64(FOLLOWER_BITS)) | (distinct & FOLLOWER)
+        # Within each shard they are sorted, as neighbours are then sent as steps.
+        shard, every = shards_of(distinct, shards), np.arange(shards + 1)
+        order = np.lexsort((grams, shard))
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        self.grams, self.gram_cuts = grams[order], np.searchsorted(shard, every)
+        self.pair, self.triple = np.split(place[gram], [len(followers)])
+        self.cuts = np.searchsorted(shards_of(self.names, shards), every)
 
 
 def packed_texts(texts: DataFrame, sample: bytes) -> DataFrame:
@@ -174,16 +192,15 @@ def counted(batches: DataFrame, shards: int, sample: bytes = b"") -> DataFrame:
         uses[batch.begin] = train.sum()
         grams = np.concatenate([batch.pair[learned], batch.triple[learned[batch.later]]])
         gram_uses = np.bincount(grams, minlength=len(batch.grams))
-        sent = batch.grams.view(np.uint8).reshape(-1, 8)[:, :SENT]
         rows = []
         for k in range(shards):
             a, b, c, d = *batch.cuts[k : k + 2], *batch.gram_cuts[k : k + 2]
             if b > a or d > c:
-                parts = (batch.names[a:b].tobytes(), uses[a:b].tobytes(), sent[c:d].tobytes(), *small_counts(gram_uses[c:d]))
+                parts = (batch.names[a:b].tobytes(), *small_counts(uses[a:b]), *sent(batch.grams[c:d]), *small_counts(gram_uses[c:d]))
                 rows.append({"batch": table["batch"][0].as_py(), "shard": k} | dict(zip(fields, parts)))
         return pa.Table.from_pylist(rows, schema=kind)
 
-    fields = ("names", "uses", "grams", "gram_uses", "large_uses")
+    fields = ("names", "uses", "large_uses", "followers", "steps", "large_steps", "gram_uses", "large_gram_uses")
     kind = pa.schema([("batch", pa.int32()), ("shard", pa.int32()), *((n, pa.binary()) for n in fields)])
     return batches.groupBy("batch").applyInArrow(run, "batch int, shard int, " + ", ".join(f"{n} binary" for n in fields))
 
@@ -193,30 +210,29 @@ def answered(asked: DataFrame) -> DataFrame:
 
     def run(table: pa.Table) -> pa.Table:
         read = lambda name: table[name].to_pylist()
-        names, sent = read("names"), read("grams")
+        names, asked_for = read("names"), [received(*parts) for parts in zip(read("followers"), read("steps"), read("large_steps"))]
         vocabulary, word = np.unique(np.frombuffer(b"".join(names), np.uint64), return_inverse=True)
         total = np.zeros(len(vocabulary), np.int64)
-        np.add.at(total, word, np.frombuffer(b"".join(read("uses")), np.int64))
-        bytes_ = np.frombuffer(b"".join(sent), np.uint8).reshape(-1, SENT)
-        grams = np.pad(bytes_, ((0, 0), (0, 8 - SENT))).view(np.uint64).ravel()
-        uses = all_counts(read("gram_uses"), read("large_uses"))
+        np.add.at(total, word, all_counts(read("uses"), read("large_uses")))
+        grams, uses = np.concatenate(asked_for), all_counts(read("gram_uses"), read("large_gram_uses"))
         distinct, which = np.unique(grams[uses > 0], return_inverse=True)
         times = np.zeros(len(distinct), np.int64)
         np.add.at(times, which, uses[uses > 0])
         counts = FollowerTrie(distinct, times).find(grams)
         tokens = (total > 0) & (vocabulary != BEGIN)
         rows, w, g = [], 0, 0
-        for own, asked_for in zip(names, sent):
-            v, h = w + len(own) // 8, g + len(asked_for) // SENT
-            rows.append((total[word[w:v]].tobytes(), *small_counts(counts[g:h])))
+        for own, asked in zip(names, asked_for):
+            v, h = w + len(own) // 8, g + len(asked)
+            rows.append((*small_counts(total[word[w:v]]), *small_counts(counts[g:h])))
             w, g = v, h
-        totals, small, large = (pa.array(column, pa.binary()) for column in zip(*rows))
+        totals, large_totals, small, large = (pa.array(column, pa.binary()) for column in zip(*rows))
         same = lambda value: pa.array([int(value)] * len(rows), pa.int64())
         return pa.table(
             {
                 "batch": table["batch"],
                 "shard": table["shard"],
                 "totals": totals,
+                "large_totals": large_totals,
                 "counts": small,
                 "large_counts": large,
                 "n_tokens": same(total[tokens].sum()),
@@ -224,7 +240,7 @@ def answered(asked: DataFrame) -> DataFrame:
             }
         )
 
-    schema = "batch int, shard int, totals binary, counts binary, large_counts binary, n_tokens long, n_words long"
+    schema = "batch int, shard int, totals binary, large_totals binary, counts binary, large_counts binary, n_tokens long, n_words long"
     return asked.groupBy("shard").applyInArrow(run, schema)
 
 
@@ -253,7 +269,7 @@ def language_model_scores(
     def run(table: pa.Table, replies: pa.Table) -> pa.Table:
         batch = Batch(unpacked(table["text"], sample), shards)
         replies = replies.sort_by("shard")
-        totals = np.frombuffer(b"".join(replies["totals"].to_pylist()), np.int64)
+        totals = all_counts(replies["totals"].to_pylist(), replies["large_totals"].to_pylist())
         counts = all_counts(replies["counts"].to_pylist(), replies["large_counts"].to_pylist())
         alone = (totals[batch.word] + 1) / (n + v + 1)
         after_one = (counts[batch.pair] + prior * alone) / (totals[batch.context] + prior)

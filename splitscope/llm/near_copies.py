@@ -21,12 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from splitscope.llm.components import components
+from splitscope.llm.language_model import packed_texts, unpacked
+from splitscope.llm.repeated_passages import sample_text
 from splitscope.llm.set_signatures import Signatures
-from splitscope.llm.staging import documents, small_side, staged
+from splitscope.llm.staging import documents, keyed, small_side, staged
 from splitscope.llm.text_hashes import mixed, shingles, slices, words
 
 #: Shingles that one block of a cluster holds at most, on average.
 BLOCK_SHINGLES = 2_000_000
+#: Signatures that are compared before they are moved, at a time.
+GROUP_SIGNATURES = 2_000_000
 
 
 def text_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -35,77 +39,89 @@ def text_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         yield from shingles(*words(letters, bounds), size)
 
 
-def described(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document its number of shingles, a 128-bit digest of the set, and its signatures."""
+def described(docs: DataFrame, size: int) -> DataFrame:
+    """Per document its number of shingles and a 128-bit digest of the set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signatures = Signatures(percent)
         for batch in batches:
-            counts, digests, signed = [], [], []
+            counts, digests = [], []
             for elements in text_sets(batch.column(1), size):
                 counts.append(len(elements))
                 digests.append(np.array([mixed(elements).sum(), mixed(elements + np.uint64(1)).sum()], np.uint64).tobytes())
-                signed.append(signatures.of(elements).view(np.int64))
-            ends = np.cumsum([0, *map(len, signed)], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*signed, np.zeros(0, np.int64)])))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), lists],
-                ["id", "n_shingles", "digest", "signatures"],
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary())], ["id", "n_shingles", "digest"]
             )
 
-    schema = T.StructType(
-        [
-            T.StructField("id", docs.schema[0].dataType),
-            T.StructField("n_shingles", T.LongType()),
-            T.StructField("digest", T.BinaryType()),
-            T.StructField("signatures", T.ArrayType(T.LongType())),
-        ]
-    )
-    return docs.mapInArrow(run, schema)
+    kinds = [T.StructField("n_shingles", T.LongType()), T.StructField("digest", T.BinaryType())]
+    return docs.mapInArrow(run, T.StructType([T.StructField("id", docs.schema[0].dataType), *kinds]))
 
 
-def sharing(signed: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) that connect all ids with a common ``signature``.
+def signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The signatures of all documents, each with one ``id`` per group of rows, and links to the ids left out.
 
-    The rows are sorted by signature and id over all partitions, so each is moved once and
-    a signature that very many ids share is spread over several tasks. Each task links the
-    ids of a signature to the first one it holds; the signatures at the ends of its range
-    may go on in the next task, and their first ids are linked afterwards.
+    Where documents read together share a signature, only the first carries it further; a row
+    with an ``other`` links two of them. So a large group of near copies is small before it is
+    moved.
     """
 
+    def group(ids: list[pa.Array], signatures: list[np.ndarray]) -> pa.RecordBatch:
+        owner = np.repeat(np.arange(len(signatures)), [len(s) for s in signatures])
+        distinct, first, which = np.unique(np.concatenate(signatures), return_index=True, return_inverse=True)
+        pairs = np.unique(np.column_stack([owner[first][which], owner]), axis=0)
+        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+        every = pa.concat_arrays(ids)
+        spread = mixed(pairs[:, 1].astype(np.uint64))  # links may go anywhere
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.concatenate([distinct, spread]).view(np.int64)),
+                every.take(pa.array(np.concatenate([owner[first], pairs[:, 0]]))),
+                pa.concat_arrays([pa.nulls(len(distinct), every.type), every.take(pa.array(pairs[:, 1]))]),
+            ],
+            ["signature", "id", "other"],
+        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signatures, ids, found, held = Signatures(percent), [], [], 0
+        for batch in batches:
+            for row, elements in enumerate(text_sets(batch.column(1), size)):
+                ids.append(batch.column(0).slice(row, 1))
+                found.append(signatures.of(elements))
+                held += len(found[-1])
+                if held >= GROUP_SIGNATURES:
+                    yield group(ids, found)
+                    ids, found, held = [], [], 0
+        if found:
+            yield group(ids, found)
+
+    kind = docs.schema[0].dataType
+    return docs.mapInArrow(run, T.StructType([T.StructField("signature", T.LongType()), T.StructField("id", kind), T.StructField("other", kind)]))
+
+
+def sharing(signed: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that connect all ids with a common ``signature``, and those to an ``other``."""
+
     kind = signed.schema["id"].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = None  # the first row of the latest signature
         for batch in batches:
+            known = batch.filter(batch.column("other").is_valid())
+            yield pa.RecordBatch.from_arrays([known.column("id"), known.column("other")], ["a", "b"])
+            batch = batch.filter(batch.column("other").is_null())
             if not batch.num_rows:
                 continue
-            if first is None:
-                yield end_of_range(batch.slice(0, 1))
-            else:
+            if first is not None:
                 batch = pa.Table.from_batches([first, batch]).combine_chunks().to_batches()[0]
             signature, ids = batch.column("signature").to_numpy(), batch.column("id")
             starts = np.flatnonzero(np.diff(signature, prepend=~signature[:1]))
             own = np.repeat(starts, np.diff(starts, append=len(signature)))
             others = np.flatnonzero(own != np.arange(len(own)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(others), pa.int64()), ids.take(pa.array(own[others])), ids.take(pa.array(others))],
-                ["signature", "a", "b"],
-            )
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(own[others])), ids.take(pa.array(others))], ["a", "b"])
             first = batch.slice(starts[-1], 1)
-        if first is not None:
-            yield end_of_range(first)
 
-    def end_of_range(row: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([row.column("signature"), row.column("id"), row.column("id")], ["signature", "a", "b"])
-
-    schema = T.StructType([T.StructField("signature", T.LongType()), T.StructField("a", kind), T.StructField("b", kind)])
-    ordered = signed.select("signature", "id").repartitionByRange("signature", "id").sortWithinPartitions("signature", "id")
-    found = staged(ordered.mapInArrow(run, schema).distinct(), "signature-links")
-    ends = found.where("signature is not null")
-    firsts = ends.groupBy("signature").agg(F.min("a").alias("first"))
-    across = ends.join(firsts, "signature").select(F.col("first").alias("a"), "b")
-    return found.where("signature is null").select("a", "b").union(across).where("a <> b")
+    ordered = signed.select("signature", "id", "other").repartition("signature").sortWithinPartitions("signature", "id")
+    links = ordered.mapInArrow(run, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
+    return staged(links.distinct(), "signature-links")
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -165,13 +181,13 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return result
 
 
-def searched(members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between the texts that share a ``task``, as edges to the first connected one."""
+def searched(members: DataFrame, size: int, percent: int, sample: bytes) -> DataFrame:
+    """Links between the packed texts that share a ``task``, as edges to the first connected one."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         ids = table["id"]
-        sets = [s for chunk in table["text"].chunks for s in text_sets(chunk, size)]
+        sets = [s for chunk in unpacked(table["text"], sample).chunks for s in text_sets(chunk, size)]
         first = linked(sets, percent)
         joined = np.flatnonzero(first != np.arange(len(first)))
         return pa.table({"a": ids.take(pa.array(first[joined])), "b": ids.take(pa.array(joined))})
@@ -198,24 +214,24 @@ def near_copies(
     ignored.
     """
     texts = documents(docs, id_col, text_col).toDF("id", "text")
-    sets = staged(described(texts, size, percent), "shingle-sets")
+    sets = staged(described(texts, size), "shingle-sets")
     classes = staged(
         sets.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("id").alias("first"), F.count("*").alias("copies")),
         "set-classes",
     )
     several = classes.where("copies > 1").select("digest", "n_shingles", "first")
-    # The first document of each class stands for it. The sets carry their signatures, so they stay in place if they can.
-    own = sets.join(small_side(several), ["digest", "n_shingles"], "left").where("n_shingles > 0 and (first is null or first = id)")
-    signed = own.select("id", F.explode("signatures").alias("signature"))
-    clusters = components(sharing(signed)).withColumnRenamed("node", "id")
-    sized = staged(clusters.join(sets.select("id", "n_shingles"), "id"), "clusters")
+    # The first document of each class stands for it in the search.
+    firsts = sets.join(small_side(several), ["digest", "n_shingles"], "left").where("n_shingles > 0 and (first is null or first = id)")
+    clusters = components(sharing(signed(texts, size, percent))).withColumnRenamed("node", "id")
+    sized = staged(clusters.join(firsts.select("id", "n_shingles"), "id"), "clusters")
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     tasks = sized.join(staged(blocks, "cluster-blocks"), "component").select("id", "component", block.alias("block"), other)
     task = F.struct("component", F.least("block", "other"), F.greatest("block", "other")).alias("task")
-    members = texts.join(small_side(staged(tasks.select("id", task), "tasks")), "id")
-    links = staged(searched(members, size, percent), "links")
+    sample = sample_text(texts)
+    members = packed_texts(texts, sample).join(small_side(staged(tasks.select("id", task), "tasks")), "id")
+    links = staged(searched(members, size, percent, sample), "links")
     joined = components(links).withColumnRenamed("node", "first")
     return (
         sets.select("id", "n_shingles", "digest")
@@ -226,8 +242,11 @@ def near_copies(
     )
 
 
-def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with the first document of each group of near copies, all columns unchanged."""
-    found = near_copies(docs, id_col, text_col, **options)
-    dropped = found.where(F.col("component_id") != F.col(id_col)).select(id_col)
-    return docs.join(staged(dropped, "dropped-near-copies"), id_col, "left_anti").select(*docs.columns)
+def without_near_copies(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """``docs`` with one document of each group of near copies, all columns unchanged.
+
+    Rows are told apart by a key of their own, as ids can be null or repeated.
+    """
+    rows, key = keyed(docs)
+    dropped = near_copies(rows, key, text_col, **options).where(F.col("component_id") != F.col(key)).select(key)
+    return rows.join(staged(dropped, "dropped-near-copies"), key, "left_anti").select(*docs.columns)

@@ -133,11 +133,12 @@ def quality_scores(docs: DataFrame, ensemble: RuleEnsemble, id_col: str = "doc_i
     return measured.select(id_col, ensemble.score().alias("score"))
 
 
-def good_documents(docs: DataFrame, ensemble: RuleEnsemble, least: float = 0.3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that score ``least`` or more, all columns unchanged.
+def good_documents(docs: DataFrame, ensemble: RuleEnsemble, least: float = 0.3, text_col: str = "text") -> DataFrame:
+    """The documents that score ``least`` or more, all columns unchanged; each row is judged by its own text.
 
-    Scores are written before they are compared: a filter straight on them would work out
-    the statistics of a text anew for every rule.
+    Scores are written, with the documents, before they are compared: a filter straight on
+    them would work out the statistics of a text anew for every rule.
     """
-    scores = staged(quality_scores(docs, ensemble, id_col, text_col), "document-scores")
-    return docs.join(scores.where(F.col("score") < least).select(id_col), id_col, "left_anti").select(*docs.columns)
+    measured = docs.select(F.struct(*docs.columns).alias("document"), *(c.alias(n) for n, c in statistics(F.coalesce(text_col, F.lit(""))).items()))
+    scored = staged(measured.select("document", ensemble.score().alias("score")), "scored-documents")
+    return scored.where(F.col("score") >= least).select("document.*")

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from splitscope.llm.staging import staged, word_count
+from splitscope.llm.staging import free_name, keyed, staged, word_count
 
 #: Cells per unit of the key's logarithm: a coarse grid, then a finer one inside one coarse cell.
 GRIDS = (16, 1024)
@@ -62,13 +62,13 @@ def source_targets(totals: DataFrame, weights: Sequence[float], cap: float, shar
     )
 
 
-def drawn(docs: DataFrame, id_col: str, source_col: str, text_col: str, weight: Column | None, seed: int) -> list[Column]:
+def drawn(docs: DataFrame, name: Column, source_col: str, text_col: str, weight: Column | None, seed: int) -> list[Column]:
     """The columns the draw works on: source, size and logarithm of the key."""
     weight = quality_weight(F.col(text_col)) if weight is None else weight
     return [
         docs[source_col].alias("source"),
         word_count(docs[text_col]).alias("size"),
-        log_key(docs[id_col], weight, seed).alias("log_key"),
+        log_key(name, weight, seed).alias("log_key"),
     ]
 
 
@@ -159,6 +159,7 @@ def source_mix(
     share: float = 1.0,
     weight: Column | None = None,
     seed: int = 0,
+    name: Column | None = None,
 ) -> DataFrame:
     """How much of each document a mix of the sources takes.
 
@@ -166,9 +167,10 @@ def source_mix(
     ``target``, ``taken`` (words the mix takes, repeats counted) and ``copies``. ``weight``
     is a column of positive quality weights, by default :func:`quality_weight`. A null
     source is a source of its own; null and empty texts have size 0 and take nothing;
-    rows repeated under one id draw the same key. Other columns are ignored.
+    rows repeated under one id draw the same key, or under one ``name`` if that is given.
+    Other columns are ignored.
     """
-    columns = drawn(docs, id_col, source_col, text_col, weight, seed)
+    columns = drawn(docs, docs[id_col] if name is None else name, source_col, text_col, weight, seed)
     sized = staged(docs.select(F.col(id_col).alias("id"), *columns), "drawn-keys")
     plan = mix_plan(sized, weights, cap, share).withColumnRenamed("source", "owner")
     return sized.join(plan, F.col("source").eqNullSafe(F.col("owner"))).select(
@@ -182,8 +184,15 @@ def source_mix(
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", **options) -> DataFrame:
-    """The mix itself: ``docs`` with each document repeated as often as the mix takes it."""
-    copies = source_mix(docs, id_col, source_col, text_col, **options).where("copies > 0")
-    names = staged(copies.select(F.col(id_col).alias("mixed_id"), "copies").distinct(), "mixed-copies")
-    repeated = docs.join(names, docs[id_col] == names["mixed_id"])
-    return repeated.select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), names["copies"])).alias("copy")).drop("copy")
+    """The mix itself: ``docs`` with each document repeated as often as the mix takes it.
+
+    Rows are told apart by a key of their own, as ids can be null or repeated; each draws by
+    its id and text, so a further run draws alike.
+    """
+    rows, key = keyed(docs)
+    name = F.xxhash64(F.col(id_col), F.col(text_col))
+    taken = source_mix(rows, key, source_col, text_col, name=name, **options).where("copies > 0")
+    copies = free_name(rows, "copies")
+    repeated = rows.join(staged(taken.select(key, F.col("copies").alias(copies)), "mixed-copies"), key)
+    every = free_name(rows, "copy")
+    return repeated.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col(copies))).alias(every)).drop(every)

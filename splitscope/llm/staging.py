@@ -33,6 +33,20 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` stored with a number of its own for each row, and the name of that column."""
+    key = free_name(docs, "row")
+    return staged(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents"), key
+
+
 def small_side(df: DataFrame, rows: int = 250_000) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``rows`` (narrow) rows, else as it is."""
     return F.broadcast(df) if df.count() <= rows else df

@@ -84,7 +84,7 @@ def test_similar_sets_of_any_sizes_share_a_signature(percent):
 
 
 def test_a_signature_links_its_ids_across_tasks(spark):
-    signed = spark.range(3000).selectExpr("id", "if(id % 3 = 0, -5, id % 40) as signature")
+    signed = spark.range(3000).selectExpr("id", "if(id % 3 = 0, -5, id % 40) as signature", "cast(null as long) as other")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         found = {r.node: r.component for r in components(near_copies.sharing(signed)).collect()}
@@ -223,7 +223,7 @@ def test_followers_of_a_frequent_word_spread_over_the_shards(spark):
     rows = [(k % 5, True, " ".join(f"the w{k}x{j}" for j in range(200))) for k in range(20)]
     texts = language_model.packed_texts(spark.createDataFrame(rows, "batch int, train boolean, text string"), b"")
     asked = language_model.counted(texts, 8)
-    sizes = [r.bytes for r in asked.groupBy("shard").agg(F.sum(F.length("grams")).alias("bytes")).collect()]
+    sizes = [r.bytes for r in asked.groupBy("shard").agg(F.sum(F.length("followers")).alias("bytes")).collect()]
     assert len(sizes) == 8 and max(sizes) < 1.5 * sum(sizes) / 8
 
 
