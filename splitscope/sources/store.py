@@ -139,12 +139,12 @@ def upsert(
     staging = f"{path.rstrip('/')}-staging-{token}"
     balanced(merged, [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     overwrite_partitions(read(spark, staging, schema), path, [partition_col])
-    _remove(spark, staging)
-    _remove(spark, fresh_path)
+    remove_own(spark, staging)
+    remove_own(spark, fresh_path)
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    """Removes a staging folder this module created itself."""
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Removes a staging folder that this library wrote in the same run."""
     fs, p = _hadoop_path(spark, path)
     fs.delete(p, True)
 
