@@ -14,6 +14,7 @@ from splitscope.functions.columns import date_label, date_label_of_day, day_numb
 from splitscope.schemas import DAY_MS
 
 MAU_DAYS = 30
+USER = ["projectId", "userId"]
 
 
 def _in_closed_window(end_ms: int, length_ms: int):
@@ -59,40 +60,66 @@ def mau_series(sessions: DataFrame, first_day: int, last_day: int, days: int = M
     a running sum per project over the days gives the exact distinct count.
     Nothing is exploded per user and day.
     """
+    runs = _merge_runs(active_spans(sessions, first_day, last_day, days), USER)
+    return _running_counts(user_changes(runs), first_day, last_day, "count")
+
+
+def active_spans(sessions: DataFrame, first_day: int, last_day: int, days: int = MAU_DAYS) -> DataFrame:
+    """Per (project, user) the midnights ``a .. b`` of the range for which each session counts, distinct."""
     _check_days(first_day, last_day)
     d = F.floor(F.col("timestamp") / DAY_MS)
-    spans = (
-        _seen_by_midnights(sessions, first_day, last_day, days)
-        .select(
-            "projectId",
-            "userId",
-            F.when(_midnight_flag(), d).otherwise(d + 1).cast("long").alias("a"),
-            (d + days).cast("long").alias("b"),
-        )
-        .distinct()
-        .select(
-            "projectId",
-            "userId",
-            F.greatest("a", F.lit(first_day)).alias("a"),
-            F.least("b", F.lit(last_day)).alias("b"),
-        )
-        .where(F.col("a") <= F.col("b"))
+    own = _seen_by_midnights(sessions, first_day, last_day, days).select(
+        *USER,
+        F.when(_midnight_flag(), d).otherwise(d + 1).cast("long").alias("a"),
+        (d + days).cast("long").alias("b"),
     )
-    runs = _merge_runs(spans, ["projectId", "userId"])
+    clipped = own.distinct().select(*USER, F.greatest("a", F.lit(first_day)).alias("a"), F.least("b", F.lit(last_day)).alias("b"))
+    return clipped.where(F.col("a") <= F.col("b"))
+
+
+def user_changes(runs: DataFrame) -> DataFrame:
+    """Per project and midnight the change in users: +1 where a run begins, -1 after its end."""
     deltas = runs.select("projectId", F.col("a").alias("dayNumber"), F.lit(1).alias("delta")).unionByName(
         runs.select("projectId", (F.col("b") + 1).alias("dayNumber"), F.lit(-1).alias("delta"))
     )
-    per_day = deltas.groupBy("projectId", "dayNumber").agg(F.sum("delta").alias("delta"))
-    return _running_counts(per_day, first_day, last_day, "count")
+    return deltas.groupBy("projectId", "dayNumber").agg(F.sum("delta").alias("delta"))
 
 
-def _merge_runs(spans: DataFrame, keys: list[str]) -> DataFrame:
-    """Merges overlapping or adjacent integer intervals [a, b] per key into disjoint runs."""
+def newly_active(spans: DataFrame, known: DataFrame) -> DataFrame:
+    """The midnights of ``spans`` that ``known`` lacks, as disjoint runs ``a .. b`` per (project, user).
+
+    ``known`` holds disjoint runs. Known and new ones together form islands; what lies
+    between the known runs of an island is new. A user has at most one run per day.
+    """
+    both = spans.select(*USER, "a", "b", F.lit(False).alias("old")).unionByName(known.select(*USER, "a", "b", F.lit(True).alias("old")))
+    islands = _islands(both, USER).groupBy(*USER, "_run").agg(
+        F.min("a").alias("first"),
+        F.max("b").alias("last"),
+        F.sort_array(F.collect_list(F.when(F.col("old"), F.struct("a", "b")))).alias("held"),
+    )
+    begins = F.concat(F.array("first"), F.transform("held", lambda run: run.b + 1))
+    ends = F.concat(F.transform("held", lambda run: run.a - 1), F.array("last"))
+    gaps = islands.select(*USER, F.inline(F.arrays_zip(begins.alias("a"), ends.alias("b"))).alias("a", "b"))
+    return gaps.where(F.col("a") <= F.col("b"))
+
+
+def mau_of_changes(changes: DataFrame, first_day: int, last_day: int) -> DataFrame:
+    """MAU for every midnight of the range from the changes of all batches."""
+    total = changes.groupBy("projectId", "dayNumber").agg(F.sum("delta").alias("delta"))
+    return _running_counts(total, first_day, last_day, "count")
+
+
+def _islands(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Numbers the groups of overlapping or adjacent integer intervals [a, b] per key, as ``_run``."""
     w = Window.partitionBy(*keys).orderBy("a", "b")
     prev_end = F.max("b").over(w.rowsBetween(Window.unboundedPreceding, -1))
     starts = spans.withColumn("_new", F.when(prev_end.isNull() | (F.col("a") > prev_end + 1), 1).otherwise(0))
-    islands = starts.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return islands.groupBy(*keys, "_run").agg(F.min("a").alias("a"), F.max("b").alias("b"))
+    return starts.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def _merge_runs(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Merges overlapping or adjacent integer intervals [a, b] per key into disjoint runs."""
+    return _islands(spans, keys).groupBy(*keys, "_run").agg(F.min("a").alias("a"), F.max("b").alias("b"))
 
 
 def _running_counts(per_day: DataFrame, first_day: int, last_day: int, name: str) -> DataFrame:
