@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from functools import wraps
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitscope.sources import store
@@ -11,6 +14,32 @@ from splitscope.sources import store
 SPACES = r"\x20\x09-\x0D"
 
 
+#: Folders written by the stage that runs now, and by the stage before it.
+_written: list[str] = []
+_before: list[str] = []
+
+
+def stage(run: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """A stage of a pipeline, which first removes what the stage before it wrote in between.
+
+    The result of a stage is stored before the next one begins, so nothing reads those
+    tables any more. If the next one is given documents that still do, they stay.
+    """
+
+    @wraps(run)
+    def cleaned(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        read = docs.inputFiles()
+        for path in [p for p in _before if not any(p in file for file in read)]:
+            store.remove_own(spark, path)
+            _before.remove(path)
+        _written.clear()
+        result = run(spark, docs, sf_dir)
+        _before.extend(_written)
+        return result
+
+    return cleaned
+
+
 def documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *more: str) -> DataFrame:
     """Only the columns an operator works on, so that others cannot clash; a null text is empty."""
     return docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias(text_col), *more)
@@ -29,6 +58,7 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     execution can split a hot key.
     """
     path = store.new_folder(df.sparkSession, purpose)
+    _written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
