@@ -1,7 +1,8 @@
 """Similarity join of documents by the Jaccard similarity of their word shingles.
 
-Documents with equal shingle sets form one class, and one of them stands for it. Shared
-signatures (:mod:`splitscope.llm.set_signatures`) gather the classes that can be similar
+Documents with equal shingle sets form one class, and one of them stands for it. A document
+with too many shingles that no other has cannot be similar to any, so most documents leave
+the search early. Shared signatures (:mod:`splitscope.llm.set_signatures`) gather the others
 into clusters. In each cluster a T-occurrence search finds the links: every set looks up
 its shingles in inverted lists, and a partner must occur in at least T of them. As in
 DivideSkip, the short lists are merged first, which leaves few candidates; these are then
@@ -31,6 +32,10 @@ from splitscope.llm.text_hashes import mixed, shingles, slices, words
 BLOCK_SHINGLES = 2_000_000
 #: Signatures that are compared before they are moved, at a time.
 GROUP_SIGNATURES = 2_000_000
+#: Share of all hash values looked at first, as a multiple of the share of a set that may differ.
+FIRST_SHARE = 1.5
+#: Shingles of documents read together that are compared before they are moved.
+GROUP_SHINGLES = 2_000_000
 
 
 def text_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -56,6 +61,48 @@ def described(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, T.StructType([T.StructField("id", docs.schema[0].dataType), *kinds]))
 
 
+def held(texts: DataFrame, size: int, share: float) -> DataFrame:
+    """Each ``shingle`` among the given share of all hash values, with the ``id`` of the text that has it.
+
+    A shingle of several texts that are read together is sent once and without an id.
+    """
+    bound = np.uint64(min(int(share * 2**64), 2**64 - 1))
+
+    def group(ids: list[pa.Array], found: list[np.ndarray]) -> pa.RecordBatch:
+        owner = np.repeat(np.arange(len(found)), [len(s) for s in found])
+        distinct, first, texts = np.unique(np.concatenate(found), return_index=True, return_counts=True)
+        owners = pa.array(owner[first], mask=texts > 1)
+        return pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.concat_arrays(ids).take(owners)], ["shingle", "id"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, found, waiting = [], [], 0
+        for batch in batches:
+            for row, elements in enumerate(text_sets(batch.column(1), size)):
+                ids.append(batch.column(0).slice(row, 1))
+                found.append(elements[: np.searchsorted(elements, bound, "right")].copy())
+                waiting += len(found[-1])
+                if waiting >= GROUP_SHINGLES:
+                    yield group(ids, found)
+                    ids, found, waiting = [], [], 0
+        if found:
+            yield group(ids, found)
+
+    return texts.mapInArrow(run, T.StructType([T.StructField("shingle", T.LongType()), T.StructField("id", texts.schema["id"].dataType)]))
+
+
+def with_company(texts: DataFrame, sizes: DataFrame, size: int, percent: int, share: float) -> DataFrame:
+    """The rows of ``sizes`` (``id``, ``n_shingles``) whose texts can be similar to another.
+
+    Similar sets have at least ``percent`` of either in common, so at most the rest of a set
+    occurs nowhere else. Counting such shingles among a share of all hash values can only
+    find fewer of them: it keeps more documents, but loses none.
+    """
+    holders = held(texts, size, share).groupBy("shingle").agg(F.count("*").alias("holders"), F.min("id").alias("id"))
+    alone = holders.where("holders = 1 and id is not null").groupBy("id").agg(F.count("*").alias("alone"))
+    few = 100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("n_shingles")
+    return sizes.join(alone, "id", "left").where(few).select("id", "n_shingles")
+
+
 def signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The signatures of all documents, each with one ``id`` per group of rows, and links to the ids left out.
 
@@ -222,15 +269,20 @@ def near_copies(
     several = classes.where("copies > 1").select("digest", "n_shingles", "first")
     # The first document of each class stands for it in the search.
     firsts = sets.join(small_side(several), ["digest", "n_shingles"], "left").where("n_shingles > 0 and (first is null or first = id)")
-    clusters = components(sharing(signed(texts, size, percent))).withColumnRenamed("node", "id")
-    sized = staged(clusters.join(firsts.select("id", "n_shingles"), "id"), "clusters")
+    able, sizes = texts, firsts.select("id", "n_shingles")
+    # A share of the shingles rules most documents out; all shingles of the others follow.
+    for share in (min(1.0, FIRST_SHARE * (100 - percent) / 100), 1.0):
+        sizes = staged(with_company(able, sizes, size, percent, share), "possible-copies")
+        able = staged(able.join(small_side(sizes.select("id")), "id"), "possible-texts")
+    clusters = components(sharing(signed(able, size, percent))).withColumnRenamed("node", "id")
+    sized = staged(clusters.join(sizes, "id"), "clusters")
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     tasks = sized.join(staged(blocks, "cluster-blocks"), "component").select("id", "component", block.alias("block"), other)
     task = F.struct("component", F.least("block", "other"), F.greatest("block", "other")).alias("task")
-    sample = sample_text(texts)
-    members = packed_texts(texts, sample).join(small_side(staged(tasks.select("id", task), "tasks")), "id")
+    sample = sample_text(able)
+    members = packed_texts(able, sample).join(small_side(staged(tasks.select("id", task), "tasks")), "id")
     links = staged(searched(members, size, percent, sample), "links")
     joined = components(links).withColumnRenamed("node", "first")
     return (

@@ -114,6 +114,18 @@ def test_near_copies_lose_no_link(docs, texts, size, percent, block):
     assert {tuple(r) for r in got} == {(i, len(sets[i]), root[i]) for i in sets}
 
 
+@pytest.mark.parametrize("share", [0.3, 1.0])
+def test_only_texts_with_too_many_words_of_their_own_leave_the_search(spark, share):
+    shared = [f"w{k}" for k in range(400)]
+    own = {0: 0, 1: 80, 2: 100, 3: 101, 4: 400}  # words that no other text has, beside the 400 shared ones
+    rows = [(i, " ".join(shared + [f"own{i}x{k}" for k in range(n)])) for i, n in own.items()]
+    rows += [(5, " ".join(f"alone{k}" for k in range(400))), (6, "")]
+    texts = spark.createDataFrame(rows, "id long, text string").repartition(3)
+    sizes = near_copies.described(texts, 1).where("n_shingles > 0")
+    kept = {r.id for r in near_copies.with_company(texts, sizes, 1, 80, share).collect()}
+    assert kept == {0, 1, 2} if share == 1 else {0, 1, 2} <= kept <= {0, 1, 2, 3, 4}
+
+
 @pytest.mark.parametrize("common", [repeated_passages.COMMON, 5, 1])
 def test_repeated_passages(docs, texts, common):
     seen: set[bytes] = set()
