@@ -41,7 +41,7 @@ def revenue_per_user_by_variation(spark: SparkSession, data_dir: str) -> DataFra
 
 def experiment_daily_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = Dataset(spark, data_dir)
-    stats = rollups.hourly_session_stats(ds.sessions, ds.experiments, ds.assignments)
+    stats = rollups.hourly_session_stats(ds.stored_sessions, ds.experiments, ds.assignments)
     return analysis.experiment_daily_cumulative(stats)
 
 
@@ -84,8 +84,8 @@ def variation_lift(spark: SparkSession, data_dir: str, baseline: str = "control"
 def experiment_daily_conversion(spark: SparkSession, data_dir: str, action: str = "buy") -> DataFrame:
     """Daily exposed and converting sessions per variation, for experiment timeline charts."""
     ds = Dataset(spark, data_dir)
-    session_stats = rollups.hourly_session_stats(ds.sessions, ds.experiments, ds.assignments)
-    activity_stats = rollups.hourly_activity_stats(ds.sessions, ds.activities, ds.experiments, ds.assignments)
+    session_stats = rollups.hourly_session_stats(ds.stored_sessions, ds.experiments, ds.assignments)
+    activity_stats = rollups.hourly_activity_stats(ds.stored_sessions, ds.stored_activities, ds.experiments, ds.assignments)
     return analysis.experiment_daily_conversion(session_stats, activity_stats, action)
 
 

@@ -19,7 +19,7 @@ from splitscope.plans.inputs import Dataset
 from splitscope.plans.refresh_jobs import Workspace, open_workspace, read_ledger
 from splitscope.plans.usage_jobs import FIRST_MIDNIGHT_DAY, LAST_MIDNIGHT_DAY
 from splitscope.schemas import ACTIVITY_STATS_KEY, HOUR_MS, SESSION_STATS_KEY
-from splitscope.sources import store
+from splitscope.sources import store, tables
 
 CHANGES = "ChangedHours"
 # 24 Mar 2026 UTC.
@@ -39,8 +39,8 @@ def changed_hours(sessions: DataFrame, activities: DataFrame, start: int, end: i
 def _upsert_hours(spark: SparkSession, ds: Dataset, ws: Workspace, sessions: DataFrame, activities: DataFrame) -> None:
     s_stats = rollups.hourly_session_stats(sessions, ds.experiments, ds.assignments)
     a_stats = rollups.hourly_activity_stats(sessions, activities, ds.experiments, ds.assignments)
-    store.upsert(spark, s_stats, ws.session_stats, SESSION_STATS_KEY, schemas.SESSION_STATS)
-    store.upsert(spark, a_stats, ws.activity_stats, ACTIVITY_STATS_KEY, schemas.ACTIVITY_STATS)
+    store.upsert(spark, s_stats, ws.session_stats, SESSION_STATS_KEY, schemas.SESSION_STATS, placed=True)
+    store.upsert(spark, a_stats, ws.activity_stats, ACTIVITY_STATS_KEY, schemas.ACTIVITY_STATS, placed=True)
 
 
 def refresh_changes(spark: SparkSession, ds: Dataset, ws: Workspace, start: int, end: int) -> tuple[DataFrame, DataFrame]:
@@ -52,7 +52,7 @@ def refresh_changes(spark: SparkSession, ds: Dataset, ws: Workspace, start: int,
     """
     marks = ledger.high_water_marks(read_ledger(spark, ws)).where(F.col("batchName") == CHANGES).first()
     known = stored_within(None, max(end, marks["highWaterMark"] if marks else end))
-    sessions, activities = ds.sessions.where(known), ds.activities.where(known)
+    sessions, activities = ds.stored_sessions.where(known), ds.stored_activities.where(known)
     hours = store.checkpointed(changed_hours(sessions, activities, start, end), spark, "changed-hours")
     # Only activity in the look-ahead of these hours can count.
     ahead = F.explode(F.sequence("hourNumber", F.col("hourNumber") + rollups.LOOKAHEAD_HOURS - 1))
@@ -87,7 +87,7 @@ def refresh_changed_hours(
     ws = open_workspace(spark, ds, "refresh_changed_hours", store_root)
     if not store.exists(spark, ws.activity_stats):
         earlier = stored_within(None, start)
-        _upsert_hours(spark, ds, ws, ds.sessions.where(earlier), ds.activities.where(earlier))
+        _upsert_hours(spark, ds, ws, ds.stored_sessions.where(earlier), ds.stored_activities.where(earlier))
     sessions, activities = refresh_changes(spark, ds, ws, start, end)
     parts = [
         sessions.withColumns({"userAction": F.lit(None).cast("string"), "amount": F.lit(None).cast("double")}),
@@ -105,8 +105,10 @@ class EnlargedDataset(Dataset):
         super().__init__(spark, data_dir)
         accepted = lambda kind, schema: store.read_or_empty(spark, f"{root}/ingest_{kind}/{kind}", schema)
         stored = super()
-        self.sessions = stored.sessions.unionByName(accepted("user_sessions", schemas.SESSIONS))
-        self.activities = stored.activities.unionByName(accepted("user_activities", schemas.ACTIVITIES))
+        self.stored_sessions = stored.stored_sessions.unionByName(accepted("user_sessions", schemas.SESSIONS))
+        self.stored_activities = stored.stored_activities.unionByName(accepted("user_activities", schemas.ACTIVITIES))
+        self.sessions = tables.distinct_by_id(self.stored_sessions)
+        self.activities = tables.distinct_by_id(self.stored_activities)
 
 
 def refresh_all_tables(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
@@ -120,7 +122,7 @@ def refresh_all_tables(spark: SparkSession, data_dir: str, store_root: str | Non
     ingest_jobs.ingest_sessions(spark, data_dir, root)
     ingest_jobs.ingest_activities(spark, data_dir, root)
     ds, ws = EnlargedDataset(spark, data_dir, root), Workspace(root)
-    _upsert_hours(spark, ds, ws, ds.sessions, ds.activities)
+    _upsert_hours(spark, ds, ws, ds.stored_sessions, ds.stored_activities)
     span = FIRST_MIDNIGHT_DAY, LAST_MIDNIGHT_DAY
     store.upsert(spark, usage.mau_series(ds.sessions, *span), ws.mau, schemas.MAU_KEY, schemas.MAU_TABLE)
     performance = usage.performance_series(ds.sessions, ds.activities, *span)

@@ -77,17 +77,17 @@ def assignment_lookup_batched(spark: SparkSession, data_dir: str, chunk_size: in
 def hourly_session_stats(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Session rollup per cell and hour over all stored sessions, upserted into the session stats table."""
     ds = Dataset(spark, data_dir)
-    rows = rollups.hourly_session_stats(ds.sessions, ds.experiments, ds.assignments)
+    rows = rollups.hourly_session_stats(ds.stored_sessions, ds.experiments, ds.assignments)
     path = store.job_folder(spark, SESSION_STATS, store_root)
-    return upsert_and_read(spark, rows, path, schemas.SESSION_STATS_KEY, schemas.SESSION_STATS, rows.columns)
+    return upsert_and_read(spark, rows, path, schemas.SESSION_STATS_KEY, schemas.SESSION_STATS, rows.columns, placed=True)
 
 
 def hourly_activity_stats(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Activity rollup per cell, hour and action with the four-hour look-ahead, upserted into its table."""
     ds = Dataset(spark, data_dir)
-    rows = rollups.hourly_activity_stats(ds.sessions, ds.activities, ds.experiments, ds.assignments)
+    rows = rollups.hourly_activity_stats(ds.stored_sessions, ds.stored_activities, ds.experiments, ds.assignments)
     path = store.job_folder(spark, ACTIVITY_STATS, store_root)
-    return upsert_and_read(spark, rows, path, schemas.ACTIVITY_STATS_KEY, schemas.ACTIVITY_STATS, rows.columns)
+    return upsert_and_read(spark, rows, path, schemas.ACTIVITY_STATS_KEY, schemas.ACTIVITY_STATS, rows.columns, placed=True)
 
 
 def hourly_activity_stats_range(
@@ -108,15 +108,7 @@ def experiment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def totals_of(ds: Dataset) -> DataFrame:
     """Lifetime totals of all experiments."""
-    return _totals(ds, ds.sessions, ds.experiments)
-
-
-def _totals(ds: Dataset, sessions: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Lifetime totals from both hourly rollups, which share one exposure plan."""
-    exposed = exposure.exposures(sessions, exposure.distinct_experiments(experiments))
-    session_stats = rollups.hourly_session_stats(sessions, experiments, ds.assignments, exposed)
-    activity_stats = rollups.hourly_activity_stats(sessions, ds.activities, experiments, ds.assignments, exposed)
-    return rollups.experiment_totals(session_stats, activity_stats)
+    return rollups.lifetime_totals(ds.stored_sessions, ds.stored_activities, ds.experiments, ds.assignments)
 
 
 def stored_totals(ds: Dataset) -> DataFrame:
@@ -161,7 +153,7 @@ def experiment_report(
         session_stats = store.read(spark, paths[0], schemas.SESSION_STATS)
         totals = rollups.experiment_totals(session_stats, store.read(spark, paths[1], schemas.ACTIVITY_STATS))
     else:
-        session_stats = rollups.hourly_session_stats(ds.sessions, ds.experiments, ds.assignments)
+        session_stats = rollups.hourly_session_stats(ds.stored_sessions, ds.experiments, ds.assignments)
     if project_id is None and experiment_name is None and environment is None:
         chosen = busiest_experiment(session_stats)
         if chosen is None:
@@ -169,10 +161,11 @@ def experiment_report(
             return spark.createDataFrame([], REPORT_SCHEMA)
         project_id, experiment_name, environment = chosen
     if not stored:
-        totals = _totals(
-            ds,
-            ds.sessions.where((F.col("projectId") == project_id) & (F.col("environment") == environment)),
+        totals = rollups.lifetime_totals(
+            ds.stored_sessions.where((F.col("projectId") == project_id) & (F.col("environment") == environment)),
+            ds.stored_activities,
             ds.experiments.where(F.col("experimentName") == experiment_name),
+            ds.assignments,
         )
     return rollups.experiment_report(totals, project_id, experiment_name, environment)
 

@@ -122,12 +122,12 @@ def refresh_experiment_stats(spark: SparkSession, ds: Dataset, ws: Workspace, no
 
     def compute(buckets: list[tuple[int, int]]) -> None:
         lo, hi = buckets[0][0], buckets[-1][1] - 1
-        sessions = ds.sessions.where(F.col("timestamp").between(F.lit(lo), F.lit(hi)))
-        activities = ds.activities.where(F.col("timestamp").between(F.lit(lo), F.lit(hi + 4 * HOUR_MS)))
+        sessions = ds.stored_sessions.where(F.col("timestamp").between(F.lit(lo), F.lit(hi)))
+        activities = ds.stored_activities.where(F.col("timestamp").between(F.lit(lo), F.lit(hi + 4 * HOUR_MS)))
         s_stats = rollups.hourly_session_stats(sessions, ds.experiments, ds.assignments)
         a_stats = rollups.hourly_activity_stats(sessions, activities, ds.experiments, ds.assignments)
-        store.upsert(spark, s_stats, ws.session_stats, schemas.SESSION_STATS_KEY, schemas.SESSION_STATS)
-        store.upsert(spark, a_stats, ws.activity_stats, schemas.ACTIVITY_STATS_KEY, schemas.ACTIVITY_STATS)
+        store.upsert(spark, s_stats, ws.session_stats, schemas.SESSION_STATS_KEY, schemas.SESSION_STATS, placed=True)
+        store.upsert(spark, a_stats, ws.activity_stats, schemas.ACTIVITY_STATS_KEY, schemas.ACTIVITY_STATS, placed=True)
 
     return run_buckets(spark, ws, HOURLY, now_ms, compute, chunk_hours)
 
@@ -218,10 +218,10 @@ def incremental_performance(
 
 def backfill(spark: SparkSession, ds: Dataset, ws: Workspace, start: int, end: int) -> None:
     """Recomputes both hourly rollups over ``[start, end]`` and upserts them; the ledger is not touched."""
-    sessions = ds.sessions.where(F.col("timestamp").between(F.lit(start), F.lit(end)))
+    sessions = ds.stored_sessions.where(F.col("timestamp").between(F.lit(start), F.lit(end)))
     s_stats = rollups.hourly_session_stats(sessions, ds.experiments, ds.assignments)
     a_stats = rollups.hourly_activity_stats_range(ds.sessions, ds.activities, ds.experiments, ds.assignments, start, end)
-    store.upsert(spark, s_stats, ws.session_stats, schemas.SESSION_STATS_KEY, schemas.SESSION_STATS)
+    store.upsert(spark, s_stats, ws.session_stats, schemas.SESSION_STATS_KEY, schemas.SESSION_STATS, placed=True)
     store.upsert(spark, a_stats, ws.activity_stats, schemas.ACTIVITY_STATS_KEY, schemas.ACTIVITY_STATS)
 
 
@@ -243,24 +243,24 @@ def rollup_upsert(
     """Merges a fresh session rollup (days from ``from_day``) into one built from older sessions."""
     ds = Dataset(spark, data_dir)
     path = f"{store.new_folder(spark, 'rollup_upsert')}/experiment_session_stats"
-    older = ds.sessions.where(F.col("timestamp") < F.lit(existing_before_ms))
+    older = ds.stored_sessions.where(F.col("timestamp") < F.lit(existing_before_ms))
     existing = rollups.hourly_session_stats(older, ds.experiments, ds.assignments)
-    store.upsert(spark, existing, path, SESSION_STATS_KEY, schemas.SESSION_STATS)
-    fresh = rollups.hourly_session_stats(ds.sessions, ds.experiments, ds.assignments).where(
+    store.upsert(spark, existing, path, SESSION_STATS_KEY, schemas.SESSION_STATS, placed=True)
+    fresh = rollups.hourly_session_stats(ds.stored_sessions, ds.experiments, ds.assignments).where(
         F.col("dayNumber") >= F.lit(from_day)
     )
-    store.upsert(spark, fresh, path, SESSION_STATS_KEY, schemas.SESSION_STATS)
+    store.upsert(spark, fresh, path, SESSION_STATS_KEY, schemas.SESSION_STATS, placed=True)
     return store.read(spark, path, schemas.SESSION_STATS).select(*[f.name for f in schemas.SESSION_STATS.fields])
 
 
 def rollup_drift(spark: SparkSession, data_dir: str, lookahead_ms: int = 4 * HOUR_MS) -> DataFrame:
     """Keys whose stored count (sessions seen by the scheduled run) differs from a fresh recount."""
     ds = Dataset(spark, data_dir)
-    seen = ds.sessions.where(storage_time_ms("_id") <= F.col("hourNumber").cast("long") * HOUR_MS + lookahead_ms)
+    seen = ds.stored_sessions.where(storage_time_ms("_id") <= F.col("hourNumber").cast("long") * HOUR_MS + lookahead_ms)
     stored = rollups.hourly_session_stats(seen, ds.experiments, ds.assignments).select(
         *SESSION_STATS_KEY, F.col("count").alias("storedCount")
     )
-    fresh = rollups.hourly_session_stats(ds.sessions, ds.experiments, ds.assignments).select(
+    fresh = rollups.hourly_session_stats(ds.stored_sessions, ds.experiments, ds.assignments).select(
         *SESSION_STATS_KEY, F.col("count").alias("freshCount")
     )
     both = stored.join(fresh, SESSION_STATS_KEY, "full")

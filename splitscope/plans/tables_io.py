@@ -23,12 +23,14 @@ def upsert_and_read(
     schema: T.StructType,
     columns: Sequence[str] | None = None,
     days: tuple[int, int] | None = None,
+    placed: bool = False,
 ) -> DataFrame:
     """Upserts ``rows`` into the day-partitioned table at ``path`` and returns the stored rows.
 
     ``days`` names the first and last day that ``rows`` cover; older calls may have stored others.
+    ``placed`` rows already lie together by day.
     """
-    store.upsert(spark, rows, path, key, schema)
+    store.upsert(spark, rows, path, key, schema, placed=placed)
     stored = store.read_or_empty(spark, path, schema)
     if days:
         stored = stored.where(F.col("dayNumber").between(*days))
