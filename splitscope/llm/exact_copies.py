@@ -111,7 +111,7 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Rows are told apart by a key of their own, as ids can be null or repeated.
     """
-    rows, row = keyed(docs)
+    rows, row = keyed(docs, id_col)
     key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(row).alias("row")).alias("key")
     dropped = exact_copies(rows.select(key, text_col), "key", text_col).where("not kept").select(F.col("key.row").alias(row))
     return rows.join(staged(dropped, "dropped-copies"), row, "left_anti").select(*docs.columns)

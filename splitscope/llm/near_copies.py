@@ -294,11 +294,11 @@ def near_copies(
     )
 
 
-def without_near_copies(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
+def without_near_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", **options) -> DataFrame:
     """``docs`` with one document of each group of near copies, all columns unchanged.
 
     Rows are told apart by a key of their own, as ids can be null or repeated.
     """
-    rows, key = keyed(docs)
+    rows, key = keyed(docs, id_col)
     dropped = near_copies(rows, key, text_col, **options).where(F.col("component_id") != F.col(key)).select(key)
     return rows.join(staged(dropped, "dropped-near-copies"), key, "left_anti").select(*docs.columns)

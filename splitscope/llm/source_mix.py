@@ -189,7 +189,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "
     Rows are told apart by a key of their own, as ids can be null or repeated; each draws by
     its id and text, so a further run draws alike.
     """
-    rows, key = keyed(docs)
+    rows, key = keyed(docs, id_col)
     name = F.xxhash64(F.col(id_col), F.col(text_col))
     taken = source_mix(rows, key, source_col, text_col, name=name, **options).where("copies > 0")
     copies = free_name(rows, "copies")

@@ -59,7 +59,7 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = store.new_folder(df.sparkSession, purpose)
     _written.append(path)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -71,8 +71,14 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def keyed(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` stored with a number of its own for each row, and the name of that column."""
+def keyed(docs: DataFrame, id_col: str) -> tuple[DataFrame, str]:
+    """``docs`` with a column that tells all rows apart, and the name of that column.
+
+    This is ``id_col`` where no id is null or repeated. Otherwise ``docs`` are stored with a
+    number of its own for each row.
+    """
+    if docs.groupBy(id_col).count().where(F.col(id_col).isNull() | (F.col("count") > 1)).isEmpty():
+        return docs, id_col
     key = free_name(docs, "row")
     return staged(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents"), key
 
