@@ -325,11 +325,20 @@ def new_vs_returning_users(sessions: DataFrame) -> DataFrame:
 
 
 def segment_sizes(sessions: DataFrame) -> DataFrame:
-    """Distinct users and sessions per project, environment and exact segment name."""
-    return (
-        sessions.select("projectId", "environment", "userId", "_id", F.explode("segments").alias("segment"))
-        .groupBy("projectId", "environment", "segment")
-        .agg(F.count_distinct("userId").alias("users"), F.count_distinct("_id").alias("sessions"))
+    """Distinct users and sessions per project, environment and exact segment name.
+
+    Copied rows count once. Sessions are moved once, to those of their user, and counted per
+    user where they lie; after that only one row per segment and task is left to add up.
+    """
+    rows = sessions.select("projectId", "environment", "userId", "_id", "segments")
+    distinct = rows.repartition("projectId", "userId").distinct()
+    per_user = (
+        distinct.select("projectId", "environment", "userId", "_id", F.explode(F.array_distinct("segments")).alias("segment"))
+        .groupBy("projectId", "environment", "segment", "userId")
+        .agg(F.count("_id").alias("sessions"))
+    )
+    return per_user.groupBy("projectId", "environment", "segment").agg(
+        F.count("userId").alias("users"), F.sum("sessions").alias("sessions")
     )
 
 
