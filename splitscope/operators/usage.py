@@ -166,13 +166,16 @@ def approx_mau_series(sessions: DataFrame, first_day: int, last_day: int, lg_k:
     )
 
 
-def approx_segment_reach(sessions: DataFrame, as_of_ms: int, days: int = MAU_DAYS, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per (project, segment) over ``[T - days, T]``."""
+def approx_segment_reach(sessions: DataFrame, as_of_ms: int, days: int = MAU_DAYS, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct users per (project, segment) over ``[T - days, T]``, within about 1%.
+
+    The sketch of a segment with few users is small, so a task can hold those of many projects.
+    """
     window = sessions.where(_in_closed_window(as_of_ms, days * DAY_MS))
     return (
         window.select("projectId", "userId", F.explode("segments").alias("segment"))
         .groupBy("projectId", "segment")
-        .agg(F.approx_count_distinct("userId", rsd).cast("double").alias("users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("userId", lg_k)).cast("double").alias("users"))
     )
 
 

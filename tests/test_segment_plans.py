@@ -23,3 +23,9 @@ def test_sizes_count_each_user_and_session_once_without_repeating_rows(spark):
     assert {(r.segment, r.users, r.sessions) for r in sizes.collect()} == {("vip", 1, 1), ("all", 2, 3)}
     # An Expand would make one row per segment and kind of count before the rows are moved.
     assert "Expand" not in optimized(sizes)
+
+
+def test_reach_keeps_sketches_that_grow_with_their_users(spark):
+    reach = usage.approx_segment_reach(spark.createDataFrame(ROWS, COLUMNS), 2)
+    assert {(r.segment, round(r.users)) for r in reach.collect()} == {("vip", 1), ("all", 2)}
+    assert "hll_sketch_agg" in optimized(reach)
