@@ -190,22 +190,49 @@ def hourly_activity_stats(
     return stats.select(*[f.name for f in schemas.ACTIVITY_STATS.fields])
 
 
-def lifetime_totals(
-    sessions: DataFrame, activities: DataFrame, experiments: DataFrame, assignments: DataFrame
-) -> DataFrame:
-    """The totals of :func:`experiment_totals` straight from the stored rows, without the rollups of each hour."""
-    acting = acting_sessions(sessions, activities, experiments, "left")
-    labelled = _labelled(acting, experiments, assignments, "actions")
+def _entries():
+    """What a session counts for: once for its cell, flagged ``summary``, and once for each of its ``actions``."""
     entry = lambda summary, action, amount: F.struct(
         F.lit(summary).alias("summary"), action.cast("string").alias("userAction"), amount.cast("double").alias("amount")
     )
-    # Each session counts once for its cell and once for each of its actions.
-    entries = F.concat(
+    return F.concat(
         F.array(entry(True, F.lit(None), F.lit(None))),
         F.transform("actions", lambda a: entry(False, a["userAction"], a["amount"])),
     )
+
+
+def hourly_stats(
+    sessions: DataFrame, activities: DataFrame, experiments: DataFrame, assignments: DataFrame
+) -> DataFrame:
+    """Both hourly rollups in one pass over the stored rows, to be told apart by :func:`split_stats`."""
+    acting = acting_sessions(sessions, activities, experiments, "left")
+    return (
+        _by_day(_labelled(acting, experiments, assignments, "actions"), "actions")
+        .withColumn("entry", F.explode(_entries()))
+        .groupBy(*CELL, "hourNumber", "dayNumber", "_part", "entry.summary", "entry.userAction")
+        .agg(F.count("*").alias("count"), F.sum("entry.amount").alias("amount"))
+        .drop("_part")
+    )
+
+
+def split_stats(stats: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`hourly_session_stats` and of :func:`hourly_activity_stats` among those of :func:`hourly_stats`."""
+    of_sessions = stats.where("summary").withColumn("_id", row_id(*CELL, "hourNumber"))
+    of_actions = stats.where(~F.col("summary")).withColumn("_id", row_id(*CELL, "hourNumber", "userAction"))
+    return (
+        of_sessions.select(*schemas.SESSION_STATS.fieldNames()),
+        of_actions.select(*schemas.ACTIVITY_STATS.fieldNames()),
+    )
+
+
+def lifetime_totals(
+    sessions: DataFrame, activities: DataFrame, experiments: DataFrame, assignments: DataFrame
+) -> DataFrame:
+    """The totals of :func:`experiment_totals` straight from the stored rows, without the rollups of each hour."""
+    acting = acting_sessions(sessions, activities, experiments, "left")
+    labelled = _labelled(acting, experiments, assignments, "actions")
     sums = (
-        labelled.withColumn("entry", F.explode(entries))
+        labelled.withColumn("entry", F.explode(_entries()))
         .withColumn("segment", F.explode("segments"))
         .groupBy(*CELL, "entry.summary", "entry.userAction")
         .agg(F.count("*").alias("n"), F.sum("entry.amount").alias("amount"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from splitscope.functions.columns import date_label, date_label_of_day, day_number, row_id
+from splitscope.functions.columns import date_label, date_label_of_day, day_number, day_of_hour, hour_number, row_id
 from splitscope.schemas import DAY_MS
 
 MAU_DAYS = 30
@@ -79,9 +79,9 @@ def active_spans(sessions: DataFrame, first_day: int, last_day: int, days: int =
 
 def user_changes(runs: DataFrame) -> DataFrame:
     """Per project and midnight the change in users: +1 where a run begins, -1 after its end."""
-    deltas = runs.select("projectId", F.col("a").alias("dayNumber"), F.lit(1).alias("delta")).unionByName(
-        runs.select("projectId", (F.col("b") + 1).alias("dayNumber"), F.lit(-1).alias("delta"))
-    )
+    change = lambda day, delta: F.struct(day.alias("dayNumber"), F.lit(delta).alias("delta"))
+    both_ends = F.array(change(F.col("a"), 1), change(F.col("b") + 1, -1))
+    deltas = runs.select("projectId", F.inline(both_ends))
     return deltas.groupBy("projectId", "dayNumber").agg(F.sum("delta").alias("delta"))
 
 
@@ -124,10 +124,12 @@ def _merge_runs(spans: DataFrame, keys: list[str]) -> DataFrame:
 
 def _running_counts(per_day: DataFrame, first_day: int, last_day: int, name: str) -> DataFrame:
     """Running sum of deltas per project over every day of the range; rows with a positive count."""
-    grid = per_day.select("projectId").distinct().withColumn(
-        "dayNumber", F.explode(F.sequence(F.lit(first_day).cast("long"), F.lit(last_day).cast("long")))
+    # A project has at most one change per day, so all of its changes fit in a row.
+    changes = per_day.groupBy("projectId").agg(F.map_from_entries(F.collect_list(F.struct("dayNumber", "delta"))).alias("changes"))
+    days = F.sequence(F.lit(first_day).cast("long"), F.lit(last_day).cast("long"))
+    filled = changes.select("projectId", "changes", F.explode(days).alias("dayNumber")).select(
+        "projectId", "dayNumber", F.coalesce(F.try_element_at("changes", F.col("dayNumber")), F.lit(0)).alias("delta")
     )
-    filled = grid.join(per_day, ["projectId", "dayNumber"], "left").fillna(0, ["delta"])
     w = Window.partitionBy("projectId").orderBy("dayNumber").rowsBetween(Window.unboundedPreceding, 0)
     counted = filled.withColumn(name, F.sum("delta").over(w).cast("long")).where(F.col(name) > 0)
     label = date_label_of_day(F.col("dayNumber"))
@@ -221,9 +223,9 @@ def daily_performance(sessions: DataFrame, activities: DataFrame, as_of_ms: int)
 
 
 def _one_day_windows(first_day: int, last_day: int):
-    """Midnights ``m`` whose window ``[(m - 1) D, m D]`` holds the row: ceil(t/D) .. floor(t/D) + 1."""
-    d = F.floor(F.col("timestamp") / DAY_MS).cast("long")
-    days = F.sequence(F.when(_midnight_flag(), d).otherwise(d + 1), d + 1)
+    """Midnights ``m`` whose window ``[(m - 1) D, m D]`` holds a row of the hour ``_hour``, or of its day's ``_midnight``."""
+    d = day_of_hour("_hour")
+    days = F.sequence(F.when(F.col("_midnight"), d).otherwise(d + 1), d + 1)
     return F.filter(days, lambda m: (m >= first_day) & (m <= last_day))
 
 
@@ -231,24 +233,38 @@ def performance_series(sessions: DataFrame, activities: DataFrame, first_day: in
     """Daily performance for every midnight of ``first_day .. last_day`` in one job.
 
     Each session and each activity is assigned to the one or two midnights whose
-    window holds it; an activity counts on a date only with its session.
+    window holds it; an activity counts on a date only with its session. Copied rows of
+    either table count once. Activities are dealt out by session and hour, which spreads a
+    session that is active all the time, and summed before they meet the sessions.
     """
     _check_days(first_day, last_day)
-    s = _seen_by_midnights(sessions, first_day, last_day, 1).select(
-        F.col("_id").alias("sessionId"), "projectId", F.explode(_one_day_windows(first_day, last_day)).alias("dayNumber")
+    time = [hour_number().alias("_hour"), _midnight_flag().alias("_midnight")]
+    windows = _one_day_windows(first_day, last_day)
+    s = (
+        _seen_by_midnights(sessions, first_day, last_day, 1)
+        .select(F.col("_id").alias("sessionId"), "projectId", *time)
+        .repartition("sessionId")
+        .distinct()
+        .select("sessionId", "projectId", windows.alias("days"))
     )
     a = (
         _seen_by_midnights(activities, first_day, last_day, 1)
-        .select("sessionId", "userAction", "amount", F.explode(_one_day_windows(first_day, last_day)).alias("dayNumber"))
-        .groupBy("sessionId", "userAction", "dayNumber")
+        .select("_id", "sessionId", "userAction", "amount", *time)
+        .repartition("sessionId", "_hour")
+        .distinct()
+        .groupBy("sessionId", "_hour", "_midnight", "userAction")
         .agg(F.sum("amount").alias("amount"))
+        .select("sessionId", "userAction", "amount", windows.alias("active"))
     )
     amounts = (
-        a.join(s, ["sessionId", "dayNumber"])
+        a.join(s, "sessionId")
+        .select("projectId", "userAction", "amount", F.explode(F.array_intersect("active", "days")).alias("dayNumber"))
         .groupBy("dayNumber", "projectId", "userAction")
         .agg(F.sum("amount").alias("amount"))
     )
-    counts = s.groupBy("dayNumber", "projectId").agg(F.count("*").alias("numberOfSessions"))
+    counts = s.select("projectId", F.explode("days").alias("dayNumber")).groupBy("dayNumber", "projectId").agg(
+        F.count("*").alias("numberOfSessions")
+    )
     label = date_label_of_day(F.col("dayNumber"))
     return amounts.join(counts, ["dayNumber", "projectId"]).select(
         F.col("dayNumber").cast("long").alias("dayNumber"),

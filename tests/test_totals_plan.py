@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from compare import normalise
-from splitscope.operators import rollups
+from splitscope.operators import rollups, usage
 from splitscope.plans import experiment_jobs
 from splitscope.plans.inputs import Dataset
 
@@ -22,3 +22,20 @@ def test_totals_read_each_stored_table_once(spark, smoke_dir):
     scans = [line for line in plan.splitlines() if "Relation [" in line]
     assert sum("segments#" in line for line in scans) == 1
     assert sum("sessionId#" in line for line in scans) == 1
+
+
+def test_both_hourly_rollups_come_from_one_pass(spark, odd_dir):
+    ds = Dataset(spark, odd_dir)
+    stored = ds.stored_sessions, ds.stored_activities, ds.experiments, ds.assignments
+    both = rollups.hourly_stats(*stored)
+    plan = both._jdf.queryExecution().optimizedPlan().toString()
+    scans = [line for line in plan.splitlines() if "Relation [" in line]
+    assert sum("segments#" in line for line in scans) == sum("sessionId#" in line for line in scans) == 1
+    of_sessions, of_actions = rollups.split_stats(both)
+    assert normalise(of_sessions.collect()) == normalise(rollups.hourly_session_stats(stored[0], *stored[2:]).collect())
+    assert normalise(of_actions.collect()) == normalise(rollups.hourly_activity_stats(*stored).collect())
+
+
+def test_monthly_users_read_the_sessions_once(spark, smoke_dir):
+    users = usage.mau_series(Dataset(spark, smoke_dir).stored_sessions, 20500, 20510)
+    assert users._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
