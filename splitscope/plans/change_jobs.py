@@ -37,8 +37,9 @@ def changed_hours(sessions: DataFrame, activities: DataFrame, start: int, end: i
 
 
 def _upsert_hours(spark: SparkSession, ds: Dataset, ws: Workspace, sessions: DataFrame, activities: DataFrame) -> None:
-    s_stats = rollups.hourly_session_stats(sessions, ds.experiments, ds.assignments)
-    a_stats = rollups.hourly_activity_stats(sessions, activities, ds.experiments, ds.assignments)
+    # Written once without the long row ids, so that the stored rows are read and moved once for both tables.
+    both = rollups.hourly_stats(sessions, activities, ds.experiments, ds.assignments)
+    s_stats, a_stats = rollups.split_stats(store.checkpointed(both, spark, "hourly-stats"))
     store.upsert(spark, s_stats, ws.session_stats, SESSION_STATS_KEY, schemas.SESSION_STATS, placed=True)
     store.upsert(spark, a_stats, ws.activity_stats, ACTIVITY_STATS_KEY, schemas.ACTIVITY_STATS, placed=True)
 
@@ -69,9 +70,10 @@ def refresh_changes(spark: SparkSession, ds: Dataset, ws: Workspace, start: int,
     fresh = nearby.where(stored_within(start, end)).unionByName(completed.withColumnRenamed("activityId", "_id"))
     s_keys = rollups.hourly_session_stats(new_sessions, ds.experiments, ds.assignments).select(*SESSION_STATS_KEY)
     a_keys = rollups.hourly_activity_stats(touched, fresh, ds.experiments, ds.assignments).select(*ACTIVITY_STATS_KEY)
+    counted = lambda path, schema: store.read(spark, path, schema).join(hours, "hourNumber", "left_semi")
     return (
-        store.read(spark, ws.session_stats, schemas.SESSION_STATS).join(s_keys, SESSION_STATS_KEY, "left_semi"),
-        store.read(spark, ws.activity_stats, schemas.ACTIVITY_STATS).join(a_keys, ACTIVITY_STATS_KEY, "left_semi"),
+        store.rows_with_ids(counted(ws.session_stats, schemas.SESSION_STATS), s_keys, SESSION_STATS_KEY),
+        store.rows_with_ids(counted(ws.activity_stats, schemas.ACTIVITY_STATS), a_keys.distinct(), ACTIVITY_STATS_KEY),
     )
 
 
@@ -124,15 +126,15 @@ def refresh_all_tables(spark: SparkSession, data_dir: str, store_root: str | Non
     ds, ws = EnlargedDataset(spark, data_dir, root), Workspace(root)
     _upsert_hours(spark, ds, ws, ds.stored_sessions, ds.stored_activities)
     span = FIRST_MIDNIGHT_DAY, LAST_MIDNIGHT_DAY
-    store.upsert(spark, usage.mau_series(ds.sessions, *span), ws.mau, schemas.MAU_KEY, schemas.MAU_TABLE)
-    performance = usage.performance_series(ds.sessions, ds.activities, *span)
+    store.upsert(spark, usage.mau_series(ds.stored_sessions, *span), ws.mau, schemas.MAU_KEY, schemas.MAU_TABLE)
+    performance = usage.performance_series(ds.stored_sessions, ds.stored_activities, *span)
     store.upsert(spark, performance, ws.performance, schemas.PERFORMANCE_KEY, schemas.PERFORMANCE_TABLE)
     held = {
         "project_mau": (store.read(spark, ws.mau, schemas.MAU_TABLE), F.sum("count")),
         "project_performance": (store.read(spark, ws.performance, schemas.PERFORMANCE_TABLE), F.sum("amount")),
         "experiment_session_stats": (store.read(spark, ws.session_stats, schemas.SESSION_STATS), F.sum("count")),
         "experiment_activity_stats": (store.read(spark, ws.activity_stats, schemas.ACTIVITY_STATS), F.sum("count")),
-        "user_sessions": (ds.sessions, F.lit(None)),
+        "user_sessions": (ds.stored_sessions.select("_id", "projectId").distinct(), F.lit(None)),
     }
     return union_all(
         [

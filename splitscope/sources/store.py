@@ -145,8 +145,8 @@ def upsert(
     merged = old.join(new_keys, match, "left_anti").unionByName(fresh)
     # Stage the merge: it reads the partitions it is about to replace.
     staging = f"{path.rstrip('/')}-staging-{token}"
-    balanced(merged, [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    overwrite_partitions(read(spark, staging, schema), path, [partition_col])
+    overwrite_partitions(merged, staging, [partition_col])
+    overwrite_partitions(read(spark, staging, schema), path, [partition_col], placed=True)
     remove_own(spark, staging)
     remove_own(spark, fresh_path)
 
@@ -157,8 +157,8 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def rows_with_ids(df: DataFrame, ids: DataFrame, id_col: str = "_id") -> DataFrame:
-    """Rows of a large table whose id is among ``ids``.
+def rows_with_ids(df: DataFrame, ids: DataFrame, id_col: str | list[str] = "_id") -> DataFrame:
+    """Rows of a large table whose id, of one or more columns, is among ``ids``.
 
     The ids are written first: Spark then knows their size while planning and, where it is
     small, sends them to the table's scan instead of shuffling the table.
@@ -173,5 +173,5 @@ def checkpointed(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
     of recomputing the whole upstream plan.
     """
     path = new_folder(spark, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
