@@ -165,7 +165,7 @@ def refresh_performance(spark: SparkSession, ds: Dataset, ws: Workspace, now_ms:
     def compute(buckets: list[tuple[int, int]]) -> None:
         rows = _by_instants(
             buckets,
-            lambda a, b: usage.performance_series(ds.sessions, ds.activities, a, b),
+            lambda a, b: usage.performance_series(ds.stored_sessions, ds.stored_activities, a, b),
             lambda t: usage.daily_performance(ds.sessions, ds.activities, t),
         )
         store.upsert(spark, rows, ws.performance, schemas.PERFORMANCE_KEY, schemas.PERFORMANCE_TABLE)

@@ -73,7 +73,7 @@ def performance_series(
 ) -> DataFrame:
     """Daily performance for every midnight of the span, upserted into the performance table."""
     ds = Dataset(spark, data_dir)
-    rows = usage.performance_series(ds.sessions, ds.activities, first_day, last_day)
+    rows = usage.performance_series(ds.stored_sessions, ds.stored_activities, first_day, last_day)
     path = store.job_folder(spark, "project_performance", store_root)
     return upsert_and_read(
         spark, rows, path, schemas.PERFORMANCE_KEY, schemas.PERFORMANCE_TABLE, days=(first_day, last_day)
@@ -99,7 +99,7 @@ def _stored_performance(spark: SparkSession, ds: Dataset, store_root: str | None
     """The performance table that the jobs keep under ``store_root``; computed where there is none yet."""
     path = store.job_folder(spark, "project_performance", store_root)
     if not store.exists(spark, path):
-        rows = usage.performance_series(ds.sessions, ds.activities, FIRST_MIDNIGHT_DAY, LAST_MIDNIGHT_DAY)
+        rows = usage.performance_series(ds.stored_sessions, ds.stored_activities, FIRST_MIDNIGHT_DAY, LAST_MIDNIGHT_DAY)
         store.upsert(spark, rows, path, schemas.PERFORMANCE_KEY, schemas.PERFORMANCE_TABLE)
     return store.read_or_empty(spark, path, schemas.PERFORMANCE_TABLE)
 
