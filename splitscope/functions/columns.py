@@ -62,6 +62,16 @@ def is_lower_hex(c: str | Column, n: int) -> Column:
     return F.coalesce((F.length(x) == n) & x.rlike(f"^[0-9a-f]{{{n}}}$"), F.lit(False))
 
 
+def packed_hex(c: str | Column) -> Column:
+    """Binary form of a text, different for different texts: lower-case hex takes half its length.
+
+    Ids and hashed users are long hex texts, which hardly compress. The first byte tells both forms apart.
+    """
+    x = col_or(c)
+    as_hex = F.concat(F.lit(b"\x01"), F.unhex(x))
+    return F.when(F.lower(F.hex(F.unhex(x))) == x, as_hex).otherwise(F.concat(F.lit(b"\x00"), F.encode(x, "UTF-8")))
+
+
 def storage_time_ms(object_id: str | Column = "_id") -> Column:
     """Insertion time encoded in a document id: first 8 hex digits as epoch seconds, in ms."""
     return F.conv(F.substring(col_or(object_id), 1, 8), 16, 10).cast("long") * F.lit(1000)

@@ -34,9 +34,11 @@ def attach_experiments(sessions: DataFrame, experiments: DataFrame) -> DataFrame
     """Interval join of sessions with the experiment rows live at their time.
 
     An equi-join on the project with the interval as a further condition. Spark broadcasts
-    the experiments where their size allows it, and otherwise splits a hot project.
+    the experiments where their size allows it, and otherwise splits a hot project. Sessions
+    that already name an experiment, as :func:`assign` gives them, only meet that one.
     """
-    return sessions.join(experiments, "projectId").where(_live())
+    keys = [k for k in ("projectId", "experimentName") if k in sessions.columns]
+    return sessions.join(experiments, keys).where(_live())
 
 
 def exposures(sessions: DataFrame, experiments: DataFrame) -> DataFrame:
@@ -63,10 +65,12 @@ def exposures(sessions: DataFrame, experiments: DataFrame) -> DataFrame:
 def assign(exposed: DataFrame, assignments: DataFrame) -> DataFrame:
     """Inner equi-join with the assignments on (projectId, experimentName, userId).
 
+    Rows that name no experiment yet meet every assignment of their user in the project.
     The assignment table is as large as the user base, so it is not forced to
     broadcast; adaptive execution picks the strategy and splits skewed keys.
     """
-    return exposed.join(assignments.select(*ASSIGNMENT_KEY, "variation"), ASSIGNMENT_KEY)
+    keys = [k for k in ASSIGNMENT_KEY if k in exposed.columns]
+    return exposed.join(assignments.select(*ASSIGNMENT_KEY, "variation"), keys)
 
 
 def experiment_sessions(

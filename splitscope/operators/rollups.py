@@ -8,8 +8,8 @@ session's hour.
 Plan shape: activities are summed per (session, action) *before* they meet the
 sessions, which defines the session-level count and collapses a load-probe
 session to a handful of rows before any join. Each session then travels once, with the
-list of its actions, and only if an experiment was live at its time; segments and actions
-are exploded just before the final aggregate.
+list of its actions, and only if an experiment was live at its time; experiments, segments
+and actions are exploded just before the final aggregate.
 """
 
 from __future__ import annotations
@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitscope import schemas
-from splitscope.functions.columns import day_of_hour, row_id
+from splitscope.functions.columns import day_of_hour, packed_hex, row_id
 from splitscope.operators.exposure import (
-    ASSIGNMENT_KEY,
     assign,
     attach_experiments,
     distinct_experiments,
@@ -30,6 +29,8 @@ from splitscope.schemas import CELL, HOUR_MS
 
 # Activity look-ahead of the scheduled hourly run: [hourStart, hourStart + 4h).
 LOOKAHEAD_HOURS = 4
+# Sessions meet their activities by spans of so many hours, which spreads a session that never ends.
+SPAN_HOURS = 72
 # Parts in which the statistics of one day are computed and written.
 DAY_PARTS = 16
 # What the statistics need to know of a session besides its id.
@@ -42,24 +43,38 @@ def _with_ids(stats: DataFrame, id_fields: list[str]) -> DataFrame:
     return stats.withColumn("dayNumber", day_of_hour("hourNumber")).withColumn("_id", row_id(*id_fields))
 
 
+def _span(hour):
+    """The span of hours that holds ``hour``."""
+    return F.floor(hour / SPAN_HOURS)
+
+
 def exposed_sessions(sessions: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Distinct sessions at whose time an experiment of their project was live, dealt out by their id ``_session``."""
+    """Distinct sessions at whose time an experiment of their project was live.
+
+    They are dealt out by their id ``_session`` and the span ``_span`` of their hour. The ids of
+    sessions and users are packed.
+    """
     live = (F.col("s.timestamp") >= F.col("e.startTime")) & (
         F.col("e.endTime").isNull() | (F.col("s.timestamp") <= F.col("e.endTime"))
     )
     return (
         sessions.alias("s")
         .join(experiments.alias("e"), (F.col("s.projectId") == F.col("e.projectId")) & live, "left_semi")
-        .select(F.col("_id").alias("_session"), *SESSION_COLUMNS)
-        .repartition("_session")
+        .select(packed_hex("_id").alias("_session"), _span(F.col("hourNumber")).alias("_span"), *SESSION_COLUMNS)
+        .withColumn("userId", packed_hex("userId"))
+        .repartition("_session", "_span")
         .distinct()
     )
 
 
 def _labelled(exposed: DataFrame, experiments: DataFrame, assignments: DataFrame, *more: str) -> DataFrame:
-    """One row per exposed session, live experiment and assignment of its user."""
-    live = attach_experiments(exposed, distinct_experiments(experiments))
-    return assign(live.select(*ASSIGNMENT_KEY, "environment", "hourNumber", "segments", *more), assignments)
+    """One row per exposed session, live experiment and assignment of its user.
+
+    Assignments come first: a session then moves to its user once, not once per experiment.
+    """
+    moved = exposed.select("projectId", "userId", "environment", "timestamp", "hourNumber", "segments", *more)
+    assigned = assign(moved, assignments.withColumn("userId", packed_hex("userId")))
+    return attach_experiments(assigned, distinct_experiments(experiments))
 
 
 def _by_day(labelled: DataFrame, *more: str) -> DataFrame:
@@ -149,25 +164,33 @@ def acting_sessions(sessions: DataFrame, activities: DataFrame, experiments: Dat
     ``how`` "inner" only sessions that have one are returned, with "left" all. Copied rows of
     either table count once.
 
-    Both tables are dealt out once, by a key that copies share: sessions by their id, and
-    activities by session and hour, which spreads a session that is active all the time.
+    Both tables are dealt out once, by session and span of hours, which copies share and which
+    spreads a session that is active all the time. An activity near the start of a span also
+    goes to the span before, as sessions there may look ahead to it.
     """
-    hour = F.floor(F.col("timestamp") / HOUR_MS).alias("_ahour")
+    hour = F.floor(F.col("timestamp") / HOUR_MS)
+    spans = F.sequence(_span(hour - (LOOKAHEAD_HOURS - 1)), _span(hour))
     per_hour = (
         activities.where(F.col("timestamp").isNotNull())
-        .select("_id", "sessionId", "userAction", "amount", hour)
-        .repartition("sessionId", "_ahour")
+        .select(
+            packed_hex("_id").alias("_id"), packed_hex("sessionId").alias("sessionId"),
+            "userAction", "amount", hour.alias("_ahour"), F.explode(spans).alias("_span"),
+        )
+        .repartition("sessionId", "_span")
         .distinct()
-        .groupBy("sessionId", "_ahour", "userAction")
+        .groupBy(F.col("sessionId").alias("_session"), "_span", "_ahour", "userAction")
         .agg(F.sum("amount").alias("amount"))
         .withColumn("_acted", F.lit(True))
     )
+    exposed = exposed_sessions(sessions, experiments)
+    same = (exposed["_session"] == per_hour["_session"]) & (exposed["_span"] == per_hour["_span"])
     in_window = (F.col("_ahour") >= F.col("hourNumber")) & (F.col("_ahour") < F.col("hourNumber") + LOOKAHEAD_HOURS)
+    of_session = [exposed[c] for c in ("_session", "_span", *SESSION_COLUMNS)]
     return (
-        exposed_sessions(sessions, experiments).join(per_hour, (F.col("_session") == F.col("sessionId")) & in_window, how)
-        .groupBy("_session", *SESSION_COLUMNS, "userAction", "_acted")
+        exposed.join(per_hour, same & in_window, how)
+        .groupBy(*of_session, "userAction", "_acted")
         .agg(F.sum("amount").alias("amount"))
-        .groupBy("_session", *SESSION_COLUMNS)
+        .groupBy(*of_session)
         .agg(F.collect_list(F.when(F.col("_acted"), F.struct("userAction", "amount"))).alias("actions"))
     )
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from compare import normalise
+from splitscope import schemas
+from splitscope.functions.columns import packed_hex
 from splitscope.operators import rollups, usage
 from splitscope.plans import experiment_jobs
 from splitscope.plans.inputs import Dataset
@@ -39,3 +41,40 @@ def test_both_hourly_rollups_come_from_one_pass(spark, odd_dir):
 def test_monthly_users_read_the_sessions_once(spark, smoke_dir):
     users = usage.mau_series(Dataset(spark, smoke_dir).stored_sessions, 20500, 20510)
     assert users._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
+def test_totals_move_activities_once(spark, smoke_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = experiment_jobs.experiment_totals(spark, smoke_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    # Sessions and activities each move to their session once, and sessions to their user once.
+    assert sum("hashpartitioning(_session#" in line or "hashpartitioning(sessionId#" in line for line in moves) == 2
+    assert sum("experimentName#" in line and "userId#" in line for line in moves) == 0
+
+
+def test_look_ahead_crosses_spans(spark):
+    hour = 1000 * rollups.SPAN_HOURS - 1  # the last hour of a span
+    at = lambda h: h * schemas.HOUR_MS
+    sessions = [("s1", "p", "u", "prod", ["all"], at(hour), hour)] * 2
+    acts = [("before", -1, 1.0), ("first", 0, 2.0), ("next", 1, 4.0), ("last", 3, 8.0), ("late", 4, 16.0)]
+    activities = [(name, "s1", "buy", amount, at(hour + h)) for name, h, amount in acts] * 2
+    totals = rollups.lifetime_totals(
+        spark.createDataFrame(sessions, schemas.SESSIONS),
+        spark.createDataFrame(activities, schemas.ACTIVITIES),
+        spark.createDataFrame([("p", "e", 0, None), ("p", "other", 0, None)], schemas.EXPERIMENTS),
+        spark.createDataFrame([("p", "e", "u", "A")], schemas.ASSIGNMENTS),
+    )
+    found = {(r["experimentName"], r["variation"], r["userAction"], r["sessions"], r["count"], r["amount"]) for r in totals.collect()}
+    assert found == {("e", "A", None, 1, None, None), ("e", "A", "buy", 1, 1, 14.0)}
+
+
+def test_packed_texts_stay_apart(spark):
+    texts = ["", "ab", "AB", "abc", "0abc", "zz", "ab\n", "\x01", "01", "ab" * 12, None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", packed_hex("t").alias("p")).collect()
+    assert len({bytes(r["p"]) for r in rows if r["t"] is not None}) == len(texts) - 1
+    assert [r["p"] for r in rows if r["t"] is None] == [None]
+    assert [len(r["p"]) for r in rows if r["t"] == "ab" * 12] == [13]
