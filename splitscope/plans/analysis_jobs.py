@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from splitscope.operators import analysis, exposure, rollups
 from splitscope.plans.experiment_jobs import stored_totals, totals_of
 from splitscope.plans.inputs import Dataset
+from splitscope.sources import store
 
 DEFAULT_FUNNEL = ("view", "click", "buy")
 
@@ -82,10 +84,14 @@ def variation_lift(spark: SparkSession, data_dir: str, baseline: str = "control"
 
 
 def experiment_daily_conversion(spark: SparkSession, data_dir: str, action: str = "buy") -> DataFrame:
-    """Daily exposed and converting sessions per variation, for experiment timeline charts."""
+    """Daily exposed and converting sessions per variation, for experiment timeline charts.
+
+    Both hourly rollups come from one pass and are written once, as far as the days need them.
+    """
     ds = Dataset(spark, data_dir)
-    session_stats = rollups.hourly_session_stats(ds.stored_sessions, ds.experiments, ds.assignments)
-    activity_stats = rollups.hourly_activity_stats(ds.stored_sessions, ds.stored_activities, ds.experiments, ds.assignments)
+    acted = ds.stored_activities.where(F.col("userAction") == action)
+    both = rollups.hourly_stats(ds.stored_sessions, acted, ds.experiments, ds.assignments).where(F.col("segment") == "all")
+    session_stats, activity_stats = rollups.split_stats(store.checkpointed(both, spark, "hourly-stats"))
     return analysis.experiment_daily_conversion(session_stats, activity_stats, action)
 
 

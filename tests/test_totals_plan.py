@@ -6,7 +6,7 @@ from compare import normalise
 from splitscope import schemas
 from splitscope.functions.columns import packed_hex
 from splitscope.operators import rollups, usage
-from splitscope.plans import experiment_jobs
+from splitscope.plans import analysis_jobs, experiment_jobs
 from splitscope.plans.inputs import Dataset
 
 
@@ -72,6 +72,13 @@ def test_look_ahead_crosses_spans(spark):
     assert found == {("e", "A", None, 1, None, None), ("e", "A", "buy", 1, 1, 14.0)}
 
 
+def test_daily_conversion_computes_the_rollups_once(spark, smoke_dir):
+    daily = analysis_jobs.experiment_daily_conversion(spark, smoke_dir)
+    # What is left to do reads the written statistics, neither sessions nor activities.
+    plan = daily._jdf.queryExecution().optimizedPlan().toString()
+    assert "segments#" not in plan and "sessionId#" not in plan
+
+
 def test_packed_texts_stay_apart(spark):
     texts = ["", "ab", "AB", "abc", "0abc", "zz", "ab\n", "\x01", "01", "ab" * 12, None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", packed_hex("t").alias("p")).collect()
