@@ -46,27 +46,27 @@ def variation_chi_square(totals: DataFrame) -> DataFrame:
     two variations have sessions in the segment; a variation without the action
     converts 0 sessions. Statistic and p-value are null when an expected cell is 0.
     """
-    sessions = totals.where(F.col("userAction").isNull()).select(*GROUP, "variation", "sessions")
-    counts = totals.where(F.col("userAction").isNotNull()).select(*GROUP, "variation", "userAction", "count")
-    groups = sessions.groupBy(*GROUP).agg(F.count("*").alias("variations")).where(F.col("variations") >= 2)
-    actions = counts.select(*GROUP, "userAction").distinct().join(groups, GROUP, "left_semi")
-    grid = actions.join(sessions, GROUP).join(counts, GROUP + ["variation", "userAction"], "left")
-    grid = grid.withColumn("conv", F.coalesce(F.col("count"), F.lit(0)).cast("double"))
-    w = Window.partitionBy(*GROUP, "userAction")
-    n_all, c_all = F.sum("sessions").over(w), F.sum("conv").over(w)
-    grid = grid.withColumn("_n", n_all).withColumn("_c", c_all)
-    e_conv = F.col("sessions") * F.col("_c") / F.col("_n")
-    e_not = F.col("sessions") * (F.col("_n") - F.col("_c")) / F.col("_n")
+    summary = F.col("userAction").isNull()
+    of_group, of_action = Window.partitionBy(*GROUP), Window.partitionBy(*GROUP, "userAction")
+    counts = (
+        totals.dropna(subset=GROUP)
+        .withColumn("variations", F.count(F.when(summary, 1)).over(of_group).cast("int"))
+        .withColumn("_n", F.sum(F.when(summary, F.col("sessions"))).over(of_group))
+        .where(~summary & (F.col("variations") >= 2))
+        .withColumn("conv", F.col("count").cast("double"))
+        .withColumn("_c", F.sum("conv").over(of_action))
+    )
+    n, c = F.col("_n"), F.col("_c")
+    e_conv, e_not = F.col("sessions") * c / n, F.col("sessions") * (n - c) / n
     o_not = F.col("sessions") - F.col("conv")
     term = F.try_divide((F.col("conv") - e_conv) ** 2, e_conv) + F.try_divide((o_not - e_not) ** 2, e_not)
-    zero = (e_conv == 0) | (e_not == 0)
-    tests = grid.groupBy(*GROUP, "userAction").agg(
-        F.count("*").cast("int").alias("variations"),
-        F.sum(term).alias("_stat"),
-        F.max(zero.cast("int")).alias("_zero"),
+    tests = counts.groupBy(*GROUP, "userAction", "variations", "_n", "_c").agg(
+        F.sum(term).alias("_acting"), F.sum("sessions").alias("_in_acting")
     )
-    tests = tests.withColumn("statistic", F.when(F.col("_zero") == 1, F.lit(None).cast("double")).otherwise(F.col("_stat")))
-    tests = tests.withColumn("df", (F.col("variations") - 1).cast("int"))
+    # The terms of all variations without the action, where every session is one that did not convert.
+    idle = F.try_divide((n - F.col("_in_acting")) * c, n - c)
+    tests = tests.withColumn("statistic", F.when((c > 0) & (c < n), F.col("_acting") + idle))
+    tests = tests.withColumn("df", F.col("variations") - 1)
     return tests.select(
         *GROUP, "userAction", "variations", "statistic", "df", chi2_p_value("statistic", "df").alias("pValue")
     )

@@ -251,7 +251,10 @@ def split_stats(stats: DataFrame) -> tuple[DataFrame, DataFrame]:
 def lifetime_totals(
     sessions: DataFrame, activities: DataFrame, experiments: DataFrame, assignments: DataFrame
 ) -> DataFrame:
-    """The totals of :func:`experiment_totals` straight from the stored rows, without the rollups of each hour."""
+    """The totals of :func:`experiment_totals` straight from the stored rows, without the rollups of each hour.
+
+    All totals of an experiment and environment share a partition, where tests and reports find them.
+    """
     acting = acting_sessions(sessions, activities, experiments, "left")
     labelled = _labelled(acting, experiments, assignments, "actions")
     sums = (
@@ -259,6 +262,7 @@ def lifetime_totals(
         .withColumn("segment", F.explode("segments"))
         .groupBy(*CELL, "entry.summary", "entry.userAction")
         .agg(F.count("*").alias("n"), F.sum("entry.amount").alias("amount"))
+        .repartition("projectId", "environment", "experimentName")
     )
     of_cell = F.max(F.when(F.col("summary"), F.col("n"))).over(Window.partitionBy(*CELL))
     return sums.withColumn("sessions", of_cell).select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from compare import normalise
 from splitscope import schemas
 from splitscope.functions.columns import packed_hex
-from splitscope.operators import rollups, usage
+from splitscope.operators import analysis, rollups, usage
 from splitscope.plans import analysis_jobs, experiment_jobs
 from splitscope.plans.inputs import Dataset
 
@@ -56,6 +56,29 @@ def test_totals_move_activities_once(spark, smoke_dir):
     assert sum("experimentName#" in line and "userId#" in line for line in moves) == 0
 
 
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(")
+
+
+def test_chi_square_finds_the_totals_in_place(spark, smoke_dir):
+    totals = experiment_jobs.experiment_totals(spark, smoke_dir)
+    assert _shuffles(analysis_jobs.variation_chi_square(spark, smoke_dir)) == _shuffles(totals)
+
+
+def test_chi_square_counts_variations_without_the_action(spark):
+    cell = lambda variation, action, sessions, count: ("p", "prod", "e", variation, "all", action, sessions, count, 0.0)
+    rows = [cell("A", None, 10, None), cell("B", None, 10, None), cell("C", None, 20, None)]
+    rows += [cell("A", "buy", 10, 5), cell("B", "buy", 10, 5)]  # C never buys
+    rows += [cell(v, "view", n, n) for v, n in (("A", 10), ("B", 10), ("C", 20))]  # every session views
+    columns = "projectId string, environment string, experimentName string, variation string, segment string, "
+    totals = spark.createDataFrame(rows, columns + "userAction string, sessions long, count long, amount double")
+    found = {r["userAction"]: r for r in analysis.variation_chi_square(totals).collect()}
+    assert {a: (r["variations"], r["df"]) for a, r in found.items()} == {"buy": (3, 2), "view": (3, 2)}
+    # Expected are 2.5, 2.5 and 5 buying sessions: 2.5 + 2.5 + 5 of those, and a third of it for the others.
+    assert abs(found["buy"]["statistic"] - 40 / 3) < 1e-9
+    assert found["view"]["statistic"] is None and found["view"]["pValue"] is None
+
+
 def test_look_ahead_crosses_spans(spark):
     hour = 1000 * rollups.SPAN_HOURS - 1  # the last hour of a span
     at = lambda h: h * schemas.HOUR_MS
