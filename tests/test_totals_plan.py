@@ -65,6 +65,11 @@ def test_chi_square_finds_the_totals_in_place(spark, smoke_dir):
     assert _shuffles(analysis_jobs.variation_chi_square(spark, smoke_dir)) == _shuffles(totals)
 
 
+def test_reports_find_the_totals_in_place(spark, smoke_dir):
+    totals = experiment_jobs.experiment_totals(spark, smoke_dir)
+    assert _shuffles(experiment_jobs.experiment_report_json(spark, smoke_dir)) == _shuffles(totals)
+
+
 def test_chi_square_counts_variations_without_the_action(spark):
     cell = lambda variation, action, sessions, count: ("p", "prod", "e", variation, "all", action, sessions, count, 0.0)
     rows = [cell("A", None, 10, None), cell("B", None, 10, None), cell("C", None, 20, None)]
